@@ -8,14 +8,24 @@ and return the stored rows, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
 from cardwatch.operators import features as feat
-from cardwatch.operators import prepare
-from cardwatch.operators import rules
+from cardwatch.operators import metrics, prepare, reports, rollups, rules, serving
+from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.session import fresh_dir, use_utc
-from cardwatch.sources.tables import read_table, write_sorted_partitioned
+from cardwatch.sources import alerts, archive, frames
+from cardwatch.sources.tables import read_table, write_sorted, write_sorted_partitioned
+
+# Report instant and series range of the job defaults: the end of the data
+# week and the week itself.
+REPORT_NOW = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+SERIES_START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+SERIES_END = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,3 +162,261 @@ def risk_alerts_approx_devices(spark: SparkSession, folder: str,
 
 def rule_backtest(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     return rules.rule_backtest(feat.user_window_features(clean(spark, folder), config), config)
+
+
+# --- payment topic frames -------------------------------------------------------
+
+def _frames(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "transaction_frames")
+
+
+def _decoded_frames(spark: SparkSession, folder: str) -> DataFrame:
+    registry = read_table(spark, folder, "schema_registry")
+    return frames.decode_frames(_frames(spark, folder), frames.load_writer_schemas(registry))
+
+
+def unframe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return frames.unframe_messages(_frames(spark, folder))
+
+
+def avro_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return frames.decoded_transactions(_decoded_frames(spark, folder))
+
+
+def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return frames.rejected_frames(_decoded_frames(spark, folder))
+
+
+def frame_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    decoded = _decoded_frames(spark, folder)
+    return (decoded.groupBy(utc_hour(F.col("broker_ts")).alias("hour"),
+                            frames.frame_outcomes(decoded).alias("outcome"))
+                   .agg(F.count(F.lit(1)).alias("frames")))
+
+
+def store_clean_frames(decoded: DataFrame, table_path: str, rejects_path: str) -> None:
+    """Clean table from decoded frames (last arrival wins) plus frame and row rejects."""
+    tx = frames.decoded_transactions(decoded)
+    clean_rows, bad_rows = prepare.split_clean(tx, frames.ARRIVAL_ORDER, partition_by_day=True)
+    write_sorted_partitioned(clean_rows, table_path, "event_date", prepare.CLEAN_KEY,
+                             presorted=True)
+    frame_rejects_ = frames.rejected_frames(decoded).select(
+        *frames.FRAME_KEY, "schema_id", F.col("reason").alias("reject_reason"))
+    row_rejects = bad_rows.select(*frames.FRAME_KEY, "schema_id", "reject_reason")
+    frame_rejects_.unionByName(row_rejects).write.mode("overwrite").parquet(rejects_path)
+
+
+def ingest_transaction_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment topic into the clean transactions table; rejects kept beside it."""
+    out = fresh_dir(spark, "ingest_transaction_frames")
+    store_clean_frames(_decoded_frames(spark, folder), f"{out}/transactions", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
+
+
+def topic_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded payment with its event time: no rejection, no dedup."""
+    return prepare.with_event_time(avro_ingest(spark, folder))
+
+
+def backfill_risk_alerts(spark: SparkSession, folder: str,
+                         config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Risk alerts over the whole topic history as the stream counts events, no watermark.
+
+    Written partitioned by window day; a rerun replaces the earlier output.
+    """
+    alerts = rules.risk_alerts(topic_events(spark, folder), config)
+    out = fresh_dir(spark, "backfill_risk_alerts")
+    write_sorted_partitioned(alerts.withColumn("window_date", utc_date(F.col("window_start"))),
+                             out, "window_date", ["user_id", "window_start"])
+    return spark.read.parquet(out).select(*rules.ALERT_COLUMNS)
+
+
+def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions encoded as framed Avro (schema 1), keyed by user."""
+    registry = read_table(spark, folder, "schema_registry")
+    return frames.encode_transactions(clean(spark, folder), registry, schema_id=1)
+
+
+# --- alert messages and history ---------------------------------------------------
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "alert_messages")
+
+
+def parse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = alerts.parse_alert_messages(_messages(spark, folder))
+    return parsed.select("kafka_partition", "kafka_offset", "received_at",
+                         *alerts.PARSED_COLUMNS, "error")
+
+
+def history(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert history as ingest builds it (not stored)."""
+    return alerts.alert_history(alerts.parse_alert_messages(_messages(spark, folder)))
+
+
+def store_alert_history(parsed: DataFrame, table_path: str, rejects_path: str) -> None:
+    """History partitioned by window day, sorted by key and stamp; rejects beside it."""
+    write_sorted_partitioned(alerts.alert_history(parsed), table_path, "window_date",
+                             ["user_id", "window_start", "calculated_at"])
+    alerts.rejected_messages(parsed).write.mode("overwrite").parquet(rejects_path)
+
+
+def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse, validate, stamp and store each alert once; invalid messages go to rejects."""
+    out = fresh_dir(spark, "ingest_alert_messages")
+    parsed = alerts.parse_alert_messages(_messages(spark, folder))
+    store_alert_history(parsed, f"{out}/history", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/history").select(*alerts.HISTORY_COLUMNS)
+
+
+def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    return alerts.alert_payload(rules.risk_alerts(clean(spark, folder), config))
+
+
+def alert_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.alert_delay(history(spark, folder))
+
+
+def recent_rows(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW,
+                interval: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    return serving.recent_rows(history(spark, folder), "calculated_at", now, interval)
+
+
+def user_risk_history(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    return serving.user_risk_history(history(spark, folder), limit)
+
+
+# --- alert reports -------------------------------------------------------------------
+
+def alert_reason_daily(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.alert_reason_daily(rules.risk_alerts(clean(spark, folder), config))
+
+
+def user_risk_summary(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.user_risk_summary(rules.risk_alerts(clean(spark, folder), config))
+
+
+def alert_reconciliation(spark: SparkSession, folder: str,
+                         config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    recomputed = rules.risk_alerts(clean(spark, folder), config)
+    return reports.alert_reconciliation(recomputed, history(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_arrivals(_transactions(spark, folder))
+
+
+def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dedup_audit(_transactions(spark, folder))
+
+
+# --- merchant rollups -----------------------------------------------------------------
+
+def _partials(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "merchant_hour_partials")
+
+
+def merchant_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly merchant totals of the clean transactions, stored sorted by merchant and hour."""
+    out = fresh_dir(spark, "merchant_hourly_rollup")
+    write_sorted(rollups.merchant_hourly(clean(spark, folder)), out, rollups.ROLLUP_KEY)
+    return spark.read.parquet(out).select(*rollups.ROLLUP_COLUMNS)
+
+
+def merge_hourly_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged partial rollups, published as a new snapshot that replaces the table whole."""
+    root = fresh_dir(spark, "merchant_hourly_stats")
+    merged = rollups.merge_hourly_partials(_partials(spark, folder))
+    rollups.publish_snapshot(merged, root, rollups.ROLLUP_KEY)
+    return rollups.read_latest_snapshot(spark, root).select(*rollups.ROLLUP_COLUMNS)
+
+
+def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    recomputed = rollups.merchant_hourly(clean(spark, folder))
+    stored = rollups.merge_hourly_partials(_partials(spark, folder))
+    return reports.rollup_reconciliation(recomputed, stored)
+
+
+def merchant_stats(spark: SparkSession, folder: str, limit: int = 24) -> DataFrame:
+    return serving.merchant_stats(rollups.merge_hourly_partials(_partials(spark, folder)), limit)
+
+
+def timelines(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.timelines(merchant_stats(spark, folder, 24), user_risk_history(spark, folder, 20))
+
+
+# --- serving ----------------------------------------------------------------------------
+
+def throughput_summary(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return serving.throughput_summary(clean(spark, folder), history(spark, folder), now)
+
+
+def freshness_lag(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    return serving.freshness_lag(clean(spark, folder), now)
+
+
+def entity_lookup(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
+    return serving.entity_lookup(clean(spark, folder), "user_id", user_id)
+
+
+def throughput_gauge_series(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
+                            end: dt.datetime = SERIES_END) -> DataFrame:
+    return metrics.throughput_gauge_series(spark, clean(spark, folder), history(spark, folder),
+                                           start, end)
+
+
+# --- archive ------------------------------------------------------------------------------
+
+def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive table: every export's rows, columns matched by name."""
+    use_utc(spark)
+    rows = read_table(spark, folder, "archive_rows")
+    return archive.conform_archive(rows, ["export_file"])
+
+
+def user_audit(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
+    return archive.user_audit(archive_scan(spark, folder), user_id)
+
+
+def archive_recent_export(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW,
+                          minutes: int = 60) -> DataFrame:
+    """Export the last ``minutes`` of clean transactions; return the exported rows."""
+    result = archive.export_recent(clean(spark, folder), fresh_dir(spark, "archive"), now, minutes)
+    return spark.read.parquet(result.path).select(*archive.ARCHIVE_COLUMNS)
+
+
+# --- request log and gauges ------------------------------------------------------------
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "api_requests")
+
+
+def request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.request_counts(_requests(spark, folder))
+
+
+def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.latency_histogram(_requests(spark, folder))
+
+
+def request_rate(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
+                 end: dt.datetime = SERIES_END) -> DataFrame:
+    return metrics.request_rate(_requests(spark, folder), start, end)
+
+
+def latency_quantile(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
+                     end: dt.datetime = SERIES_END) -> DataFrame:
+    return metrics.latency_quantile(_requests(spark, folder), start, end)
+
+
+def route_error_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.route_error_ratio(_requests(spark, folder))
+
+
+def latest_gauge(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return metrics.latest_gauge(read_table(spark, folder, "gauge_samples"))

@@ -66,3 +66,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(*modules: object) -> None:
+    """Pickle the functions of ``modules`` by value when Spark ships them to Python workers.
+
+    Code that runs inside tasks (``mapInArrow`` and pandas functions) then
+    travels with the task itself, so executors need no installed copy of this
+    package and always run the same version as the driver.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
