@@ -49,16 +49,24 @@ _FIELDS = [
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def alert_payload(alerts: DataFrame) -> DataFrame:
-    """Keyed JSON message per alert: ISO-8601 UTC times, numbers as JSON numbers."""
+def with_payload(alerts: DataFrame) -> DataFrame:
+    """Alerts with their outgoing message: ``msg_key`` (user id) and ``msg_value`` (JSON).
+
+    Times are ISO-8601 UTC with milliseconds, amounts and scores JSON numbers
+    and counts JSON integers, under the wire field names.
+    """
     body = F.struct(
         F.col("user_id"),
         F.date_format("window_start", ISO_PATTERN).alias("window_start"),
         F.date_format("window_end", ISO_PATTERN).alias("window_end"),
         *[F.col(c).alias(w) for c, w in WIRE_NAMES.items()],
         F.col("geo_spread_km"), F.col("risk_score"), F.col("reason"))
-    return alerts.select("user_id", "window_start", F.col("user_id").alias("msg_key"),
-                         F.to_json(body).alias("msg_value"))
+    return alerts.withColumn("msg_key", F.col("user_id")).withColumn("msg_value", F.to_json(body))
+
+
+def alert_payload(alerts: DataFrame) -> DataFrame:
+    """One keyed JSON message per alert."""
+    return with_payload(alerts).select("user_id", "window_start", "msg_key", "msg_value")
 
 
 def _parse_time(text: Column) -> Column:

@@ -8,7 +8,7 @@ import os
 from pathlib import Path
 
 import duckdb
-import pandas as pd
+from pyspark.sql import DataFrame
 
 TABLES = [
     "card_transactions", "transaction_frames", "alert_messages", "merchant_hour_partials",
@@ -21,52 +21,42 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def _norm(v):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
         return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
-    if isinstance(v, (bytes, bytearray, memoryview)):
+    if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "item"):
-        return v.item()
     return v
 
 
-def normalize(df: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (not isinstance(v, (bytes, str, list, dict))
-                                                and pd.isna(v) is True and not
-                                                (isinstance(v, float) and math.isnan(v)))
-                                      else v) for v in rec))
-    return rows
-
-
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        if isinstance(a, str) or isinstance(b, str):
-            return a == b
+    num = (int, float)
+    if isinstance(a, num) and isinstance(b, num) and not isinstance(a, bool) \
+            and not isinstance(b, bool):
         fa, fb = float(a), float(b)
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
@@ -75,15 +65,25 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    """Compare two results as multisets of rows (column order by position)."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns),
-                                                            list(expected.columns))
-    a = sorted(normalize(actual), key=_sort_key)
-    e = sorted(normalize(expected), key=_sort_key)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float) and not math.isnan(v):
+            out.append((1, f"{round(v, 6):.6f}"))
+        else:
+            out.append((1, str(v)))
+    return tuple(out)
+
+
+def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]],
+                     rel: float = 1e-9) -> None:
+    """Compare two results as multisets of rows; columns must match by name and order."""
+    acols, arows = actual
+    ecols, erows = expected
+    assert list(acols) == list(ecols), (acols, ecols)
+    a = sorted((tuple(_norm(v) for v in r) for r in arows), key=_sort_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in erows), key=_sort_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for ra, re_ in zip(a, e):
         assert all(_close(x, y, rel) for x, y in zip(ra, re_)), f"{ra} != {re_}"
