@@ -140,49 +140,66 @@ BACKTEST_COUNTS = (4, 5, 6)
 BACKTEST_DEVICES = (2, 3, 4)
 
 
+def _level(value: Column, thresholds: Sequence[float]) -> Column:
+    """How many of the (ascending) thresholds ``value`` reaches."""
+    out = F.lit(0)
+    for t in thresholds:
+        out = out + F.when(value >= F.lit(t), F.lit(1)).otherwise(F.lit(0))
+    return out
+
+
 def rule_backtest(features: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
                   amounts: Sequence[float] = BACKTEST_AMOUNTS,
                   counts: Sequence[int] = BACKTEST_COUNTS,
                   devices: Sequence[int] = BACKTEST_DEVICES) -> DataFrame:
     """Alert windows and users per reason for every threshold setting of a grid.
 
-    Each window gets one reason code per setting (threshold-independent
-    features are computed once). A first aggregate per user counts that
-    user's windows per (setting, reason); map-side combining keeps the shuffle
-    to one row per user per task. A global aggregate then adds the windows
-    and counts users with at least one. No row is replicated per setting.
+    A window's reason under any setting depends only on its fixed triggers
+    (travel, structuring) and on how many of the grid's amount, count and
+    device thresholds it reaches. Windows are first reduced to one row per
+    (user, class) with a window count (map-side combined, so a hot account
+    adds at most one row per class per task); only these rows are expanded
+    over the settings, and a final aggregate counts windows and distinct
+    users per (setting, reason). Settings and reasons without alerts get zero
+    rows from the grid itself.
     """
-    settings = [(a, n, k) for a in amounts for n in counts for k in devices]
+    amounts, counts, devices = sorted(amounts), sorted(counts), sorted(devices)
     scored = with_structuring(with_geo_speed(features, config), config)
-    codes = []
-    for i, (a, n, k) in enumerate(settings):
-        cfg = config.with_thresholds(a, n, k)
-        expr = F.lit(None).cast("int")
-        for code, (_, pred) in reversed(list(enumerate(reason_rules(cfg)))):
-            expr = F.when(pred, F.lit(code)).otherwise(expr)
-        codes.append(expr.alias(f"s{i}"))
-    coded = scored.select("user_id", *codes)
+    fixed = (F.when(impossible_travel(config), F.lit(0))
+              .when(F.col("structuring") == 1, F.lit(1)).otherwise(F.lit(-1)))
+    classes = (scored.select("user_id", fixed.alias("fixed"),
+                             _level(F.col("distinct_devices"), devices).alias("dev_lv"),
+                             _level(F.col("total_amount"), amounts).alias("amt_lv"),
+                             _level(F.col("transaction_count"), counts).alias("cnt_lv"))
+                     .groupBy("user_id", "fixed", "dev_lv", "amt_lv", "cnt_lv")
+                     .agg(F.count(F.lit(1)).alias("n")))
+    grid = [(ai, ni, ki) for ai in range(len(amounts)) for ni in range(len(counts))
+            for ki in range(len(devices))]
+    setting = F.explode(F.array(*[F.struct(F.lit(ai).alias("ai"), F.lit(ni).alias("ni"),
+                                           F.lit(ki).alias("ki")) for ai, ni, ki in grid]))
+    expanded = classes.select("*", setting.alias("s")).select("user_id", "n", "fixed", "dev_lv",
+                                                             "amt_lv", "cnt_lv", "s.*")
+    amt_hit = F.col("amt_lv") > F.col("ai")
+    cnt_hit = F.col("cnt_lv") > F.col("ni")
+    code = (F.when(F.col("fixed") >= 0, F.col("fixed"))
+             .when(F.col("dev_lv") > F.col("ki"), F.lit(2))
+             .when(amt_hit & cnt_hit, F.lit(3))
+             .when(amt_hit, F.lit(4))
+             .when(cnt_hit, F.lit(5)))
+    any_code = len(REASONS)
+    hits = (expanded.withColumn("code", code).where(F.col("code").isNotNull())
+                    .select("user_id", "n", "ai", "ni", "ki",
+                            F.explode(F.array(F.col("code"), F.lit(any_code))).alias("code")))
+    totals = hits.groupBy("ai", "ni", "ki", "code").agg(
+        F.sum("n").cast("long").alias("windows"), F.count_distinct("user_id").alias("users"))
     labels = REASONS + ["any"]
-    per_user_aggs = []
-    for i in range(len(settings)):
-        for r in range(len(labels)):
-            hit = F.col(f"s{i}").isNotNull() if r == len(REASONS) else F.col(f"s{i}") == r
-            per_user_aggs.append(F.count_if(hit).alias(f"c_{i}_{r}"))
-    per_user = coded.groupBy("user_id").agg(*per_user_aggs)
-    totals = []
-    for i in range(len(settings)):
-        for r in range(len(labels)):
-            c = F.col(f"c_{i}_{r}")
-            totals.append(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"w_{i}_{r}"))
-            totals.append(F.count_if(c > 0).cast("long").alias(f"u_{i}_{r}"))
-    summary = per_user.agg(*totals)
-    rows = []
-    for i, (a, n, k) in enumerate(settings):
-        for r, label in enumerate(labels):
-            rows.append(F.struct(F.lit(float(a)).alias("amount_threshold"),
-                                 F.lit(int(n)).alias("count_threshold"),
-                                 F.lit(int(k)).alias("device_threshold"),
-                                 F.lit(label).alias("reason"),
-                                 F.col(f"w_{i}_{r}").alias("windows"),
-                                 F.col(f"u_{i}_{r}").alias("users")))
-    return summary.select(F.inline(F.array(*rows)))
+    spark = features.sparkSession
+    full = spark.createDataFrame(
+        [(ai, ni, ki, c, float(amounts[ai]), int(counts[ni]), int(devices[ki]), labels[c])
+         for ai, ni, ki in grid for c in range(len(labels))],
+        "ai int, ni int, ki int, code int, amount_threshold double, count_threshold int, "
+        "device_threshold int, reason string")
+    return (full.join(totals, ["ai", "ni", "ki", "code"], "left")
+                .select("amount_threshold", "count_threshold", "device_threshold", "reason",
+                        F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
+                        F.coalesce("users", F.lit(0)).cast("long").alias("users")))

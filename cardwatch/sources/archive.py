@@ -124,8 +124,9 @@ def export_recent(tx: DataFrame, folder: str, now: dt.datetime, minutes: int = 6
     rows = recent_for_export(tx, now, minutes)
     path = f"{folder.rstrip('/')}/{export_name(now - dt.timedelta(minutes=minutes), now)}"
     obs = Observation("export")
-    (rows.observe(obs, F.count(F.lit(1)).alias("records"))
-         .orderBy(F.col("event_time").desc())
+    # Observed above the sort, so the sort's sampling pass does not count rows too.
+    (rows.orderBy(F.col("event_time").desc())
+         .observe(obs, F.count(F.lit(1)).alias("records"))
          .write.mode("overwrite").parquet(path))
     records = obs.get.get("records", 0) if obs.get else 0
     return ExportResult(path, int(records), minutes)
