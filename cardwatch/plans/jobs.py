@@ -19,7 +19,7 @@ from cardwatch.operators import metrics, prepare, reports, rollups, rules, servi
 from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.session import fresh_dir, use_utc
 from cardwatch.sources import alerts, archive, frames
-from cardwatch.sources.tables import read_table, write_sorted, write_sorted_partitioned
+from cardwatch.sources.tables import read_latest, read_table, write_plain_version, write_version
 
 # Report instant and series range of the job defaults: the end of the data
 # week and the week itself.
@@ -56,18 +56,18 @@ def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.dedup_transactions(_transactions(spark, folder))
 
 
-def store_clean_transactions(landed: DataFrame, table_path: str, rejects_path: str,
-                             order: list[str] | None = None) -> None:
-    """Write the clean table by event day, sorted by key, and the rejected rows beside it.
+def store_clean_transactions(landed: DataFrame, table_root: str, rejects_root: str,
+                             order: list[str] | None = None) -> str:
+    """Write a new version of the clean table (by event day, sorted by key) and its quarantine.
 
     One range shuffle on (day, user, event time, id) serves both the dedup
-    window and the sorted, day-partitioned write.
+    window and the sorted, day-partitioned write. Returns the version path.
     """
     clean_rows, rejects = prepare.split_clean(landed, order or prepare.LANDED_ORDER,
                                               partition_by_day=True)
-    write_sorted_partitioned(clean_rows, table_path, "event_date", prepare.CLEAN_KEY,
-                             presorted=True)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    path = write_version(clean_rows, table_root, prepare.CLEAN_KEY, "event_date", presorted=True)
+    write_plain_version(rejects, rejects_root)
+    return path
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     landed = _transactions(spark, folder)
     out = fresh_dir(spark, "clean_transactions")
     store_clean_transactions(landed, f"{out}/transactions", f"{out}/rejects")
-    return spark.read.parquet(f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
+    return read_latest(spark, f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
 
 
 # --- features and rules --------------------------------------------------------
@@ -195,23 +195,23 @@ def frame_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("frames")))
 
 
-def store_clean_frames(decoded: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Clean table from decoded frames (last arrival wins) plus frame and row rejects."""
+def store_clean_frames(decoded: DataFrame, table_root: str, rejects_root: str) -> str:
+    """New clean-table version from decoded frames (last arrival wins) plus all rejects."""
     tx = frames.decoded_transactions(decoded)
     clean_rows, bad_rows = prepare.split_clean(tx, frames.ARRIVAL_ORDER, partition_by_day=True)
-    write_sorted_partitioned(clean_rows, table_path, "event_date", prepare.CLEAN_KEY,
-                             presorted=True)
+    path = write_version(clean_rows, table_root, prepare.CLEAN_KEY, "event_date", presorted=True)
     frame_rejects_ = frames.rejected_frames(decoded).select(
         *frames.FRAME_KEY, "schema_id", F.col("reason").alias("reject_reason"))
     row_rejects = bad_rows.select(*frames.FRAME_KEY, "schema_id", "reject_reason")
-    frame_rejects_.unionByName(row_rejects).write.mode("overwrite").parquet(rejects_path)
+    write_plain_version(frame_rejects_.unionByName(row_rejects), rejects_root)
+    return path
 
 
 def ingest_transaction_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Payment topic into the clean transactions table; rejects kept beside it."""
     out = fresh_dir(spark, "ingest_transaction_frames")
     store_clean_frames(_decoded_frames(spark, folder), f"{out}/transactions", f"{out}/rejects")
-    return spark.read.parquet(f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
+    return read_latest(spark, f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
 
 
 def topic_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,13 +223,14 @@ def backfill_risk_alerts(spark: SparkSession, folder: str,
                          config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Risk alerts over the whole topic history as the stream counts events, no watermark.
 
-    Written partitioned by window day; a rerun replaces the earlier output.
+    Written partitioned by window day as a new version of the backfill table,
+    which replaces the earlier output for readers.
     """
     alerts = rules.risk_alerts(topic_events(spark, folder), config)
     out = fresh_dir(spark, "backfill_risk_alerts")
-    write_sorted_partitioned(alerts.withColumn("window_date", utc_date(F.col("window_start"))),
-                             out, "window_date", ["user_id", "window_start"])
-    return spark.read.parquet(out).select(*rules.ALERT_COLUMNS)
+    write_version(alerts.withColumn("window_date", utc_date(F.col("window_start"))), out,
+                  ["user_id", "window_start"], "window_date")
+    return read_latest(spark, out).select(*rules.ALERT_COLUMNS)
 
 
 def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,11 +257,12 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_history(alerts.parse_alert_messages(_messages(spark, folder)))
 
 
-def store_alert_history(parsed: DataFrame, table_path: str, rejects_path: str) -> None:
-    """History partitioned by window day, sorted by key and stamp; rejects beside it."""
-    write_sorted_partitioned(alerts.alert_history(parsed), table_path, "window_date",
-                             ["user_id", "window_start", "calculated_at"])
-    alerts.rejected_messages(parsed).write.mode("overwrite").parquet(rejects_path)
+def store_alert_history(parsed: DataFrame, table_root: str, rejects_root: str) -> str:
+    """New history version partitioned by window day, sorted by key and stamp; rejects beside it."""
+    path = write_version(alerts.alert_history(parsed), table_root,
+                         ["user_id", "window_start", "calculated_at"], "window_date")
+    write_plain_version(alerts.rejected_messages(parsed), rejects_root)
+    return path
 
 
 def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +270,7 @@ def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "ingest_alert_messages")
     parsed = alerts.parse_alert_messages(_messages(spark, folder))
     store_alert_history(parsed, f"{out}/history", f"{out}/rejects")
-    return spark.read.parquet(f"{out}/history").select(*alerts.HISTORY_COLUMNS)
+    return read_latest(spark, f"{out}/history").select(*alerts.HISTORY_COLUMNS)
 
 
 def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -322,16 +324,16 @@ def _partials(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly merchant totals of the clean transactions, stored sorted by merchant and hour."""
     out = fresh_dir(spark, "merchant_hourly_rollup")
-    write_sorted(rollups.merchant_hourly(clean(spark, folder)), out, rollups.ROLLUP_KEY)
-    return spark.read.parquet(out).select(*rollups.ROLLUP_COLUMNS)
+    write_version(rollups.merchant_hourly(clean(spark, folder)), out, rollups.ROLLUP_KEY)
+    return read_latest(spark, out).select(*rollups.ROLLUP_COLUMNS)
 
 
 def merge_hourly_partials(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged partial rollups, published as a new snapshot that replaces the table whole."""
+    """Merged partial rollups, written as a new version that replaces the table whole."""
     root = fresh_dir(spark, "merchant_hourly_stats")
     merged = rollups.merge_hourly_partials(_partials(spark, folder))
-    rollups.publish_snapshot(merged, root, rollups.ROLLUP_KEY)
-    return rollups.read_latest_snapshot(spark, root).select(*rollups.ROLLUP_COLUMNS)
+    write_version(merged, root, rollups.ROLLUP_KEY)
+    return read_latest(spark, root).select(*rollups.ROLLUP_COLUMNS)
 
 
 def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

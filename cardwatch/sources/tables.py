@@ -1,16 +1,26 @@
-"""Reading the named input tables of a folder, and writing the stored tables.
+"""Reading the named input tables of a folder, and writing stored tables as versions.
 
-Input tables are Parquet files named ``<folder>/<table>.parquet``. Stored
-tables are written so that readers prune: day partitions, rows sorted by the
-lookup key inside each file so row-group statistics skip most of a file for
-one account. A rerun overwrites its own output path and never appends to it.
+Input tables are Parquet files named ``<folder>/<table>.parquet``.
+
+A stored table lives under a root folder as a series of versions
+(``v<millis>-<id>``). A write always goes to a new version and never deletes
+anything; when the data is written, a one-row commit record naming the
+version is added under ``_commits``. Readers take the newest committed
+version, so a rerun replaces what readers see, whole or not at all, and
+never duplicates rows. Files are laid out so readers prune:
+day partitions, and rows sorted by the lookup key so row-group statistics
+skip most of a file for one account.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,24 +32,60 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_sorted_partitioned(df: DataFrame, path: str, partition_col: str,
-                             sort_cols: Sequence[str], presorted: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_col``, each file sorted by ``sort_cols``.
+def new_version(root: str) -> str:
+    """Path of a new, unused version folder under a table root."""
+    return f"{root.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, folder: str, **fields: object) -> None:
+    """Record a finished write: one JSON row in a new file under ``folder``."""
+    row = spark.createDataFrame([tuple(fields.values())], list(fields))
+    row.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{uuid.uuid4().hex}")
+
+
+def committed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The commit records under ``folder``, or None when there are none."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").json(folder)
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Path of the newest committed version under a table root."""
+    commits = committed(spark, f"{root.rstrip('/')}/_commits")
+    top = commits.agg(F.max("version")).first()[0] if commits is not None else None
+    if top is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return f"{root.rstrip('/')}/{top}"
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(latest_version(spark, root))
+
+
+def write_version(df: DataFrame, root: str, sort_cols: Sequence[str],
+                  partition_col: str | None = None, presorted: bool = False) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return the version path.
 
     Rows are range-partitioned on (partition column, sort columns) unless
     ``presorted`` says the frame already is, so each task writes a contiguous
-    key range and a hot key is split across tasks by the later sort columns.
-    The write replaces whatever was at ``path``.
+    key range, and a hot key is split across tasks by the later sort columns.
     """
-    keys = [partition_col, *sort_cols]
+    keys = ([partition_col] if partition_col else []) + list(sort_cols)
     out = df if presorted else df.repartitionByRange(*keys)
-    (out.sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(path))
+    writer = out.sortWithinPartitions(*keys).write.mode("errorifexists")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    path = new_version(root)
+    writer.parquet(path)
+    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1])
+    return path
 
 
-def write_sorted(df: DataFrame, path: str, sort_cols: Sequence[str]) -> None:
-    """Write an unpartitioned table sorted by ``sort_cols`` (range-partitioned first)."""
-    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-       .write.mode("overwrite").parquet(path))
+def write_plain_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` unsorted as a new version (quarantines and reject lists)."""
+    path = new_version(root)
+    df.write.mode("errorifexists").parquet(path)
+    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1])
+    return path

@@ -31,7 +31,7 @@ from cardwatch.sources.frames import (
     decoded_transactions,
     rejected_frames,
 )
-from cardwatch.sources.tables import write_sorted_partitioned
+from cardwatch.sources.tables import write_version
 from cardwatch.streaming.sinks import read_batches, write_batch
 
 
@@ -126,13 +126,13 @@ def frame_ingest_handler(schemas: WriterSchemas, landed: str, rejects: str):
     return handle
 
 
-def compact_clean_table(spark: SparkSession, landed: str, table: str) -> None:
-    """Write the clean table from all landed batches: the last arrival wins per key."""
+def compact_clean_table(spark: SparkSession, landed: str, table_root: str) -> str:
+    """Write a new clean-table version from all landed batches: the last arrival wins per key."""
     rows = read_batches(spark, landed)
     keys = ["event_date", *CLEAN_KEY]
     latest = keep_latest(rows.repartitionByRange(*keys), keys, ARRIVAL_ORDER)
-    write_sorted_partitioned(latest.select(*CLEAN_COLUMNS), table, "event_date", CLEAN_KEY,
-                             presorted=True)
+    return write_version(latest.select(*CLEAN_COLUMNS), table_root, CLEAN_KEY, "event_date",
+                         presorted=True)
 
 
 # --- alert topic into the history ----------------------------------------------------------

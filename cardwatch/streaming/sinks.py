@@ -1,9 +1,11 @@
 """Idempotent micro-batch sinks on plain Parquet.
 
-``foreachBatch`` may run a batch again after a failure or restart. Each batch
-writes only below its own ``batch_id=<n>`` folder and replaces it whole, so a
-replay overwrites rather than adds. Readers read the table root, where the
-batch id is an ordinary partition column.
+``foreachBatch`` may run a batch again after a failure or restart, with the
+same input. Each batch writes only below its own ``batch_id=<n>`` folder and
+then records a commit row under ``_commits``: a replayed batch that was
+committed is skipped, and one whose earlier attempt did not finish is
+written again in place. Either way a replay never adds rows. Readers read the table root,
+where the batch id is an ordinary partition column.
 """
 
 from __future__ import annotations
@@ -11,20 +13,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwatch.sources.tables import commit, committed
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def batch_complete(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """True when batch ``batch_id`` of ``table`` was written and committed."""
+    commits = committed(spark, f"{table.rstrip('/')}/_commits")
+    return commits is not None and commits.where(F.col("batch") == batch_id).limit(1).count() > 0
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None
                 ) -> None:
-    """Replace batch ``batch_id`` of ``table`` with ``df``."""
+    """Write batch ``batch_id`` of ``table`` unless a complete copy already exists."""
+    if batch_complete(df.sparkSession, table, batch_id):
+        return
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(table, batch_id))
+    commit(df.sparkSession, f"{table.rstrip('/')}/_commits", batch=batch_id)
 
 
 def read_batches(spark: SparkSession, table: str, schema_ddl: str | None = None) -> DataFrame:

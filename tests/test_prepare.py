@@ -5,6 +5,7 @@ import datetime as dt
 from builders import UTC, landed
 from cardwatch.operators import prepare
 from cardwatch.plans.jobs import store_clean_transactions
+from cardwatch.sources.tables import read_latest
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
 
@@ -78,8 +79,8 @@ def test_clean_rejects_and_store(spark, tmp_dir):
         "nan": "non_finite_amount", "inf": "non_finite_amount", "badid": "bad_user_id",
         "nolocation": "null_location"}
     table, quarantine = f"{tmp_dir}/t", f"{tmp_dir}/q"
-    for _ in range(2):  # a rerun replaces the output
+    for _ in range(2):  # a rerun replaces the output for readers
         store_clean_transactions(df, table, quarantine)
-    stored = spark.read.parquet(table)
-    assert stored.count() == 1 and spark.read.parquet(quarantine).count() == 4
+    stored = read_latest(spark, table)
+    assert stored.count() == 1 and read_latest(spark, quarantine).count() == 4
     assert "event_date" in stored.columns

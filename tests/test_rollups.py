@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from builders import UTC, landed
 from cardwatch.operators import prepare, reports, rollups
+from cardwatch.sources import tables
 
 H = dt.datetime(2026, 3, 2, 10, tzinfo=UTC)
 
@@ -62,10 +63,12 @@ def test_reconciliation_statuses(spark):
     assert not any(m == "m2" for m, _ in statuses)
 
 
-def test_snapshot_replaces_whole(spark, tmp_dir):
+def test_new_version_replaces_whole(spark, tmp_dir):
     tx = _tx(spark)
     first = rollups.merchant_hourly(tx)
-    rollups.publish_snapshot(first, tmp_dir, rollups.ROLLUP_KEY)
-    rollups.publish_snapshot(first.where("merchant_id = 'm1'"), tmp_dir, rollups.ROLLUP_KEY)
-    latest = rollups.read_latest_snapshot(spark, tmp_dir)
+    v1 = tables.write_version(first, tmp_dir, rollups.ROLLUP_KEY)
+    v2 = tables.write_version(first.where("merchant_id = 'm1'"), tmp_dir, rollups.ROLLUP_KEY)
+    assert v1 != v2 and tables.latest_version(spark, tmp_dir) == v2
+    latest = tables.read_latest(spark, tmp_dir)
     assert {r.merchant_id for r in latest.collect()} == {"m1"}
+    assert spark.read.parquet(v1).count() == first.count()  # nothing was deleted
