@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timecols import event_time_from_ms, utc_date, utc_hour
-from cardwatch.operators.prepare import CLEAN_KEY, LANDED_ORDER
+from cardwatch.operators.prepare import CLEAN_KEY, LANDED_ORDER, reject_reason
 from cardwatch.operators.rules import REASONS
 
 WATERMARK_MS = 600_000
@@ -137,3 +137,13 @@ def alert_delay(history: DataFrame) -> DataFrame:
                         F.avg("_d").alias("avg_delay_s"),
                         F.max("_d").alias("max_delay_s"),
                         F.min("_d").alias("min_delay_s")))
+
+
+def clean_reject_counts(landed: DataFrame) -> DataFrame:
+    """Per event day and reason: landed rows the clean step rejects (null day when no time)."""
+    checked = landed.select(
+        utc_date(event_time_from_ms(F.col("timestamp_ms"))).alias("event_date"),
+        reject_reason().alias("reason"))
+    return (checked.where(F.col("reason").isNotNull())
+                   .groupBy("event_date", "reason")
+                   .agg(F.count(F.lit(1)).alias("rows")))

@@ -314,6 +314,11 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dedup_audit(_transactions(spark, folder))
 
 
+def clean_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Data quality of the landing: rejected rows per event day and reason."""
+    return reports.clean_reject_counts(_transactions(spark, folder))
+
+
 # --- merchant rollups -----------------------------------------------------------------
 
 def _partials(spark: SparkSession, folder: str) -> DataFrame:
