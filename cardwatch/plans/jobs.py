@@ -234,9 +234,11 @@ def backfill_risk_alerts(spark: SparkSession, folder: str,
 
 
 def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean transactions encoded as framed Avro (schema 1), keyed by user."""
+    """Clean transactions encoded as framed Avro (schema 1), keyed by user, written to a topic folder."""
     registry = read_table(spark, folder, "schema_registry")
-    return frames.encode_transactions(clean(spark, folder), registry, schema_id=1)
+    messages = frames.encode_transactions(clean(spark, folder), registry, schema_id=1)
+    path = frames.write_messages(messages, fresh_dir(spark, "payments_topic"))
+    return spark.read.parquet(path).select("msg_key", "msg_value", "kafka_partition")
 
 
 # --- alert messages and history ---------------------------------------------------

@@ -257,4 +257,23 @@ def encode_transactions(tx: DataFrame, registry: DataFrame, schema_id: int = 1,
                               F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int"))
 
 
+def write_messages(messages: DataFrame, root: str) -> str:
+    """Write keyed messages as a new version of a topic folder, one sub-folder per partition.
+
+    Rows are clustered by partition, so each user's messages stay together in
+    their partition's files, in the order of the frame.
+    """
+    from cardwatch.sources.tables import write_version
+
+    return write_version(messages, root, ["msg_key"], "kafka_partition")
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send keyed messages to a topic in their computed partitions (needs the Kafka connector)."""
+    (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
+                     F.col("kafka_partition").alias("partition"))
+             .write.format("kafka").option("kafka.bootstrap.servers", servers)
+             .option("topic", topic).save())
+
+
 ship_with_tasks(avro_records, sys.modules[__name__])
