@@ -17,15 +17,34 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "cardwatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE and skew handling on."""
+                  shuffle_partitions: int | None = None, partition_mb: int = 256,
+                  rocksdb_state: bool = True) -> SparkSession:
+    """A session with the settings the jobs expect.
+
+    UTC time zone; adaptive execution with partition coalescing and skew
+    splitting, aiming at ``partition_mb`` per shuffle partition and per input
+    split, so a large ``shuffle_partitions`` (thousands on a big cluster) is
+    coalesced down at run time on small inputs; window state of the streaming
+    jobs in RocksDB, which spills to local disk and checkpoints incrementally
+    instead of holding all open windows on the JVM heap.
+    """
+    size = f"{partition_mb}m"
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", size)
                .config("spark.ui.enabled", "false"))
+    if rocksdb_state:
+        builder = (builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                           "true"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
