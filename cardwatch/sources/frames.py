@@ -140,10 +140,6 @@ def check_headers(frames: DataFrame, schemas: WriterSchemas) -> DataFrame:
 
 # --- body decode ------------------------------------------------------------------
 
-def _decoded_struct() -> T.StructType:
-    return T.StructType(DECODED_FIELDS)
-
-
 def _decode_batches(batches: Iterator[pa.RecordBatch], payment: dict, passthrough: list[str]
                     ) -> Iterator[pa.RecordBatch]:
     names = [f.name for f in DECODED_FIELDS]

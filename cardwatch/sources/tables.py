@@ -43,17 +43,17 @@ def commit(spark: SparkSession, folder: str, **fields: object) -> None:
     row.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{uuid.uuid4().hex}")
 
 
-def committed(spark: SparkSession, folder: str) -> DataFrame | None:
+def committed(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame | None:
     """The commit records under ``folder``, or None when there are none."""
     try:
-        return spark.read.option("recursiveFileLookup", "true").json(folder)
+        return spark.read.schema(schema_ddl).option("recursiveFileLookup", "true").json(folder)
     except AnalysisException:
         return None
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
     """Path of the newest committed version under a table root."""
-    commits = committed(spark, f"{root.rstrip('/')}/_commits")
+    commits = committed(spark, f"{root.rstrip('/')}/_commits", "version string")
     top = commits.agg(F.max("version")).first()[0] if commits is not None else None
     if top is None:
         raise FileNotFoundError(f"no committed version under {root}")

@@ -35,9 +35,15 @@ from cardwatch.sources.tables import write_version
 from cardwatch.streaming.sinks import read_batches, write_batch
 
 
-def _read_or_none(spark: SparkSession, table: str) -> DataFrame | None:
+HISTORY_DDL = ("user_id string, window_start timestamp, window_end timestamp, total_amount double, "
+               "transaction_count bigint, distinct_devices bigint, geo_spread_km double, "
+               "risk_score double, reason string, calculated_at timestamp, window_date date, "
+               "batch_id bigint")
+
+
+def _read_or_none(spark: SparkSession, table: str, schema_ddl: str) -> DataFrame | None:
     try:
-        return read_batches(spark, table)
+        return read_batches(spark, table, schema_ddl)
     except AnalysisException:
         return None
 
@@ -59,7 +65,7 @@ def late_event_handler(spark: SparkSession, report: str, config: RiskConfig = DE
     delay_us = config.watermark_minutes * 60_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_or_none(spark, maxima)
+        earlier = _read_or_none(spark, maxima, "max_us bigint, batch_id bigint")
         wm_us = 0
         if earlier is not None:
             top = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0]
@@ -147,7 +153,7 @@ def alert_history_handler(spark: SparkSession, history: str, rejects: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_alert_messages(batch)
         fresh = alert_history(parsed)
-        stored = _read_or_none(spark, history)
+        stored = _read_or_none(spark, history, HISTORY_DDL)
         if stored is not None:
             days = [r[0] for r in fresh.select("window_date").distinct().collect()]
             if days:
@@ -163,8 +169,4 @@ def alert_history_handler(spark: SparkSession, history: str, rejects: str):
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    ddl = ("user_id string, window_start timestamp, window_end timestamp, total_amount double, "
-           "transaction_count bigint, distinct_devices bigint, geo_spread_km double, "
-           "risk_score double, reason string, calculated_at timestamp, window_date date, "
-           "batch_id bigint")
-    return read_batches(spark, history, ddl).select(*HISTORY_COLUMNS)
+    return read_batches(spark, history, HISTORY_DDL).select(*HISTORY_COLUMNS)

@@ -1,11 +1,13 @@
 """Idempotent micro-batch sinks on plain Parquet.
 
-``foreachBatch`` may run a batch again after a failure or restart, with the
-same input. Each batch writes only below its own ``batch_id=<n>`` folder and
-then records a commit row under ``_commits``: a replayed batch that was
-committed is skipped, and one whose earlier attempt did not finish is
-written again in place. Either way a replay never adds rows. Readers read the table root,
-where the batch id is an ordinary partition column.
+``foreachBatch`` runs a batch again only after a restart: the first batch of
+a restarted query may be one whose output was already written. Each batch
+writes its outputs below its own ``batch_id=<n>`` folders (replacing an
+unfinished earlier attempt in place), and after all of them records a
+commit row for the batch. On the first batch after a start the commit
+records are consulted, and a batch that was committed is skipped, so a
+replay never adds rows. Readers read the table root, where the batch id is
+an ordinary partition column.
 """
 
 from __future__ import annotations
@@ -18,27 +20,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.sources.tables import commit, committed
 
+Handler = Callable[[DataFrame, int], None]
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def batch_complete(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` of ``table`` was written and committed."""
-    commits = committed(spark, f"{table.rstrip('/')}/_commits")
-    return commits is not None and commits.where(F.col("batch") == batch_id).limit(1).count() > 0
-
-
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None
                 ) -> None:
-    """Write batch ``batch_id`` of ``table`` unless a complete copy already exists."""
-    if batch_complete(df.sparkSession, table, batch_id):
-        return
+    """Write batch ``batch_id`` of ``table``, replacing an unfinished earlier attempt."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(table, batch_id))
-    commit(df.sparkSession, f"{table.rstrip('/')}/_commits", batch=batch_id)
+
+
+def batch_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    rows = committed(spark, commits, "batch long")
+    return rows is not None and rows.where(F.col("batch") == batch_id).limit(1).count() > 0
+
+
+def exactly_once(handler: Handler, commits: str) -> Handler:
+    """Wrap a batch handler so a replayed, already committed batch is skipped."""
+    state = {"started": False}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not state["started"]:
+            state["started"] = True
+            if batch_committed(spark, commits, batch_id):
+                return
+        handler(batch, batch_id)
+        commit(spark, commits, batch=batch_id)
+
+    return run
 
 
 def read_batches(spark: SparkSession, table: str, schema_ddl: str | None = None) -> DataFrame:
@@ -49,13 +65,18 @@ def read_batches(spark: SparkSession, table: str, schema_ddl: str | None = None)
     return reader.parquet(table)
 
 
-def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  available_now: bool = True, output_mode: str = "append",
-                  name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` with a per-batch handler and a checkpoint of offsets and state."""
+def start_batches(stream: DataFrame, handler: Handler, checkpoint: str,
+                  commits: str | None = None, available_now: bool = True,
+                  output_mode: str = "append", name: str | None = None) -> StreamingQuery:
+    """Start ``stream`` with an exactly-once batch handler and a checkpoint of offsets and state.
+
+    ``commits`` is the folder of the handler's commit records (by default
+    beside the checkpoint).
+    """
+    commits = commits or f"{checkpoint.rstrip('/')}-commits"
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+              .foreachBatch(exactly_once(handler, commits)))
     if name:
         writer = writer.queryName(name)
     if available_now:
