@@ -31,6 +31,7 @@ def _with(**changes):
 
 
 def test_errors_in_order(spark):
+    # Payloads made up for the test; most are deliberately broken.
     payloads = [
         json.dumps(GOOD),
         json.dumps(dict(GOOD, extra_field=[1, 2])),

@@ -76,6 +76,7 @@ def _frames(spark, values):
 
 
 def test_every_reject_reason(spark, registry):
+    # Frames made up for the test; most are deliberately corrupted.
     body = hand_body()
     v2_body = body + b"\x02" + _s("web")
     values = [

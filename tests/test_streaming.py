@@ -118,6 +118,7 @@ def test_alert_history_stream_keeps_first_copy(spark, tmp_dir):
             "window_end": "2026-03-02 10:11:00", "total_amount_60s": 1.0,
             "transaction_count_60s": 5, "distinct_devices_60s": 1, "geo_spread_km": 0.0,
             "risk_score": 1.0, "reason": "high_transaction_velocity"}
+    # Alert messages made up for the test, one deliberately cut off.
     batches = [[dict(good, risk_score=1.0)], [dict(good, risk_score=2.0), "{broken"],
                [dict(good, risk_score=3.0, window_start="2026-03-02 10:02:00")]]
     offset = 0
