@@ -15,13 +15,15 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.session import ship_with_tasks
-from cardwatch.sources import avro_records
+from cardwatch.sources import avro_columns, avro_records
 from cardwatch.sources.avro_records import (
     BodyError,
     FieldSpec,
@@ -140,38 +142,59 @@ def check_headers(frames: DataFrame, schemas: WriterSchemas) -> DataFrame:
 
 # --- body decode ------------------------------------------------------------------
 
+def _decoded_columns() -> list[tuple[str, str]]:
+    return [(f.name, _ARROW_KIND[f.dataType]) for f in DECODED_FIELDS]
+
+
+def _row_decode(batch: pa.RecordBatch, payment: dict, pending: list[bool]
+                ) -> tuple[list, list[list]]:
+    """Per-message decode of a batch (for schemas the column decoder does not cover)."""
+    names = [f.name for f in DECODED_FIELDS]
+    values = batch.column("msg_value").to_pylist()
+    sids = batch.column("schema_id").to_pylist()
+    reasons = batch.column("reason").to_pylist()
+    cols: list[list] = [[] for _ in names]
+    out_reason = []
+    for value, sid, reason, todo in zip(values, sids, reasons, pending):
+        rec = None
+        if todo:
+            fields = payment.get(sid)
+            try:
+                if fields is None:
+                    raise BodyError("writer schema unusable")
+                rec = decode_record(fields, value, 5)
+            except BodyError:
+                reason = "bad_body"
+        out_reason.append(reason)
+        for c, n in zip(cols, names):
+            c.append(rec.get(n) if rec else None)
+    return out_reason, cols
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch], payment: dict, passthrough: list[str]
                     ) -> Iterator[pa.RecordBatch]:
-    names = [f.name for f in DECODED_FIELDS]
-    arrow_types = [pa.string() if f.dataType == T.StringType() else
-                   pa.float64() if f.dataType == T.DoubleType() else pa.int64()
-                   for f in DECODED_FIELDS]
+    columns = _decoded_columns()
+    names = [n for n, _ in columns]
+    arrow_types = {"string": pa.string(), "double": pa.float64(), "long": pa.int64()}
+    vector = {sid: f for sid, f in payment.items() if f is not None and avro_columns.supports(f)}
+    unusable = [sid for sid, f in payment.items() if f is None]
     for batch in batches:
-        values = batch.column("msg_value").to_pylist()
-        sids = batch.column("schema_id").to_pylist()
-        reasons = batch.column("reason").to_pylist()
-        cols: list[list] = [[] for _ in names]
-        out_reason = []
-        for value, sid, reason in zip(values, sids, reasons):
-            rec = None
-            if reason is None:
-                fields = payment.get(sid)
-                try:
-                    if fields is None:
-                        raise BodyError("writer schema unusable")
-                    rec = decode_record(fields, value, 5)
-                except BodyError:
-                    reason = "bad_body"
-            out_reason.append(reason)
-            if rec is None:
-                for c in cols:
-                    c.append(None)
-            else:
-                for c, n in zip(cols, names):
-                    c.append(rec.get(n))
+        pending = batch.column("reason").is_null().to_numpy(zero_copy_only=False)
+        sid = batch.column("schema_id").fill_null(-1).to_numpy(zero_copy_only=False)
+        in_vector = pending & np.isin(sid, list(vector))
+        no_schema = pending & np.isin(sid, unusable)
         arrays = [batch.column(n) for n in passthrough]
-        arrays.append(pa.array(out_reason, pa.string()))
-        arrays.extend(pa.array(c, t) for c, t in zip(cols, arrow_types))
+        if (pending & ~in_vector & ~no_schema).any():
+            reasons, cols = _row_decode(batch, payment, pending.tolist())
+            arrays.append(pa.array(reasons, pa.string()))
+            arrays.extend(pa.array(c, arrow_types[k]) for c, (_, k) in zip(cols, columns))
+        else:
+            ok, decoded = avro_columns.decode_batch(
+                batch.column("msg_value"), np.where(in_vector, sid, -1), vector, columns)
+            failed = (in_vector & ~ok) | no_schema
+            reason = pc.if_else(pa.array(failed), pa.scalar("bad_body"), batch.column("reason"))
+            arrays.append(reason)
+            arrays.extend(decoded[n] for n in names)
         yield pa.RecordBatch.from_arrays(arrays, names=passthrough + ["reason"] + names)
 
 
@@ -272,4 +295,4 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
              .option("topic", topic).save())
 
 
-ship_with_tasks(avro_records, sys.modules[__name__])
+ship_with_tasks(avro_records, avro_columns, sys.modules[__name__])
