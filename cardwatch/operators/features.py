@@ -2,10 +2,18 @@
 
 Windows are ``[start, start + size)`` for every start on a whole multiple of
 the slide, epoch-aligned, so with the defaults each event lies in ten
-windows. The plan is Spark's own sliding ``window``: an ``Expand`` by the
-number of windows per event, a map-side partial aggregate, one shuffle on
-(user, window) and a final aggregate. The hot shared account spreads over
-its many windows, so no task holds more than one window's worth of it.
+windows. Two plans build them:
+
+* Spark's own sliding ``window``: an ``Expand`` by the number of windows per
+  event, a map-side partial aggregate, one shuffle on (user, window) and a
+  final aggregate. A busy account is combined map-side and spread over its
+  many windows, but a sparse account ships ten partial rows per event.
+* Chunked: raw events are shuffled once by (account, hour), the few near an
+  hour boundary to two hours, and windows are formed and aggregated inside
+  each task with no further exchange: about 1.15 rows shuffled per event.
+
+Batch jobs use the chunked plan for ordinary accounts and the expand plan
+for the few hot ones; streams use Spark's ``window`` with the watermark.
 
 Distinct devices are counted in one of three ways:
 
@@ -18,6 +26,8 @@ Distinct devices are counted in one of three ways:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,19 +86,102 @@ def sliding_window(config: RiskConfig = DEFAULT_CONFIG) -> Column:
     return F.window("event_time", config.window_duration, config.slide_duration)
 
 
+def _expanded_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFrame:
+    """Spark's sliding ``window``: expand each event, combine map-side, shuffle partial rows."""
+    cols = tx.select("user_id", "event_time", "amount", "latitude", "longitude",
+                     "device_fingerprint")
+    agg = cols.groupBy("user_id", sliding_window(config).alias("window")).agg(
+        *window_aggregates(config, devices))
+    return finish_features(agg)
+
+
+def _chunked_features(tx: DataFrame, config: RiskConfig, devices: str,
+                      chunk_minutes: int) -> DataFrame:
+    """Shuffle raw events once by (account, time chunk) and build windows inside each task.
+
+    A window belongs to the chunk holding its start. An event whose windows
+    start in two chunks is sent to both (with hour chunks, about 15% of
+    events), so every chunk holds all events of its windows. After the one
+    exchange, window starts are generated per event and aggregated without
+    another shuffle, because the (account, chunk) partitioning already
+    clusters every (account, chunk, window) group.
+    """
+    if chunk_minutes % config.slide_minutes or chunk_minutes < config.window_minutes:
+        raise ValueError("chunk must be a multiple of the slide and at least one window long")
+    slide = config.slide_minutes * 60_000_000
+    size = config.window_minutes * 60_000_000
+    chunk = chunk_minutes * 60_000_000
+    us = F.unix_micros(F.col("event_time"))
+    last = us - F.pmod(us, F.lit(slide))
+    first = last - F.lit(size - slide)
+    home = last - F.pmod(last, F.lit(chunk))
+    prev = first - F.pmod(first, F.lit(chunk))
+    chunks = F.when(prev == home, F.array(home)).otherwise(F.array(prev, home))
+    rows = (tx.select("user_id", "event_time", "amount", "latitude", "longitude",
+                      "device_fingerprint", first.alias("_first"), last.alias("_last"),
+                      F.explode(chunks).alias("_chunk"))
+              .repartition("user_id", "_chunk"))
+    lo = F.greatest(F.col("_first"), F.col("_chunk"))
+    hi = F.least(F.col("_last"), F.col("_chunk") + F.lit(chunk - slide))
+    starts = rows.select("*", F.explode(F.sequence(lo, hi, F.lit(slide))).alias("_start"))
+    agg = starts.groupBy("user_id", "_chunk", "_start").agg(*window_aggregates(config, devices))
+    window = F.struct(F.timestamp_micros(F.col("_start")).alias("start"),
+                      F.timestamp_micros(F.col("_start") + F.lit(size)).alias("end"))
+    return finish_features(agg.withColumn("window", window))
+
+
+# An account holding at least this share of all rows (and at least HOT_MIN_ROWS rows) is
+# hot: its windows are built with map-side combining instead of in one task per chunk.
+HOT_SHARE = 0.001
+HOT_MIN_ROWS = 10_000
+
+
+def find_hot_users(df: DataFrame, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS
+                   ) -> list[str]:
+    """Accounts with an outsized share of ``df``'s rows (at most ``1 / share`` of them).
+
+    Two small jobs over the account column: the row total, then the accounts
+    above the threshold. Counts are combined map-side, so a hot account costs
+    one row per task.
+    """
+    counts = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    threshold = max(min_rows, share * total)
+    limit = int(1 / share) + 1
+    hot = counts.where((F.col("n") >= threshold) & F.col("user_id").isNotNull())
+    return sorted(r.user_id for r in hot.select("user_id").limit(limit).collect())
+
+
 def user_window_features(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                         devices: str = "exact") -> DataFrame:
+                         devices: str = "exact", hot_users: Sequence[str] | None = None,
+                         strategy: str = "auto", chunk_minutes: int = 60) -> DataFrame:
     """One feature row per (user_id, window) holding at least one event.
 
     ``tx`` needs user_id, event_time, amount, latitude, longitude and
     device_fingerprint; it may be a batch or a streaming frame (for streams
     use ``devices="set"`` or ``"approx"``).
+
+    Batch frames use two plans. Ordinary accounts, which have few events per
+    window, shuffle their raw events once (see :func:`_chunked_features`)
+    instead of ten partial rows per event. Hot accounts (``hot_users``,
+    detected with :func:`find_hot_users` when not given) keep Spark's
+    expand-and-combine plan, which merges their many events map-side and
+    spreads each account over all its windows. Streams always use the
+    latter, as the watermark works on Spark's ``window``. ``strategy`` forces
+    one plan ("expand" or "chunked") for everything.
     """
-    cols = tx.select("user_id", "event_time", "amount", "latitude", "longitude",
-                     "device_fingerprint")
-    agg = cols.groupBy("user_id", sliding_window(config).alias("window")).agg(
-        *window_aggregates(config, devices))
-    return finish_features(agg)
+    if tx.isStreaming or strategy == "expand":
+        return _expanded_features(tx, config, devices)
+    if strategy == "chunked":
+        return _chunked_features(tx, config, devices, chunk_minutes)
+    if strategy != "auto":
+        raise ValueError("strategy must be auto, expand or chunked")
+    hot = list(hot_users) if hot_users is not None else find_hot_users(tx)
+    if not hot:
+        return _chunked_features(tx, config, devices, chunk_minutes)
+    is_hot = F.coalesce(F.col("user_id").isin(hot), F.lit(False))
+    return (_chunked_features(tx.where(~is_hot), config, devices, chunk_minutes)
+            .unionByName(_expanded_features(tx.where(is_hot), config, devices)))
 
 
 def approx_distinct_devices(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -38,6 +38,17 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_transactions(_transactions(spark, folder))
 
 
+def hot_users(spark: SparkSession, folder: str) -> list[str]:
+    """Accounts with an outsized share of the landed rows, from one scan of the account column."""
+    return feat.find_hot_users(_transactions(spark, folder).select("user_id"))
+
+
+def _features(spark: SparkSession, folder: str, config: RiskConfig,
+              devices: str = "exact") -> DataFrame:
+    return feat.user_window_features(clean(spark, folder), config, devices,
+                                     hot_users(spark, folder))
+
+
 # --- landing and preparation -------------------------------------------------
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +93,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_window_features(spark: SparkSession, folder: str,
                          config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return feat.user_window_features(clean(spark, folder), config)
+    return _features(spark, folder, config)
 
 
 def approx_distinct_devices(spark: SparkSession, folder: str,
@@ -91,7 +102,7 @@ def approx_distinct_devices(spark: SparkSession, folder: str,
 
 
 def _features_geo(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:
-    return rules.with_geo_speed(feat.user_window_features(clean(spark, folder), config), config)
+    return rules.with_geo_speed(_features(spark, folder, config), config)
 
 
 def geo_spread(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -111,57 +122,61 @@ def impossible_travel(spark: SparkSession, folder: str,
 
 
 def structuring(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return f.select("user_id", "window_start", rules.structuring_flag(config).alias("structuring"))
 
 
 def device_fanout(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "distinct_devices",
                     rules.device_fanout(config).alias("device_fanout"))
 
 
 def high_amount(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "total_amount",
                     rules.high_amount(config).alias("high_amount"))
 
 
 def high_velocity(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "transaction_count",
                     rules.high_velocity(config).alias("high_velocity"))
 
 
 def anomaly_filter(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return rules.anomaly_filter(f, config).select(
         "user_id", "window_start", "window_end", "total_amount", "transaction_count",
         "distinct_devices", "max_amount", "geo_spread_km", "speed_kmh", "structuring")
 
 
 def risk_score(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return rules.scored_windows(f, config).select("user_id", "window_start", "risk_score")
 
 
 def alert_reason(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    f = feat.user_window_features(clean(spark, folder), config)
+    f = _features(spark, folder, config)
     return rules.alerts_from_features(f, config).select("user_id", "window_start", "reason")
 
 
+def _alerts(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:
+    return rules.alerts_from_features(_features(spark, folder, config), config)
+
+
 def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flagship: scored, explained alerts of every user's sliding windows."""
-    return rules.risk_alerts(clean(spark, folder), config)
+    return rules.alerts_from_features(_features(spark, folder, config), config)
 
 
 def risk_alerts_approx_devices(spark: SparkSession, folder: str,
                                config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return rules.risk_alerts(clean(spark, folder), config, devices="approx")
+    return rules.alerts_from_features(_features(spark, folder, config, "approx"), config)
 
 
 def rule_backtest(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return rules.rule_backtest(feat.user_window_features(clean(spark, folder), config), config)
+    return rules.rule_backtest(_features(spark, folder, config), config)
 
 
 # --- payment topic frames -------------------------------------------------------
@@ -226,7 +241,9 @@ def backfill_risk_alerts(spark: SparkSession, folder: str,
     Written partitioned by window day as a new version of the backfill table,
     which replaces the earlier output for readers.
     """
-    alerts = rules.risk_alerts(topic_events(spark, folder), config)
+    keys = _frames(spark, folder).select(F.col("msg_key").cast("string").alias("user_id"))
+    alerts = rules.risk_alerts(topic_events(spark, folder), config,
+                               hot_users=feat.find_hot_users(keys))
     out = fresh_dir(spark, "backfill_risk_alerts")
     write_version(alerts.withColumn("window_date", utc_date(F.col("window_start"))), out,
                   ["user_id", "window_start"], "window_date")
@@ -276,7 +293,7 @@ def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return alerts.alert_payload(rules.risk_alerts(clean(spark, folder), config))
+    return alerts.alert_payload(rules.alerts_from_features(_features(spark, folder, config), config))
 
 
 def alert_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,17 +312,16 @@ def user_risk_history(spark: SparkSession, folder: str, limit: int = 20) -> Data
 # --- alert reports -------------------------------------------------------------------
 
 def alert_reason_daily(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return reports.alert_reason_daily(rules.risk_alerts(clean(spark, folder), config))
+    return reports.alert_reason_daily(_alerts(spark, folder, config))
 
 
 def user_risk_summary(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return reports.user_risk_summary(rules.risk_alerts(clean(spark, folder), config))
+    return reports.user_risk_summary(_alerts(spark, folder, config))
 
 
 def alert_reconciliation(spark: SparkSession, folder: str,
                          config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    recomputed = rules.risk_alerts(clean(spark, folder), config)
-    return reports.alert_reconciliation(recomputed, history(spark, folder))
+    return reports.alert_reconciliation(_alerts(spark, folder, config), history(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,25 @@ def test_approximate_devices_close_to_exact(spark):
     for r in approx:
         d = exact[r.window_start]
         assert abs(r.distinct_devices_approx - d) <= max(1, 0.15 * d)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_window_plans_agree(spark, scale):
+    from frames import data_dir
+    from cardwatch.plans import jobs
+
+    clean = jobs.clean(spark, data_dir(scale))
+    base = sorted(features.user_window_features(clean, strategy="expand").collect())
+    assert sorted(features.user_window_features(clean, strategy="chunked").collect()) == base
+    hot = ["user_13", "user_1", "user_2", "no_such_user"]
+    assert sorted(features.user_window_features(clean, hot_users=hot).collect()) == base
+    assert sorted(features.user_window_features(clean, strategy="chunked",
+                                                chunk_minutes=10).collect()) == base
+
+
+def test_hot_users_found_by_share(spark):
+    rows = [{"transaction_id": f"h{i}", "user_id": "hot"} for i in range(30)]
+    rows += [{"transaction_id": f"c{i}", "user_id": f"u{i}"} for i in range(70)]
+    df = landed(spark, rows)
+    assert features.find_hot_users(df, share=0.2, min_rows=10) == ["hot"]
+    assert features.find_hot_users(df, share=0.2, min_rows=100) == []
