@@ -8,9 +8,12 @@ a gathered byte buffer and computed offsets. A message that runs past its
 end, has a bad union branch or leaves bytes over is marked failed, exactly as
 :func:`cardwatch.sources.avro_records.decode_record` would fail it.
 
+Encoding works the same way in reverse: byte counts per field give each
+message's offsets, and every field is written for all rows at once.
+
 Types covered are those of the payment records (string, double, long and
-unions with null). A schema with any other type is decoded by the row
-decoder instead.
+unions with null). A schema with any other type is handled by the
+message-at-a-time codec instead.
 """
 
 from __future__ import annotations
@@ -193,3 +196,106 @@ def decode_batch(values: pa.Array, schema_of_row: np.ndarray,
         mask = ~(present & ok)
         arrays[name] = pa.array(vals, pa.float64() if kind == "double" else pa.int64(), mask=mask)
     return ok, arrays
+
+
+def _zigzag_varints(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows x 10 byte matrix, byte count) of the zigzag varints of int64 values."""
+    zz = ((v.astype(np.int64) << np.int64(1)) ^ (v.astype(np.int64) >> np.int64(63))).view(np.uint64)
+    groups = ((zz[:, None] >> _SHIFTS) & np.uint64(0x7F)).astype(np.uint8)
+    nonzero = groups != 0
+    count = np.where(nonzero.any(axis=1), 10 - np.argmax(nonzero[:, ::-1], axis=1), 1)
+    cont = _K[None, :] < (count[:, None] - 1)
+    return groups | (cont.astype(np.uint8) << np.uint8(7)), count
+
+
+def _write_varints(out: np.ndarray, cursor: np.ndarray, rows: np.ndarray, v: np.ndarray) -> None:
+    mat, count = _zigzag_varints(v)
+    for k in range(10):
+        sel = count > k
+        if not sel.any():
+            break
+        out[cursor[rows[sel]] + k] = mat[sel, k]
+    cursor[rows] += count
+
+
+def _string_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(byte starts, byte lengths, data buffer) of a string array's values."""
+    arr = arr.cast(pa.string())
+    n = len(arr)
+    bufs = arr.buffers()
+    offs = np.frombuffer(bufs[1], dtype=np.int32, count=n + 1 + arr.offset)[arr.offset:]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    return offs[:-1].astype(np.int64), np.diff(offs).astype(np.int64), data
+
+
+def encode_batch(columns: dict[str, pa.Array], fields: tuple[FieldSpec, ...], schema_id: int
+                 ) -> pa.Array:
+    """Framed messages (magic byte, big-endian schema id, Avro body) for every row.
+
+    A union takes its null branch for null values and its other branch
+    otherwise; a null in a field that is not a union raises ValueError.
+    """
+    if not supports(fields):
+        raise ValueError("schema has types the column encoder does not cover")
+    n = len(next(iter(columns.values())))
+    sizes = np.full(n, 5, np.int64)
+    plan = []
+    for f in fields:
+        col = columns.get(f.name)
+        present = (np.ones(n, bool) if col is None or col.null_count == 0
+                   else col.is_valid().to_numpy(zero_copy_only=False))
+        if col is None:
+            present = np.zeros(n, bool)
+        if not f.nullable and not present.all():
+            raise ValueError(f"field {f.name} is not nullable")
+        kind = next(b for b in f.branches if b != "null") if f.nullable else f.branches[0]
+        entry = {"field": f, "kind": kind, "present": present}
+        if f.nullable:
+            sizes += 1  # branch index 0 or 1 is one byte
+        rows = np.nonzero(present)[0]
+        if kind == "double":
+            entry["values"] = col.to_numpy(zero_copy_only=False)[rows].astype("<f8")
+            sizes[rows] += 8
+        elif kind == "long":
+            entry["values"] = col.to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+            sizes[rows] += _zigzag_varints(entry["values"])[1]
+        elif kind == "string":
+            starts, lengths, data = _string_parts(col)
+            entry.update(starts=starts[rows], lengths=lengths[rows], data=data)
+            sizes[rows] += _zigzag_varints(lengths[rows])[1] + lengths[rows]
+        plan.append((rows, entry))
+    offsets = np.zeros(n + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    if offsets[-1] >= 2**31:
+        raise ValueError("batch too large for 32-bit binary offsets")
+    out = np.zeros(int(offsets[-1]), np.uint8)
+    cursor = offsets[:-1].copy()
+    header = np.frombuffer(b"\x00" + int(schema_id).to_bytes(4, "big"), np.uint8)
+    out[cursor[:, None] + np.arange(5)] = header
+    cursor += 5
+    for rows, entry in plan:
+        f = entry["field"]
+        if f.nullable:
+            null_index = f.branches.index("null")
+            value_index = 1 - null_index
+            out[cursor] = np.where(entry["present"], value_index * 2, null_index * 2)
+            cursor += 1
+        if entry["kind"] == "double":
+            out[cursor[rows][:, None] + np.arange(8)] = entry["values"].view(np.uint8).reshape(-1, 8)
+            cursor[rows] += 8
+        elif entry["kind"] == "long":
+            _write_varints(out, cursor, rows, entry["values"])
+        elif entry["kind"] == "string":
+            lengths = entry["lengths"]
+            _write_varints(out, cursor, rows, lengths)
+            total = int(lengths.sum())
+            if total:
+                first = np.zeros(len(lengths), np.int64)
+                np.cumsum(lengths[:-1], out=first[1:])
+                step = np.arange(total, dtype=np.int64)
+                dest = np.repeat(cursor[rows] - first, lengths) + step
+                src = np.repeat(entry["starts"] - first, lengths) + step
+                out[dest] = entry["data"][src]
+            cursor[rows] += lengths
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32)),
+                                                 pa.py_buffer(out)])

@@ -242,16 +242,17 @@ def frame_outcomes(decoded: DataFrame) -> Column:
 def _encode_batches(batches: Iterator[pa.RecordBatch], fields: tuple[FieldSpec, ...],
                     schema_id: int) -> Iterator[pa.RecordBatch]:
     names = [f.name for f in fields]
+    vector = avro_columns.supports(fields)
     for batch in batches:
-        cols = {n: batch.column(n).to_pylist() for n in names}
-        users = batch.column("user_id").to_pylist()
-        values = []
-        for i in range(batch.num_rows):
-            rec = {n: cols[n][i] for n in names}
-            values.append(frame(schema_id, encode_record(fields, rec)))
-        keys = [u.encode("utf-8") for u in users]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
-                                         names=["msg_key", "msg_value"])
+        if vector:
+            values = avro_columns.encode_batch({n: batch.column(n) for n in names}, fields,
+                                               schema_id)
+        else:
+            cols = {n: batch.column(n).to_pylist() for n in names}
+            values = pa.array([frame(schema_id, encode_record(fields, {n: cols[n][i] for n in names}))
+                               for i in range(batch.num_rows)], pa.binary())
+        keys = batch.column("user_id").cast(pa.binary())
+        yield pa.RecordBatch.from_arrays([keys, values], names=["msg_key", "msg_value"])
 
 
 def encode_transactions(tx: DataFrame, registry: DataFrame, schema_id: int = 1,

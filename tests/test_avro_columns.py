@@ -74,3 +74,19 @@ def test_agrees_on_corrupted_bodies():
         sids.append(sid)
     # Messages made up for the test; many are deliberately corrupted.
     assert _compare(values, sids, schemas) > 1000
+
+
+def test_column_encoder_matches_row_encoder():
+    rng = random.Random(5)
+    for schema, sid in ((SCHEMA_V1, 1), (SCHEMA_V2, 4)):
+        fields = avro_records.record_fields(json.dumps(schema))
+        recs = [{"transaction_id": f"t{i}", "user_id": rng.choice(["u", "ü" * rng.randrange(70), ""]),
+                 "amount": rng.uniform(-1e9, 1e9), "currency": "USD",
+                 "merchant_id": "m" * rng.randrange(1, 100), "location": "x" * rng.randrange(300),
+                 "latitude": rng.random(), "longitude": float("nan") if i % 97 == 0 else -rng.random(),
+                 "device_fingerprint": "abcdef0123456789",
+                 "timestamp_ms": rng.choice([0, -1, 63, 64, -65, 2**62, -(2**63), 2**63 - 1]),
+                 "channel": rng.choice([None, "web", "pós"])} for i in range(1000)]
+        cols = {f.name: pa.array([r.get(f.name) for r in recs]) for f in fields}
+        got = avro_columns.encode_batch(cols, fields, sid).to_pylist()
+        assert got == [avro_records.frame(sid, avro_records.encode_record(fields, r)) for r in recs]
