@@ -98,7 +98,10 @@ def user_window_features(spark: SparkSession, folder: str,
 
 def approx_distinct_devices(spark: SparkSession, folder: str,
                             config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return feat.approx_distinct_devices(clean(spark, folder), config)
+    """Distinct devices per window with a bounded sketch per group (HyperLogLog++)."""
+    f = _features(spark, folder, config, "approx")
+    return f.select("user_id", "window_start",
+                    F.col("distinct_devices").alias("distinct_devices_approx"))
 
 
 def _features_geo(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:

@@ -126,3 +126,21 @@ def test_hot_users_found_by_share(spark):
     df = landed(spark, rows)
     assert features.find_hot_users(df, share=0.2, min_rows=10) == ["hot"]
     assert features.find_hot_users(df, share=0.2, min_rows=100) == []
+
+
+def test_approximate_devices_job_within_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from cardwatch.plans import jobs
+    from frames import data_dir
+
+    folder = data_dir("odd")
+    exact = jobs.user_window_features(spark, folder).select("user_id", "window_start",
+                                                            "distinct_devices")
+    approx = jobs.approx_distinct_devices(spark, folder)
+    j = exact.join(approx, ["user_id", "window_start"], "full_outer")
+    d, a = F.col("distinct_devices"), F.col("distinct_devices_approx")
+    r = j.agg(F.count(F.lit(1)), F.count_if(d.isNull() | a.isNull()),
+              F.count_if(F.abs(a - d) > F.greatest(F.lit(1), 0.15 * d)),
+              F.count_if((a < 0.5 * d) | (a > 1.5 * d))).first()
+    assert r[1] == 0 and r[2] <= 0.01 * r[0] and r[3] == 0
