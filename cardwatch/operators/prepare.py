@@ -139,6 +139,19 @@ def split_clean(df: DataFrame, order: Sequence[str] = LANDED_ORDER,
     return clean, rejects
 
 
+def landed_since(df: DataFrame, instant_ms: int) -> DataFrame:
+    """Landed rows whose event time is at or after a whole-second instant (epoch ms).
+
+    Equivalent to filtering ``event_time`` after cleaning, because event time
+    floors to whole seconds and every copy of a deduplication key shares its
+    second; but it is a plain comparison on a stored column, so Parquet
+    skips row groups before anything is shuffled.
+    """
+    if instant_ms % 1000:
+        raise ValueError("the instant must be a whole second")
+    return df.where(F.col("timestamp_ms") >= F.lit(instant_ms))
+
+
 def clean_transactions(df: DataFrame, order: Sequence[str] = LANDED_ORDER) -> DataFrame:
     """Validated, defaulted, deduplicated transactions with event time and day."""
     return split_clean(df, order)[0]

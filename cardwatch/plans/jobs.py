@@ -383,7 +383,9 @@ def throughput_summary(spark: SparkSession, folder: str, now: dt.datetime = REPO
 
 
 def freshness_lag(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
-    return serving.freshness_lag(clean(spark, folder), now)
+    """Lag of the newest clean event; copies share their event time, so no dedup is needed."""
+    checked, _ = prepare.check_rows(_transactions(spark, folder))
+    return serving.freshness_lag(checked, now)
 
 
 def entity_lookup(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
@@ -411,8 +413,15 @@ def user_audit(spark: SparkSession, folder: str, user_id: str = "user_13") -> Da
 
 def archive_recent_export(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW,
                           minutes: int = 60) -> DataFrame:
-    """Export the last ``minutes`` of clean transactions; return the exported rows."""
-    result = archive.export_recent(clean(spark, folder), fresh_dir(spark, "archive"), now, minutes)
+    """Export the last ``minutes`` of clean transactions; return the exported rows.
+
+    The time bound is applied to the landed scan, so only recent rows are
+    read past Parquet's row-group statistics and deduplicated.
+    """
+    since_ms = int((now - dt.timedelta(minutes=minutes)).timestamp()) * 1000
+    recent = prepare.landed_since(_transactions(spark, folder), since_ms)
+    result = archive.export_recent(prepare.clean_transactions(recent),
+                                   fresh_dir(spark, "archive"), now, minutes)
     return spark.read.parquet(result.path).select(*archive.ARCHIVE_COLUMNS)
 
 

@@ -40,3 +40,12 @@ def test_stored_clean_table_prunes_days_and_accounts(spark, tmp_dir):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-03" in plan
     assert "EqualTo(user_id,user_13)" in plan
     assert one_day.count() == table.where("event_date = '2026-03-03' AND user_id = 'user_13'").count()
+
+
+def test_export_bound_reaches_the_scan(spark):
+    from cardwatch.operators import prepare
+    from cardwatch.sources.tables import read_table
+
+    landed = read_table(spark, data_dir("sf0.001"), "card_transactions")
+    plan = _plan(prepare.clean_transactions(prepare.landed_since(landed, 1773014400000)))
+    assert "GreaterThanOrEqual(timestamp_ms,1773014400000)" in plan
