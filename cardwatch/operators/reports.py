@@ -64,16 +64,21 @@ def late_arrivals(landed: DataFrame, watermark_ms: int = WATERMARK_MS) -> DataFr
 def dedup_audit(landed: DataFrame) -> DataFrame:
     """Per event day: landed rows, distinct rows, and rows kept by deduplication.
 
-    One grouping by every column gives the distinct rows with their copy
-    count; deduplicating those distinct rows keeps the same keys as
-    deduplicating all rows, because tied copies are identical.
+    Rows are hash-partitioned once on the dedup key (user, event second, id).
+    That partitioning already clusters both the grouping by every column,
+    which gives the distinct rows with their copy count, and the dedup
+    window over those distinct rows, so neither adds an exchange. Ranking
+    distinct rows keeps the same keys as ranking all rows, because tied
+    copies are identical.
     """
     cols = landed.columns
-    distinct = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    with_time = distinct.withColumn("_event_time", event_time_from_ms(F.col("timestamp_ms")))
+    timed = landed.withColumn("_event_time", event_time_from_ms(F.col("timestamp_ms")))
     key = [c if c != "event_time" else "_event_time" for c in CLEAN_KEY]
+    distinct = (timed.repartition(*key)
+                     .groupBy(*cols, "_event_time")
+                     .agg(F.count(F.lit(1)).alias("_copies")))
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in LANDED_ORDER])
-    ranked = with_time.withColumn("_rank", F.row_number().over(w))
+    ranked = distinct.withColumn("_rank", F.row_number().over(w))
     return (ranked.groupBy(utc_date(F.col("_event_time")).alias("event_date"))
                   .agg(F.sum("_copies").cast("long").alias("landed_rows"),
                        F.count(F.lit(1)).alias("distinct_rows"),

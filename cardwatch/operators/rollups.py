@@ -27,8 +27,13 @@ def merchant_hourly(tx: DataFrame) -> DataFrame:
 
 
 def merge_hourly_partials(partials: DataFrame) -> DataFrame:
-    """One total per (merchant, hour); a replayed batch's repeated row counts once."""
-    once = partials.dropDuplicates(["batch_id", "merchant_id", "hour"])
+    """One total per (merchant, hour); a replayed batch's repeated row counts once.
+
+    One hash partitioning on (merchant, hour) clusters both the removal of
+    replayed rows and the sum, so the merge shuffles the partials once.
+    """
+    once = (partials.repartition(*ROLLUP_KEY)
+                    .dropDuplicates(["batch_id", "merchant_id", "hour"]))
     return (once.groupBy(*ROLLUP_KEY)
                 .agg(exact_sum("total_amount").alias("total_amount"),
                      F.sum("transaction_count").cast("long").alias("transaction_count")))
