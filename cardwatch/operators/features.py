@@ -130,10 +130,11 @@ def _chunked_features(tx: DataFrame, config: RiskConfig, devices: str,
     return finish_features(agg.withColumn("window", window))
 
 
-# An account holding at least this share of all rows (and at least HOT_MIN_ROWS rows) is
-# hot: its windows are built with map-side combining instead of in one task per chunk.
+# An account holding at least this share of all rows, and enough rows that one of its hour
+# chunks could hold a task up, is hot: its windows are built with map-side combining instead
+# of in one task per chunk.
 HOT_SHARE = 0.001
-HOT_MIN_ROWS = 10_000
+HOT_MIN_ROWS = 1_000_000
 
 
 def find_hot_users(df: DataFrame, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS

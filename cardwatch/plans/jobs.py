@@ -38,9 +38,19 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_transactions(_transactions(spark, folder))
 
 
+_HOT_USERS: dict[tuple[str, str], list[str]] = {}
+
+
 def hot_users(spark: SparkSession, folder: str) -> list[str]:
-    """Accounts with an outsized share of the landed rows, from one scan of the account column."""
-    return feat.find_hot_users(_transactions(spark, folder).select("user_id"))
+    """Accounts with an outsized share of the landed rows, from one scan of the account column.
+
+    The list only steers which window plan an account takes (results are the
+    same either way), so it is found once per session and folder and reused.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _HOT_USERS:
+        _HOT_USERS[key] = feat.find_hot_users(_transactions(spark, folder).select("user_id"))
+    return _HOT_USERS[key]
 
 
 def _features(spark: SparkSession, folder: str, config: RiskConfig,

@@ -126,6 +126,7 @@ def test_hot_users_found_by_share(spark):
     df = landed(spark, rows)
     assert features.find_hot_users(df, share=0.2, min_rows=10) == ["hot"]
     assert features.find_hot_users(df, share=0.2, min_rows=100) == []
+    assert features.find_hot_users(df) == []  # far below the default minimum
 
 
 def test_approximate_devices_job_within_bounds(spark):
