@@ -47,7 +47,10 @@ def hot_users(spark: SparkSession, folder: str) -> list[str]:
     The list only steers which window plan an account takes (results are the
     same either way), so it is found once per session and folder and reused.
     """
-    key = (spark.sparkContext.applicationId, folder)
+    try:
+        key = (spark.sparkContext.applicationId, folder)
+    except Exception:  # a session without a SparkContext: no reuse
+        return feat.find_hot_users(_transactions(spark, folder).select("user_id"))
     if key not in _HOT_USERS:
         _HOT_USERS[key] = feat.find_hot_users(_transactions(spark, folder).select("user_id"))
     return _HOT_USERS[key]
