@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
+from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.operators import features as feat
 from cardwatch.operators import metrics, prepare, reports, rollups, rules, serving
-from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.session import fresh_dir, use_utc
 from cardwatch.sources import alerts, archive, frames
 from cardwatch.sources.tables import read_latest, read_table, write_plain_version, write_version
@@ -183,7 +183,7 @@ def _alerts(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:
 
 def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flagship: scored, explained alerts of every user's sliding windows."""
-    return rules.alerts_from_features(_features(spark, folder, config), config)
+    return _alerts(spark, folder, config)
 
 
 def risk_alerts_approx_devices(spark: SparkSession, folder: str,
@@ -309,7 +309,7 @@ def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return alerts.alert_payload(rules.alerts_from_features(_features(spark, folder, config), config))
+    return alerts.alert_payload(_alerts(spark, folder, config))
 
 
 def alert_delay(spark: SparkSession, folder: str) -> DataFrame:
