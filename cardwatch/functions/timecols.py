@@ -25,6 +25,7 @@ def event_time_from_ms(ms: Column | str) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
+    """Whole epoch seconds of a timestamp."""
     return F.unix_seconds(_c(ts))
 
 

@@ -83,6 +83,7 @@ def finish_features(agg: DataFrame) -> DataFrame:
 
 
 def sliding_window(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Spark's sliding event-time window of the configured size and slide."""
     return F.window("event_time", config.window_duration, config.slide_duration)
 
 

@@ -49,22 +49,27 @@ def structuring_flag(config: RiskConfig = DEFAULT_CONFIG) -> Column:
 
 
 def with_structuring(df: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the ``structuring`` flag (0 or 1)."""
     return df.withColumn("structuring", structuring_flag(config))
 
 
 def impossible_travel(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Trigger: implied speed at or above the impossible-travel limit."""
     return F.col("speed_kmh") >= F.lit(config.impossible_speed_kmh)
 
 
 def device_fanout(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Trigger: at least the device threshold of distinct devices."""
     return F.col("distinct_devices") >= F.lit(config.device_threshold)
 
 
 def high_amount(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Trigger: exact amount total at or above the amount threshold."""
     return F.col("total_amount") >= F.lit(config.amount_threshold)
 
 
 def high_velocity(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Trigger: at least the count threshold of payments (a count, not a speed)."""
     return F.col("transaction_count") >= F.lit(config.count_threshold)
 
 

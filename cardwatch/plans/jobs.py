@@ -65,18 +65,22 @@ def _features(spark: SparkSession, folder: str, config: RiskConfig,
 # --- landing and preparation -------------------------------------------------
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Event time of every landed row: epoch milliseconds floored to whole seconds."""
     return prepare.event_times(_transactions(spark, folder))
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows with USD for an absent currency and 0.0 for absent coordinates."""
     return prepare.apply_defaults(_transactions(spark, folder))
 
 
 def valid_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows flagged by whether their account and merchant ids are well formed."""
     return prepare.flag_valid_ids(_transactions(spark, folder))
 
 
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The last landed copy of every (account, event second, id), without validation."""
     return prepare.dedup_transactions(_transactions(spark, folder))
 
 
@@ -106,6 +110,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_window_features(spark: SparkSession, folder: str,
                          config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-account features of every 10-minute window sliding by one minute."""
     return _features(spark, folder, config)
 
 
@@ -122,45 +127,53 @@ def _features_geo(spark: SparkSession, folder: str, config: RiskConfig) -> DataF
 
 
 def geo_spread(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bounding-box diagonal in km of each account window's positions."""
     return _features_geo(spark, folder, config).select("user_id", "window_start", "geo_spread_km")
 
 
 def travel_speed(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Implied travel speed of each account window: spread over first-to-last time."""
     return _features_geo(spark, folder, config).select(
         "user_id", "window_start", "geo_spread_km", "time_span_s", "speed_kmh")
 
 
 def impossible_travel(spark: SparkSession, folder: str,
                       config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows whose implied speed reaches the impossible-travel limit."""
     return _features_geo(spark, folder, config).select(
         "user_id", "window_start", "speed_kmh",
         rules.impossible_travel(config).alias("impossible_travel"))
 
 
 def structuring(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with several payments reaching the structuring total, each under the ceiling."""
     f = _features(spark, folder, config)
     return f.select("user_id", "window_start", rules.structuring_flag(config).alias("structuring"))
 
 
 def device_fanout(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows using at least the device threshold of distinct devices."""
     f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "distinct_devices",
                     rules.device_fanout(config).alias("device_fanout"))
 
 
 def high_amount(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows whose exact amount total reaches the amount threshold."""
     f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "total_amount",
                     rules.high_amount(config).alias("high_amount"))
 
 
 def high_velocity(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with at least the count threshold of payments."""
     f = _features(spark, folder, config)
     return f.select("user_id", "window_start", "transaction_count",
                     rules.high_velocity(config).alias("high_velocity"))
 
 
 def anomaly_filter(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows where at least one trigger holds, with their features."""
     f = _features(spark, folder, config)
     return rules.anomaly_filter(f, config).select(
         "user_id", "window_start", "window_end", "total_amount", "transaction_count",
@@ -168,11 +181,13 @@ def anomaly_filter(spark: SparkSession, folder: str, config: RiskConfig = DEFAUL
 
 
 def risk_score(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Risk score of every account window."""
     f = _features(spark, folder, config)
     return rules.scored_windows(f, config).select("user_id", "window_start", "risk_score")
 
 
 def alert_reason(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Reason of every alerting window, by trigger precedence."""
     f = _features(spark, folder, config)
     return rules.alerts_from_features(f, config).select("user_id", "window_start", "reason")
 
@@ -188,10 +203,12 @@ def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_C
 
 def risk_alerts_approx_devices(spark: SparkSession, folder: str,
                                config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Risk alerts with devices counted by a bounded sketch, as a stream would keep them."""
     return rules.alerts_from_features(_features(spark, folder, config, "approx"), config)
 
 
 def rule_backtest(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Alert windows and accounts per reason for every setting of a threshold grid."""
     return rules.rule_backtest(_features(spark, folder, config), config)
 
 
@@ -208,18 +225,22 @@ def _decoded_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unframe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Magic byte, schema id and body of every payment message of at least 5 bytes."""
     return frames.unframe_messages(_frames(spark, folder))
 
 
 def avro_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments decoded from the topic with each message's writer schema, redeliveries included."""
     return frames.decoded_transactions(_decoded_frames(spark, folder))
 
 
 def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment messages that do not decode, with the first check they fail."""
     return frames.rejected_frames(_decoded_frames(spark, folder))
 
 
 def frame_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of payment messages by decode outcome, to watch producers."""
     decoded = _decoded_frames(spark, folder)
     return (decoded.groupBy(utc_hour(F.col("broker_ts")).alias("hour"),
                             frames.frame_outcomes(decoded).alias("outcome"))
@@ -282,6 +303,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed fields of every alert message and its first parse or validation error."""
     parsed = alerts.parse_alert_messages(_messages(spark, folder))
     return parsed.select("kafka_partition", "kafka_offset", "received_at",
                          *alerts.PARSED_COLUMNS, "error")
@@ -309,42 +331,51 @@ def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Outgoing keyed JSON message of every risk alert."""
     return alerts.alert_payload(_alerts(spark, folder, config))
 
 
 def alert_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly delay from window end to arrival in the history, to watch alert lag."""
     return reports.alert_delay(history(spark, folder))
 
 
 def recent_rows(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW,
                 interval: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """History rows stamped within the interval before ``now`` (no upper bound)."""
     return serving.recent_rows(history(spark, folder), "calculated_at", now, interval)
 
 
 def user_risk_history(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """Each account's latest stored alerts, newest first, ranked."""
     return serving.user_risk_history(history(spark, folder), limit)
 
 
 # --- alert reports -------------------------------------------------------------------
 
 def alert_reason_daily(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily mix of alerts by reason: alerts, accounts, mean and top score."""
     return reports.alert_reason_daily(_alerts(spark, folder, config))
 
 
 def user_risk_summary(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-account alert profile: count, first and last window, top score and reason."""
     return reports.user_risk_summary(_alerts(spark, folder, config))
 
 
 def alert_reconciliation(spark: SparkSession, folder: str,
                          config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Alerts missing from, unexpected in or different in the stored history."""
     return reports.alert_reconciliation(_alerts(spark, folder, config), history(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly lateness of landed rows against the watermark delay."""
     return reports.late_arrivals(_transactions(spark, folder))
 
 
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day: landed, distinct and deduplicated rows."""
     return reports.dedup_audit(_transactions(spark, folder))
 
 
@@ -376,22 +407,26 @@ def merge_hourly_partials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant hours whose stored totals differ from a recompute."""
     recomputed = rollups.merchant_hourly(clean(spark, folder))
     stored = rollups.merge_hourly_partials(_partials(spark, folder))
     return reports.rollup_reconciliation(recomputed, stored)
 
 
 def merchant_stats(spark: SparkSession, folder: str, limit: int = 24) -> DataFrame:
+    """Each merchant's latest merged hours, newest first, ranked."""
     return serving.merchant_stats(rollups.merge_hourly_partials(_partials(spark, folder)), limit)
 
 
 def timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard series: latest merchant totals and account scores in time order."""
     return serving.timelines(merchant_stats(spark, folder, 24), user_risk_history(spark, folder, 20))
 
 
 # --- serving ----------------------------------------------------------------------------
 
 def throughput_summary(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Live summary at ``now``: transactions, last minute, alerts of the last hour, latest time."""
     return serving.throughput_summary(clean(spark, folder), history(spark, folder), now)
 
 
@@ -402,11 +437,13 @@ def freshness_lag(spark: SparkSession, folder: str, now: dt.datetime = REPORT_NO
 
 
 def entity_lookup(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
+    """One account's clean transactions with the archive columns."""
     return serving.entity_lookup(clean(spark, folder), "user_id", user_id)
 
 
 def throughput_gauge_series(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
                             end: dt.datetime = SERIES_END) -> DataFrame:
+    """The three throughput gauges every 10 seconds over the range, from the tables."""
     return metrics.throughput_gauge_series(spark, clean(spark, folder), history(spark, folder),
                                            start, end)
 
@@ -421,6 +458,7 @@ def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_audit(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
+    """Every archived row of one account, newest first."""
     return archive.user_audit(archive_scan(spark, folder), user_id)
 
 
@@ -446,27 +484,33 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per method, route and status."""
     return metrics.request_counts(_requests(spark, folder))
 
 
 def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative latency buckets, sum and count per method and route."""
     return metrics.latency_histogram(_requests(spark, folder))
 
 
 def request_rate(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
                  end: dt.datetime = SERIES_END) -> DataFrame:
+    """Requests per second over the trailing minute, per minute, route and status."""
     return metrics.request_rate(_requests(spark, folder), start, end)
 
 
 def latency_quantile(spark: SparkSession, folder: str, start: dt.datetime = SERIES_START,
                      end: dt.datetime = SERIES_END) -> DataFrame:
+    """Histogram-estimated p95 latency per route over the trailing five minutes."""
     return metrics.latency_quantile(_requests(spark, folder), start, end)
 
 
 def route_error_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly requests and client and server error share per route."""
     return metrics.route_error_ratio(_requests(spark, folder))
 
 
 def latest_gauge(spark: SparkSession, folder: str) -> DataFrame:
+    """Last non-null value of every gauge series."""
     use_utc(spark)
     return metrics.latest_gauge(read_table(spark, folder, "gauge_samples"))

@@ -23,4 +23,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of all reference SQL files, fragments included."""
     return sorted(p.stem for p in _DIR.glob("*.sql"))

@@ -121,6 +121,7 @@ def parse_alert_messages(messages: DataFrame, payload: str = "payload") -> DataF
 
 
 def accepted_alerts(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that passed every check."""
     return parsed.where(F.col("error").isNull())
 
 
@@ -136,4 +137,5 @@ def alert_history(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that failed a check, with the error."""
     return parsed.where(F.col("error").isNotNull())

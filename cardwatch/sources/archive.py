@@ -99,6 +99,7 @@ class ExportResult:
 
 
 def export_name(start: dt.datetime, end: dt.datetime) -> str:
+    """File name of an export covering [start, end), in UTC."""
     fmt = "%Y%m%dT%H%M%SZ"
     return (f"transactions_{start.astimezone(dt.timezone.utc).strftime(fmt)}"
             f"_{end.astimezone(dt.timezone.utc).strftime(fmt)}.parquet")

@@ -29,6 +29,7 @@ _SHIFTS = (7 * _K).astype(np.uint64)
 
 
 def supports(fields: tuple[FieldSpec, ...]) -> bool:
+    """True when every field type is one the column codec covers."""
     return all(b in VECTOR_KINDS for f in fields for b in f.branches)
 
 

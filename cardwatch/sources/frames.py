@@ -230,10 +230,12 @@ def rejected_frames(decoded: DataFrame) -> DataFrame:
 
 
 def avro_ingest(frames: DataFrame, registry: DataFrame) -> DataFrame:
+    """Decoded payments of a frame table, with the writer schemas of a registry table."""
     return decoded_transactions(decode_frames(frames, load_writer_schemas(registry)))
 
 
 def frame_outcomes(decoded: DataFrame) -> Column:
+    """'ok' for a decoded frame, else its reject reason."""
     return F.coalesce(F.col("reason"), F.lit("ok"))
 
 

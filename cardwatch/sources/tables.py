@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named input table in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -61,6 +62,7 @@ def latest_version(spark: SparkSession, root: str) -> str:
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of a stored table."""
     return spark.read.parquet(latest_version(spark, root))
 
 

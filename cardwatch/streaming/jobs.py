@@ -90,6 +90,7 @@ def late_event_handler(spark: SparkSession, report: str, config: RiskConfig = DE
 
 
 def read_late_events(spark: SparkSession, report: str) -> DataFrame:
+    """All late events the report has written."""
     ddl = ("topic string, kafka_partition int, kafka_offset bigint, transaction_id string, "
            "user_id string, event_time timestamp, windows_dropped int, watermark timestamp, "
            "dropped_entirely boolean, batch_id bigint")
@@ -107,6 +108,7 @@ def merchant_partials_handler(partials: str):
 
 
 def read_partials(spark: SparkSession, partials: str) -> DataFrame:
+    """All partial hourly merchant rows written by the stream, with their batch ids."""
     ddl = ("merchant_id string, hour timestamp, total_amount double, transaction_count bigint, "
            "written_at timestamp, batch_id bigint")
     return read_batches(spark, partials, ddl)
@@ -169,4 +171,5 @@ def alert_history_handler(spark: SparkSession, history: str, rejects: str):
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """The alert history written by the stream."""
     return read_batches(spark, history, HISTORY_DDL).select(*HISTORY_COLUMNS)

@@ -24,6 +24,7 @@ Handler = Callable[[DataFrame, int], None]
 
 
 def batch_path(table: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output."""
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
@@ -37,6 +38,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
 
 
 def batch_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    """True when a commit row exists for the batch."""
     rows = committed(spark, commits, "batch long")
     return rows is not None and rows.where(F.col("batch") == batch_id).limit(1).count() > 0
 

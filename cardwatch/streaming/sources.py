@@ -65,9 +65,11 @@ def landed_messages(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def landed_frames(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Payment messages landed in a folder, as a stream."""
     return landed_messages(spark, folder, FRAME_SCHEMA, files_per_trigger)
 
 
 def landed_alert_messages(spark: SparkSession, folder: str,
                           files_per_trigger: int | None = 1) -> DataFrame:
+    """Alert messages landed in a folder, as a stream."""
     return landed_messages(spark, folder, ALERT_MESSAGE_SCHEMA, files_per_trigger)
