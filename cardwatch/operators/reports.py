@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.money import exact_sum
 from cardwatch.functions.timecols import event_time_from_ms, utc_date, utc_hour
 from cardwatch.operators.prepare import CLEAN_KEY, LANDED_ORDER, reject_reason
 from cardwatch.operators.rules import REASONS
@@ -152,3 +153,16 @@ def clean_reject_counts(landed: DataFrame) -> DataFrame:
     return (checked.where(F.col("reason").isNotNull())
                    .groupBy("event_date", "reason")
                    .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def device_accounts(tx: DataFrame) -> DataFrame:
+    """Per device fingerprint and UTC day: accounts using it, payments and their exact total.
+
+    The reverse of device fan-out: one device paying for many accounts. The
+    distinct count is planned per (device, day, account) first, so a busy
+    device is combined map-side rather than gathered as a set.
+    """
+    return (tx.groupBy("device_fingerprint", F.col("event_date").alias("day"))
+              .agg(F.count_distinct("user_id").alias("accounts"),
+                   F.count(F.lit(1)).alias("payments"),
+                   exact_sum("amount").alias("total_amount")))

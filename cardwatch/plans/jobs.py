@@ -379,6 +379,11 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dedup_audit(_transactions(spark, folder))
 
 
+def device_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, payments and total per device and day, to spot one device paying for many."""
+    return reports.device_accounts(clean(spark, folder))
+
+
 def clean_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data quality of the landing: rejected rows per event day and reason."""
     return reports.clean_reject_counts(_transactions(spark, folder))
