@@ -44,11 +44,15 @@ def test_errors_in_order(spark):
         _with(window_start="2026/03/02 10:01"),
         _with(reason="HIGH_AMOUNT"),
         _with(reason="nothing", risk_score=...),
+        json.dumps(GOOD) + " {}",
+        json.dumps(GOOD) + ", {}",
+        " " + json.dumps(GOOD) + "\n",
     ]
     parsed = alerts.parse_alert_messages(_messages(spark, payloads))
     got = [r.error for r in parsed.orderBy("kafka_offset").collect()]
     assert got == [None, None, "malformed_json", "malformed_json", "missing_field", "bad_value",
-                   "bad_value", "bad_value", "bad_value", "unknown_reason", "missing_field"]
+                   "bad_value", "bad_value", "bad_value", "unknown_reason", "missing_field",
+                   "malformed_json", "malformed_json", None]
     first = parsed.orderBy("kafka_offset").first()
     assert first.window_start == dt.datetime(2026, 3, 2, 10, 1)
     assert first.window_end == dt.datetime(2026, 3, 2, 10, 11)
