@@ -186,11 +186,9 @@ def user_window_features(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
             .unionByName(_expanded_features(tx.where(is_hot), config, devices)))
 
 
-def approx_distinct_devices(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def approx_distinct_devices(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
+                            hot_users: Sequence[str] | None = None) -> DataFrame:
     """Approximate distinct devices per (user, window) with a bounded sketch per group."""
-    agg = (tx.select("user_id", "event_time", "device_fingerprint")
-             .groupBy("user_id", sliding_window(config).alias("window"))
-             .agg(F.approx_count_distinct("device_fingerprint", config.approx_device_rsd)
-                  .alias("distinct_devices_approx")))
-    return agg.select("user_id", F.col("window.start").alias("window_start"),
-                      F.col("distinct_devices_approx").cast("long").alias("distinct_devices_approx"))
+    f = user_window_features(tx, config, "approx", hot_users)
+    return f.select("user_id", "window_start",
+                    F.col("distinct_devices").alias("distinct_devices_approx"))

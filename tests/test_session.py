@@ -14,3 +14,14 @@ def test_utc_is_pinned(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.use_utc(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_dir, capsys):
+    from cardwatch.plans import __main__ as cli
+    from frames import data_dir
+
+    assert "risk_alerts" in cli.job_names() and "hot_users" not in cli.job_names()
+    assert cli.main(["--list"]) == 0
+    assert "risk_alerts" in capsys.readouterr().out
+    assert cli.main(["late_arrivals", data_dir("sf0.001"), f"{tmp_dir}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/out").count() > 0
