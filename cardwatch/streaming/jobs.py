@@ -65,6 +65,13 @@ def late_event_handler(spark: SparkSession, report: str, config: RiskConfig = DE
     delay_us = config.watermark_minutes * 60_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice: late rows and the batch maximum
+        try:
+            _report_late(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _report_late(batch: DataFrame, batch_id: int) -> None:
         earlier = _read_or_none(spark, maxima, "max_us bigint, batch_id bigint")
         wm_us = 0
         if earlier is not None:
@@ -123,14 +130,17 @@ def frame_ingest_handler(schemas: WriterSchemas, landed: str, rejects: str):
     arrival win across batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_frames(batch, schemas)
-        kept, bad = check_rows(decoded_transactions(decoded))
-        write_batch(kept.select(*CLEAN_COLUMNS, *ARRIVAL_ORDER[1:], "broker_ts"), landed, batch_id,
-                    ["event_date"])
-        frame_bad = rejected_frames(decoded).select(*FRAME_KEY, "schema_id",
-                                                    F.col("reason").alias("reject_reason"))
-        row_bad = bad.select(*FRAME_KEY, "schema_id", "reject_reason")
-        write_batch(frame_bad.unionByName(row_bad), rejects, batch_id)
+        decoded = decode_frames(batch, schemas).persist()  # decoded once, written twice
+        try:
+            kept, bad = check_rows(decoded_transactions(decoded))
+            write_batch(kept.select(*CLEAN_COLUMNS, *ARRIVAL_ORDER[1:], "broker_ts"), landed,
+                        batch_id, ["event_date"])
+            frame_bad = rejected_frames(decoded).select(*FRAME_KEY, "schema_id",
+                                                        F.col("reason").alias("reject_reason"))
+            row_bad = bad.select(*FRAME_KEY, "schema_id", "reject_reason")
+            write_batch(frame_bad.unionByName(row_bad), rejects, batch_id)
+        finally:
+            decoded.unpersist()
     return handle
 
 
@@ -153,7 +163,13 @@ def alert_history_handler(spark: SparkSession, history: str, rejects: str):
     pruned to the window days the batch touches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_alert_messages(batch)
+        parsed = parse_alert_messages(batch).persist()  # parsed once, read three times
+        try:
+            _append(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _append(parsed: DataFrame, batch_id: int) -> None:
         fresh = alert_history(parsed)
         stored = _read_or_none(spark, history, HISTORY_DDL)
         if stored is not None:
