@@ -23,5 +23,17 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_dir, capsys):
     assert "risk_alerts" in cli.job_names() and "hot_users" not in cli.job_names()
     assert cli.main(["--list"]) == 0
     assert "risk_alerts" in capsys.readouterr().out
-    assert cli.main(["late_arrivals", data_dir("sf0.001"), f"{tmp_dir}/out"]) == 0
+    # The runner applies its settings to the running session; restore them afterwards.
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.streaming.stateStore.providerClass",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        assert cli.main(["late_arrivals", data_dir("sf0.001"), f"{tmp_dir}/out"]) == 0
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert spark.read.parquet(f"{tmp_dir}/out").count() > 0
