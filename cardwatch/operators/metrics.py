@@ -137,68 +137,79 @@ def latest_gauge(samples: DataFrame) -> DataFrame:
                    .select("metric", "instance", "ts", "value"))
 
 
-def _tick_counts(times: Column, df: DataFrame, base_us: int, step_us: int, name: str) -> DataFrame:
-    """Rows per tick bucket: a row at time e counts at the first tick strictly after e."""
+def _first_tick_after(times: Column, start_us: int, step_us: int) -> Column:
+    """Index of the first tick strictly after each time (tick 0 is ``start``)."""
     us = F.unix_micros(times)
-    first_tick = us - F.pmod(us - F.lit(base_us), F.lit(step_us)) + F.lit(step_us)
-    return df.select(first_tick.alias("_tick")).groupBy("_tick").agg(
-        F.count(F.lit(1)).alias(name))
-
-
-def cumulative_at_ticks(spark: SparkSession, counts: DataFrame, name: str, start_us: int,
-                        end_us: int, step_us: int, day_us: int = 86_400_000_000) -> DataFrame:
-    """For every tick t in [start, end]: number of rows before t (from per-tick counts).
-
-    Counts at or before ``start`` fold into the first tick. The running sum is
-    a window per day plus each day's offset (a sum over the few earlier days),
-    so no task holds the whole series.
-    """
-    n = (end_us - start_us) // step_us + 1
-    ticks = spark.range(n).select((F.lit(start_us) + F.col("id") * F.lit(step_us)).alias("_tick"))
-    clipped = (counts.withColumn("_tick", F.greatest(F.col("_tick"), F.lit(start_us)))
-                     .where(F.col("_tick") <= end_us)
-                     .groupBy("_tick").agg(F.sum(name).alias(name)))
-    joined = (ticks.join(clipped, "_tick", "left")
-                   .withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-                   .withColumn("_day", F.floor((F.col("_tick") - F.lit(start_us)) / F.lit(day_us))))
-    w_day = Window.partitionBy("_day").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
-    within = joined.withColumn("_run", F.sum(name).over(w_day))
-    day_totals = joined.groupBy("_day").agg(F.sum(name).alias("_day_total"))
-    w_prev = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = day_totals.select("_day", F.coalesce(F.sum("_day_total").over(w_prev), F.lit(0))
-                                .alias("_offset"))
-    return (within.join(F.broadcast(offsets), "_day")
-                  .select("_tick", (F.col("_run") + F.col("_offset")).cast("long").alias(name)))
+    return F.floor((us - F.lit(start_us)) / F.lit(step_us)).cast("long") + 1
 
 
 def throughput_gauge_series(spark: SparkSession, tx: DataFrame, history: DataFrame,
                             start: dt.datetime, end: dt.datetime, step_s: int = 10) -> DataFrame:
     """The three throughput gauges at every tick from start to end.
 
-    With C(t) the rows before t, the trailing counts are C(t) - C(t - range):
-    both are cumulative series at ticks, matched by an equi-join on the tick.
+    Each row counts at the first tick after its time, so the per-tick counts
+    (one map-side combined aggregate, bounded by the number of ticks) hold
+    everything. A grid of zero rows makes every tick present. Ticks are then
+    cut into days, each day also holding the previous day's last hour, so one
+    window pass per day gives the running total and both trailing sums; a
+    day's offset is the total of the earlier days (a few rows). No task holds
+    more than a day and an hour of ticks.
     """
     step = step_s * 1_000_000
-    minute, hour = 60_000_000, 3_600_000_000
-    if minute % step or hour % step:
+    minute, hour, day = 60_000_000, 3_600_000_000, 86_400_000_000
+    if minute % step or hour % step or day % step:
         raise ValueError("the tick step must divide one minute")
     s_us = int(start.timestamp() * 1_000_000)
     e_us = int(end.timestamp() * 1_000_000)
-    base = s_us - hour
-    tx_counts = _tick_counts(F.col("event_time"), tx, base, step, "_n")
-    al_counts = _tick_counts(F.col("calculated_at"), history, base, step, "_n")
-    tx_cum = cumulative_at_ticks(spark, tx_counts, "_n", base, e_us, step)
-    al_cum = cumulative_at_ticks(spark, al_counts, "_n", base, e_us, step)
-
-    def shifted(cum: DataFrame, by: int, name: str) -> DataFrame:
-        return cum.select((F.col("_tick") + F.lit(by)).alias("_tick"), F.col("_n").alias(name))
-
-    out = (tx_cum.where(F.col("_tick") >= s_us).withColumnRenamed("_n", "transactions_total")
-           .join(shifted(tx_cum, minute, "_tx_prev"), "_tick", "left")
-           .join(al_cum.withColumnRenamed("_n", "_al_now"), "_tick", "left")
-           .join(shifted(al_cum, hour, "_al_prev"), "_tick", "left"))
+    n_ticks = (e_us - s_us) // step + 1
+    per_minute, per_hour, per_day = minute // step, hour // step, day // step
+    lo = -per_hour  # earlier rows fold into the first tick of the halo
+
+    def counts(times: Column, df: DataFrame, name: str) -> DataFrame:
+        k = F.greatest(_first_tick_after(times, s_us, step), F.lit(lo))
+        return (df.select(k.alias("k")).where(F.col("k") < n_ticks)
+                  .groupBy("k").agg(F.count(F.lit(1)).alias(name)))
+
+    grid = spark.range(lo, n_ticks).select(F.col("id").alias("k"), F.lit(0).alias("tx"),
+                                           F.lit(0).alias("al"))
+    ticks = (grid.unionByName(counts(F.col("event_time"), tx, "tx"), allowMissingColumns=True)
+                 .unionByName(counts(F.col("calculated_at"), history, "al"),
+                              allowMissingColumns=True)
+                 .groupBy("k").agg(F.sum(F.coalesce("tx", F.lit(0))).alias("tx"),
+                                   F.sum(F.coalesce("al", F.lit(0))).alias("al")))
+    pos = F.col("k") - F.lit(lo)
+    chunk = F.floor(pos / F.lit(per_day)).cast("long")
+    in_last_hour = F.pmod(pos, F.lit(per_day)) >= F.lit(per_day - per_hour)
+    homes = F.when(in_last_hour, F.array(F.struct(chunk.alias("c"), F.lit(False).alias("halo")),
+                                         F.struct((chunk + 1).alias("c"), F.lit(True).alias("halo"))))
+    homes = homes.otherwise(F.array(F.struct(chunk.alias("c"), F.lit(False).alias("halo"))))
+    placed = ticks.select("k", "tx", "al", F.explode(homes).alias("h")).select(
+        "k", "tx", "al", "h.c", "h.halo")
+    # Running sums are computed incrementally; a trailing sum is the running sum minus
+    # its value the window's length earlier, which the day's halo always holds.
+    w = Window.partitionBy("c").orderBy("k")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    own_tx = F.when(F.col("halo"), F.lit(0)).otherwise(F.col("tx"))
+    running = placed.select(
+        "k", "c", "halo",
+        F.sum(own_tx).over(upto).alias("run"),
+        F.sum("tx").over(upto).alias("tx_all"),
+        F.sum("al").over(upto).alias("al_all"))
+    series = running.select(
+        "k", "c", "halo", "run",
+        (F.col("tx_all") - F.coalesce(F.lag("tx_all", per_minute).over(w), F.lit(0)))
+        .alias("last_minute"),
+        (F.col("al_all") - F.coalesce(F.lag("al_all", per_hour).over(w), F.lit(0)))
+        .alias("last_hour"))
+    day_totals = (placed.where(~F.col("halo")).groupBy("c").agg(F.sum("tx").alias("t"))
+                        .select("c", F.coalesce(F.sum("t").over(
+                            Window.orderBy("c").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)).alias("offset")))
+    # One row per day of the range: a bounded broadcast.
+    out = (series.where(~F.col("halo") & (F.col("k") >= 0))
+                 .join(F.broadcast(day_totals), "c"))
     return out.select(
-        F.timestamp_micros(F.col("_tick")).alias("tick"),
-        F.col("transactions_total"),
-        (F.col("transactions_total") - F.col("_tx_prev")).cast("long").alias("transactions_last_minute"),
-        (F.col("_al_now") - F.col("_al_prev")).cast("long").alias("anomalies_last_hour"))
+        F.timestamp_micros(F.lit(s_us) + F.col("k") * F.lit(step)).alias("tick"),
+        (F.col("offset") + F.col("run")).cast("long").alias("transactions_total"),
+        F.col("last_minute").cast("long").alias("transactions_last_minute"),
+        F.col("last_hour").cast("long").alias("anomalies_last_hour"))
