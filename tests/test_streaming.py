@@ -141,3 +141,19 @@ def test_alert_history_stream_keeps_first_copy(spark, tmp_dir):
             for r in sj.read_history(spark, f"{tmp_dir}/history").collect()}
     assert hist == {1: 1.0, 2: 3.0}
     assert spark.read.parquet(f"{tmp_dir}/rejects").count() == 1
+
+
+def test_dedup_within_watermark_counts_a_redelivery_once(spark, schemas, tmp_dir):
+    registry, ws = schemas
+    burst = [(i, 100, {"amount": 3000.0}) for i in range(3)]
+    _deliver(spark, registry, f"{tmp_dir}/topic", 0, burst)
+    _deliver(spark, registry, f"{tmp_dir}/topic", 1, burst[:1])   # the same payment again
+    _deliver(spark, registry, f"{tmp_dir}/topic", 2, [(9, 200, {})])  # moves the watermark on
+    counts = {}
+    for dedup in (False, True):
+        alerts = risk.risk_alert_stream(landed_frames(spark, f"{tmp_dir}/topic"), ws,
+                                        dedup_within_watermark=dedup)
+        sink, ck = f"{tmp_dir}/sink-{dedup}", f"{tmp_dir}/ck-{dedup}"
+        risk.start_risk_alerts(alerts, sink, ck).awaitTermination()
+        counts[dedup] = {r.transaction_count for r in risk.read_alert_sink(spark, sink).collect()}
+    assert counts == {False: {4}, True: {3}}
