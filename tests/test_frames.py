@@ -128,3 +128,65 @@ def test_unframe_splits_header(spark):
     assert set(out) == {0, 1}
     assert (out[0].magic, out[0].schema_id, bytes(out[0].body)) == (0, 4294967294, b"xy")
     assert (out[1].magic, out[1].schema_id, bytes(out[1].body)) == (7, 1, b"")
+
+
+def test_reject_counts_match_a_plain_count(spark):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from cardwatch.plans import jobs
+    from frames import data_dir
+
+    folder = data_dir("odd")
+    table = pq.read_table(f"{folder}/transaction_frames.parquet").to_pylist()
+    registry = pq.read_table(f"{folder}/schema_registry.parquet").to_pylist()
+    subjects = {r["schema_id"]: r["subject"] for r in registry}
+    payment = {sid: ar.record_fields(r["schema_json"]) for r in registry
+               for sid in [r["schema_id"]] if r["subject"] == frames.PAYMENT_SUBJECT}
+    expected = collections.Counter()
+    for row in table:
+        v = row["msg_value"]
+        if v is None:
+            outcome = "null_value"
+        elif len(v) < 5:
+            outcome = "too_short"
+        elif v[0] != 0:
+            outcome = "bad_magic"
+        else:
+            sid = int.from_bytes(v[1:5], "big", signed=True)
+            if sid not in subjects:
+                outcome = "unknown_schema"
+            elif sid not in payment:
+                outcome = "wrong_subject"
+            else:
+                try:
+                    ar.decode_record(payment[sid], v, 5)
+                    outcome = "ok"
+                except ar.BodyError:
+                    outcome = "bad_body"
+        hour = row["broker_ts"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        expected[(hour, outcome)] += 1
+    got = {(r.hour, r.outcome): r.frames for r in jobs.frame_reject_counts(spark, folder).collect()}
+    assert got == dict(expected)
+
+
+def test_published_topic_decodes_to_the_clean_table(spark):
+    from cardwatch.operators import prepare
+    from cardwatch.plans import jobs
+    from cardwatch.sources.tables import read_table
+    from frames import data_dir
+
+    folder = data_dir("odd")
+    published = jobs.publish_transactions(spark, folder)
+    framed = published.selectExpr("msg_key", "msg_value", "'card-payments' AS topic",
+                                  "kafka_partition", "CAST(0 AS BIGINT) AS kafka_offset",
+                                  "current_timestamp() AS broker_ts")
+    decoded = frames.avro_ingest(framed, read_table(spark, folder, "schema_registry"))
+    fields = prepare.TRANSACTION_FIELDS
+    assert sorted(decoded.select(*fields).collect()) == sorted(
+        jobs.clean(spark, folder).select(*fields).collect())
+    from pyspark.sql import functions as F
+
+    per_key = published.groupBy("msg_key").agg(F.count_distinct("kafka_partition").alias("n"))
+    assert per_key.where("n > 1").count() == 0
