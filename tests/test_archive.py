@@ -59,3 +59,8 @@ def test_export_names_ranges_and_writes_empty(spark, tmp_dir):
     for bad in (0, 1441):
         with pytest.raises(ValueError):
             archive.export_recent(tx, tmp_dir, NOW, bad)
+
+
+def test_empty_archive_folder(spark, tmp_dir):
+    out = archive.read_archive_folder(spark, tmp_dir)
+    assert out.count() == 0 and out.columns == ["export_file", *archive.ARCHIVE_COLUMNS]

@@ -84,3 +84,12 @@ def test_clean_rejects_and_store(spark, tmp_dir):
     stored = read_latest(spark, table)
     assert stored.count() == 1 and read_latest(spark, quarantine).count() == 4
     assert "event_date" in stored.columns
+
+
+def test_split_valid_ids(spark):
+    df = landed(spark, [{"transaction_id": "a"}, {"transaction_id": "b", "user_id": "x y"},
+                        {"transaction_id": "c", "merchant_id": None}])
+    ok, bad = prepare.split_valid_ids(df)
+    assert [r.transaction_id for r in ok.collect()] == ["a"]
+    assert {r.transaction_id: r.bad_column for r in bad.collect()} == {
+        "b": "user_id", "c": "merchant_id"}

@@ -61,3 +61,15 @@ def test_history_order_and_timelines(spark):
                                          "total_amount double, transaction_count bigint, rank int")
     series = serving.timelines(merchant, top).orderBy("position").collect()
     assert [(r.position, r.value) for r in series] == [(1, 2.0), (2, 3.0), (3, 4.0)]
+
+
+def test_one_entity_of_a_ranked_result(spark):
+    t = dt.datetime(2026, 3, 2, 10, tzinfo=UTC)
+    rollup = spark.createDataFrame(
+        [(m, t + dt.timedelta(hours=h), float(h), 1) for m in ("m1", "M1") for h in range(3)],
+        "merchant_id string, hour timestamp, total_amount double, transaction_count bigint")
+    top = serving.merchant_stats(rollup, 2)
+    rows = serving.for_entity(top, "merchant_id", "m1").collect()
+    assert {(r.merchant_id, r.rank) for r in rows} == {("m1", 1), ("m1", 2)}  # case kept
+    with pytest.raises(ValueError):
+        serving.for_entity(top, "merchant_id", "m1 ")
