@@ -157,3 +157,17 @@ def test_dedup_within_watermark_counts_a_redelivery_once(spark, schemas, tmp_dir
         risk.start_risk_alerts(alerts, sink, ck).awaitTermination()
         counts[dedup] = {r.transaction_count for r in risk.read_alert_sink(spark, sink).collect()}
     assert counts == {False: {4}, True: {3}}
+
+
+def test_stream_with_approximate_devices(spark, schemas, tmp_dir):
+    registry, ws = schemas
+    _alert_files(spark, registry, f"{tmp_dir}/topic", 0)
+    _deliver(spark, registry, f"{tmp_dir}/topic", 99, [(9, 24 * 60, {})])  # moves the watermark on
+    results = {}
+    for devices in ("set", "approx"):
+        alerts = risk.risk_alert_stream(landed_frames(spark, f"{tmp_dir}/topic"), ws,
+                                        devices=devices)
+        sink, ck = f"{tmp_dir}/sink-{devices}", f"{tmp_dir}/ck-{devices}"
+        risk.start_risk_alerts(alerts, sink, ck).awaitTermination()
+        results[devices] = sorted(risk.read_alert_sink(spark, sink).collect())
+    assert results["set"] and results["set"] == results["approx"]
