@@ -1,0 +1,38 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwatch.llm.tables import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for links ``a``, ``b``.
+
+    Each round ties every node's larger neighbours, then its smaller ones, to
+    its smallest neighbour (large-star and small-star), which keeps components
+    and the number of links, until every component is a star around its
+    smallest node. Links to oneself and repeated links do no harm.
+    """
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    # Every link from its larger to its smaller end.
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    before, now = None, state(links)
+    while now != before:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(least.select("a", F.col("m").alias("b"))))
+        links = stored(small.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                       .distinct(), "links")
+        before, now = now, state(links)
+    nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(links.select("b", "b").distinct())
