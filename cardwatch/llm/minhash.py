@@ -212,7 +212,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = (meeting.repartition(*order).sortWithinPartitions(*order, "node")
                   .select(*order, "node", "looks").mapInArrow(_links(_look_alike, "band"), "a long, b long"))
     families = components(candidates).withColumnRenamed("component", "family")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(families, "node")
+    # The families grow with the corpus: they are joined by key at every size, never broadcast.
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(families.hint("merge"), "node")
     sets = stored(texts.select("family", "node", "text").mapInArrow(
         _full_sets, "family long, node long, shingles binary").distinct(), "sets")
     order = ["family", "i", "j"]
