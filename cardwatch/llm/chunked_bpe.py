@@ -2,7 +2,8 @@
 
 A rolling hash over the last characters cuts each text where its content says
 so, so a passage that many documents carry yields the same chunks in all of
-them. A task encodes a chunk on its first sight and reuses its ids after that.
+them. A worker encodes a chunk on its first sight and reuses its ids after that,
+in later tasks too.
 
 A cut may fall inside a word. Each join is repaired by re-encoding the text
 around it, widened on both sides, over whole chunks if need be, to the nearest
@@ -18,10 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardwatch.llm.encoding import BREAK, Encoder
+from cardwatch.llm.encoding import BREAK, Encoder, for_this_process
 
 WINDOW_DOUBLINGS = 5  # the hash covers 2 ** 5 characters
-MEAN_CHUNK = 1024
 LEAST_CHUNK = 256
 CACHE_BYTES = 64 << 20
 
@@ -106,7 +106,7 @@ class Decoder:
 def encode_batches(batches: Iterator[pa.RecordBatch],
                    tokenizer: str) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """The ids of every document, batch by batch, beside the ``doc_id`` column."""
-    encoder = ChunkEncoder(tokenizer)
+    encoder = for_this_process(f"chunks {tokenizer}", lambda: ChunkEncoder(tokenizer))
     for batch in batches:
         for k in range(0, batch.num_rows, 500):
             rows = batch.slice(k, 500)
@@ -134,7 +134,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``text`` of documents given as ``doc_id`` and ``input_ids``."""
     def run(batches):
-        decoder = Decoder(tokenizer)
+        decoder = for_this_process(f"decoder {tokenizer}", lambda: Decoder(tokenizer))
         for batch in batches:
             texts = [decoder.decode(x.as_py() or []) for x in batch.column("input_ids")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
@@ -151,7 +151,7 @@ def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches):
         from hashlib import sha256
 
-        decoder = Decoder(tokenizer)
+        decoder = for_this_process(f"decoder {tokenizer}", lambda: Decoder(tokenizer))
         decimal = [str(k) for k in range(len(decoder.tokens))]
         for doc_ids, encoded in encode_batches(batches, tokenizer):
             lists = [ids.tolist() for ids in encoded]

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 
@@ -17,7 +21,18 @@ import numpy as np
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 BREAK = re.compile(r"(?<=[\S\x1c-\x1f])[^\S\x1c-\x1f]")
 
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
+
+
+def for_this_process(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in a Python worker and shared by the tasks it runs.
+
+    Task code arrives anew with every task, so its own variables can't hold it.
+    """
+    kept = sys.modules.setdefault("cardwatch kept for tasks", ModuleType("kept"))
+    if name not in vars(kept):
+        setattr(kept, name, make())
+    return getattr(kept, name)
 
 
 class Encoder:

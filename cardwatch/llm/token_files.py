@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.encoding import Encoder
+from cardwatch.llm.encoding import Encoder, for_this_process
 
 LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
@@ -45,7 +45,7 @@ def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, length: int,
                 end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(tokenizer)
+    encoder = for_this_process(f"words {tokenizer}", lambda: Encoder(tokenizer))
     end = np.array([end_id], dtype=encoder.dtype).tobytes()
     part = TaskContext.get().partitionId()
     store, root = fs.FileSystem.from_uri(folder)
