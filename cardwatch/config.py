@@ -78,4 +78,14 @@ class RiskConfig:
                        device_threshold=int(devices))
 
 
+    @classmethod
+    def from_session(cls, spark) -> "RiskConfig":
+        """The defaults, with thresholds from the session's ``spark.cardwatch.*`` settings."""
+        default = cls()
+        setting = lambda name, value: spark.conf.get(f"spark.cardwatch.{name}", str(value))
+        return default.with_thresholds(float(setting("amountThreshold", default.amount_threshold)),
+                                       int(setting("countThreshold", default.count_threshold)),
+                                       int(setting("deviceThreshold", default.device_threshold)))
+
+
 DEFAULT_CONFIG = RiskConfig()

@@ -2,10 +2,10 @@
 
 Amounts are doubles. Summing doubles depends on the order of addition, which
 can flip a threshold test such as ``total >= 9000``. Each amount is rounded to
-four decimals and summed as a count of 1/10000 units in a long, which is exact
-and order-independent; the total is divided once at the end. Amounts too large
-for that (or not finite) are summed as doubles in a second column so that a
-freak value can never overflow the long sum.
+four decimals and summed as a count of 1/10000 units in a decimal of 38 digits,
+which is exact and order-independent; the total is divided once at the end.
+Amounts from 1e24 on, and those that are not finite, are summed as doubles in a
+second column: ten billion amounts below that fit the decimal sum.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_SCALE = 10_000.0
-# Amounts whose scaled value is safely inside a long.
-_EXACT_LIMIT = 1e14
+_EXACT_LIMIT = 1e24
 
 
 def _c(col: Column | str) -> Column:
@@ -23,9 +22,9 @@ def _c(col: Column | str) -> Column:
 
 
 def exact_units(amount: Column | str) -> Column:
-    """Amount rounded to 4 decimals as a long count of 1/10000 units (null if too large)."""
+    """Amount rounded to 4 decimals as a whole number of 1/10000 units (null if too large)."""
     a = _c(amount)
-    return F.when(F.abs(a) < _EXACT_LIMIT, F.rint(a * MONEY_SCALE).cast("long"))
+    return F.when(F.abs(a) < _EXACT_LIMIT, F.rint(a * MONEY_SCALE).cast("decimal(28,0)"))
 
 
 def inexact_part(amount: Column | str) -> Column:
@@ -34,12 +33,6 @@ def inexact_part(amount: Column | str) -> Column:
     return F.when(~(F.abs(a) < _EXACT_LIMIT), a)
 
 
-def exact_sum_aggs(amount: Column | str, prefix: str = "amount") -> list[Column]:
-    """Partial aggregates whose merge by :func:`exact_total` gives the exact sum."""
-    return [F.sum(exact_units(amount)).alias(f"{prefix}_units"),
-            F.sum(inexact_part(amount)).alias(f"{prefix}_rest")]
-
-
 def exact_total(units: Column | str, rest: Column | str) -> Column:
     """Combine the unit sum and the fallback sum into a double total."""
     u, r = _c(units), _c(rest)

@@ -2,32 +2,21 @@
 
 Windows are ``[start, start + size)`` for every start on a whole multiple of
 the slide, epoch-aligned, so with the defaults each event lies in ten
-windows. Two plans build them:
-
-* Spark's own sliding ``window``: an ``Expand`` by the number of windows per
-  event, a map-side partial aggregate, one shuffle on (user, window) and a
-  final aggregate. A busy account is combined map-side and spread over its
-  many windows, but a sparse account ships ten partial rows per event.
-* Chunked: raw events are shuffled once by (account, hour), the few near an
-  hour boundary to two hours, and windows are formed and aggregated inside
-  each task with no further exchange: about 1.15 rows shuffled per event.
-
-Batch jobs use the chunked plan for ordinary accounts and the expand plan
-for the few hot ones; streams use Spark's ``window`` with the watermark.
-
-Distinct devices are counted in one of three ways:
-
-* ``exact``  - ``count(DISTINCT ...)``: Spark pre-aggregates per
-  (user, window, device), so each partial row is one device, never a set.
-* ``approx`` - HyperLogLog++ with a bounded sketch per group.
-* ``set``    - ``size(collect_set(...))``, exact and accepted by streaming
-  aggregations, which reject ``count(DISTINCT ...)``.
+windows. Events of one slide step lie in the same windows, so they are first
+combined per (account, device, step), map-side and then across tasks; an
+account's busiest minute becomes one row per device.
+
+* Batch frames send these rows once to (account, hour), those near an hour
+  boundary to two hours, and form the windows inside each task.
+* Streams combine per (account, device, window) and then per (account,
+  window), both under the watermark, so no state row holds a set of devices.
+
+Distinct devices are counted exactly, or with ``devices="approx"`` by a
+HyperLogLog++ sketch of bounded size per window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,27 +27,17 @@ FEATURE_COLUMNS = [
     "user_id", "window_start", "window_end", "total_amount", "transaction_count",
     "distinct_devices", "max_amount", "lat_spread", "lon_spread", "time_span_s",
 ]
-DEVICE_COUNTS = ("exact", "approx", "set")
-
-
-def _device_count(mode: str, config: RiskConfig) -> Column:
-    if mode == "exact":
-        return F.count_distinct("device_fingerprint")
-    if mode == "approx":
-        return F.approx_count_distinct("device_fingerprint", config.approx_device_rsd)
-    if mode == "set":
-        return F.size(F.collect_set("device_fingerprint")).cast("long")
-    raise ValueError(f"device count must be one of {DEVICE_COUNTS}")
+DEVICE_COUNTS = ("exact", "approx")
+CHUNK_MINUTES = 60
 
 
-def window_aggregates(config: RiskConfig = DEFAULT_CONFIG, devices: str = "exact") -> list[Column]:
-    """The aggregate expressions of one (user, window) group."""
+def _event_aggregates() -> list[Column]:
+    """What a group of events contributes to its windows."""
     secs = F.unix_seconds(F.col("event_time"))
     return [
         F.sum(exact_units("amount")).alias("_units"),
         F.sum(inexact_part("amount")).alias("_rest"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        _device_count(devices, config).alias("distinct_devices"),
+        F.count(F.lit(1)).alias("_events"),
         F.max("amount").alias("max_amount"),
         F.min("latitude").alias("_lat_min"), F.max("latitude").alias("_lat_max"),
         F.min("longitude").alias("_lon_min"), F.max("longitude").alias("_lon_max"),
@@ -66,7 +45,19 @@ def window_aggregates(config: RiskConfig = DEFAULT_CONFIG, devices: str = "exact
     ]
 
 
-def finish_features(agg: DataFrame) -> DataFrame:
+def _merged_aggregates(devices: Column) -> list[Column]:
+    """The same for a window, from the groups in it."""
+    return [
+        F.sum("_units").alias("_units"), F.sum("_rest").alias("_rest"),
+        F.sum("_events").alias("transaction_count"), devices.alias("distinct_devices"),
+        F.max("max_amount").alias("max_amount"),
+        F.min("_lat_min").alias("_lat_min"), F.max("_lat_max").alias("_lat_max"),
+        F.min("_lon_min").alias("_lon_min"), F.max("_lon_max").alias("_lon_max"),
+        F.min("_t_min").alias("_t_min"), F.max("_t_max").alias("_t_max"),
+    ]
+
+
+def _finish(agg: DataFrame) -> DataFrame:
     """Turn the raw window aggregates into the feature columns."""
     return agg.select(
         "user_id",
@@ -82,113 +73,65 @@ def finish_features(agg: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window(config: RiskConfig = DEFAULT_CONFIG) -> Column:
-    """Spark's sliding event-time window of the configured size and slide."""
-    return F.window("event_time", config.window_duration, config.slide_duration)
-
+def _stream_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFrame:
+    window = F.window("event_time", config.window_duration, config.slide_duration).alias("window")
+    if devices == "approx":
+        sketch = F.approx_count_distinct("device_fingerprint", config.approx_device_rsd)
+        return _finish(tx.groupBy("user_id", window)
+                       .agg(*_event_aggregates(), sketch.alias("distinct_devices"))
+                       .withColumnRenamed("_events", "transaction_count"))
+    by_device = tx.groupBy("user_id", "device_fingerprint", window).agg(*_event_aggregates())
+    return _finish(by_device.groupBy("user_id", "window")
+                   .agg(*_merged_aggregates(F.count("device_fingerprint"))))
 
-def _expanded_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFrame:
-    """Spark's sliding ``window``: expand each event, combine map-side, shuffle partial rows."""
-    cols = tx.select("user_id", "event_time", "amount", "latitude", "longitude",
-                     "device_fingerprint")
-    agg = cols.groupBy("user_id", sliding_window(config).alias("window")).agg(
-        *window_aggregates(config, devices))
-    return finish_features(agg)
 
+def _batch_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFrame:
+    """Combine events per (account, device, step), then build windows per (account, hour).
 
-def _chunked_features(tx: DataFrame, config: RiskConfig, devices: str,
-                      chunk_minutes: int) -> DataFrame:
-    """Shuffle raw events once by (account, time chunk) and build windows inside each task.
-
-    A window belongs to the chunk holding its start. An event whose windows
-    start in two chunks is sent to both (with hour chunks, about 15% of
-    events), so every chunk holds all events of its windows. After the one
-    exchange, window starts are generated per event and aggregated without
-    another shuffle, because the (account, chunk) partitioning already
-    clusters every (account, chunk, window) group.
+    A window belongs to the hour holding its start. A step whose windows
+    start in two hours is sent to both, so every hour has all it needs. Window
+    starts are then generated and aggregated without another shuffle, because
+    the (account, hour) partitioning already clusters every window's group.
     """
-    if chunk_minutes % config.slide_minutes or chunk_minutes < config.window_minutes:
-        raise ValueError("chunk must be a multiple of the slide and at least one window long")
+    if CHUNK_MINUTES % config.slide_minutes or CHUNK_MINUTES < config.window_minutes:
+        raise ValueError("an hour must be a multiple of the slide and at least one window long")
     slide = config.slide_minutes * 60_000_000
     size = config.window_minutes * 60_000_000
-    chunk = chunk_minutes * 60_000_000
+    chunk = CHUNK_MINUTES * 60_000_000
     us = F.unix_micros(F.col("event_time"))
-    last = us - F.pmod(us, F.lit(slide))
+    steps = (tx.groupBy("user_id", "device_fingerprint", (us - F.pmod(us, F.lit(slide))).alias("_last"))
+             .agg(*_event_aggregates()))
+    last = F.col("_last")
     first = last - F.lit(size - slide)
     home = last - F.pmod(last, F.lit(chunk))
     prev = first - F.pmod(first, F.lit(chunk))
     chunks = F.when(prev == home, F.array(home)).otherwise(F.array(prev, home))
-    rows = (tx.select("user_id", "event_time", "amount", "latitude", "longitude",
-                      "device_fingerprint", first.alias("_first"), last.alias("_last"),
-                      F.explode(chunks).alias("_chunk"))
-              .repartition("user_id", "_chunk"))
-    lo = F.greatest(F.col("_first"), F.col("_chunk"))
-    hi = F.least(F.col("_last"), F.col("_chunk") + F.lit(chunk - slide))
-    starts = rows.select("*", F.explode(F.sequence(lo, hi, F.lit(slide))).alias("_start"))
-    agg = starts.groupBy("user_id", "_chunk", "_start").agg(*window_aggregates(config, devices))
+    rows = steps.withColumn("_chunk", F.explode(chunks)).repartition("user_id", "_chunk")
+    lo = F.greatest(first, F.col("_chunk"))
+    hi = F.least(last, F.col("_chunk") + F.lit(chunk - slide))
+    starts = rows.withColumn("_start", F.explode(F.sequence(lo, hi, F.lit(slide))))
+    count = (F.count_distinct("device_fingerprint") if devices == "exact"
+             else F.approx_count_distinct("device_fingerprint", config.approx_device_rsd))
+    agg = starts.groupBy("user_id", "_chunk", "_start").agg(*_merged_aggregates(count))
     window = F.struct(F.timestamp_micros(F.col("_start")).alias("start"),
                       F.timestamp_micros(F.col("_start") + F.lit(size)).alias("end"))
-    return finish_features(agg.withColumn("window", window))
-
-
-# An account holding at least this share of all rows, and enough rows that one of its hour
-# chunks could hold a task up, is hot: its windows are built with map-side combining instead
-# of in one task per chunk.
-HOT_SHARE = 0.001
-HOT_MIN_ROWS = 1_000_000
-
-
-def find_hot_users(df: DataFrame, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS
-                   ) -> list[str]:
-    """Accounts with an outsized share of ``df``'s rows (at most ``1 / share`` of them).
-
-    Two small jobs over the account column: the row total, then the accounts
-    above the threshold. Counts are combined map-side, so a hot account costs
-    one row per task.
-    """
-    counts = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    threshold = max(min_rows, share * total)
-    limit = int(1 / share) + 1
-    hot = counts.where((F.col("n") >= threshold) & F.col("user_id").isNotNull())
-    return sorted(r.user_id for r in hot.select("user_id").limit(limit).collect())
+    return _finish(agg.withColumn("window", window))
 
 
 def user_window_features(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                         devices: str = "exact", hot_users: Sequence[str] | None = None,
-                         strategy: str = "auto", chunk_minutes: int = 60) -> DataFrame:
+                         devices: str = "exact") -> DataFrame:
     """One feature row per (user_id, window) holding at least one event.
 
     ``tx`` needs user_id, event_time, amount, latitude, longitude and
-    device_fingerprint; it may be a batch or a streaming frame (for streams
-    use ``devices="set"`` or ``"approx"``).
-
-    Batch frames use two plans. Ordinary accounts, which have few events per
-    window, shuffle their raw events once (see :func:`_chunked_features`)
-    instead of ten partial rows per event. Hot accounts (``hot_users``,
-    detected with :func:`find_hot_users` when not given) keep Spark's
-    expand-and-combine plan, which merges their many events map-side and
-    spreads each account over all its windows. Streams always use the
-    latter, as the watermark works on Spark's ``window``. ``strategy`` forces
-    one plan ("expand" or "chunked") for everything.
+    device_fingerprint; it may be a batch or a streaming frame with a
+    watermark on ``event_time``.
     """
-    if tx.isStreaming or strategy == "expand":
-        return _expanded_features(tx, config, devices)
-    if strategy == "chunked":
-        return _chunked_features(tx, config, devices, chunk_minutes)
-    if strategy != "auto":
-        raise ValueError("strategy must be auto, expand or chunked")
-    hot = list(hot_users) if hot_users is not None else find_hot_users(tx)
-    if not hot:
-        return _chunked_features(tx, config, devices, chunk_minutes)
-    is_hot = F.coalesce(F.col("user_id").isin(hot), F.lit(False))
-    return (_chunked_features(tx.where(~is_hot), config, devices, chunk_minutes)
-            .unionByName(_expanded_features(tx.where(is_hot), config, devices)))
-
-
-def approx_distinct_devices(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG,
-                            hot_users: Sequence[str] | None = None) -> DataFrame:
+    if devices not in DEVICE_COUNTS:
+        raise ValueError(f"devices must be one of {DEVICE_COUNTS}")
+    return (_stream_features if tx.isStreaming else _batch_features)(tx, config, devices)
+
+
+def approx_distinct_devices(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate distinct devices per (user, window) with a bounded sketch per group."""
-    f = user_window_features(tx, config, "approx", hot_users)
-    return f.select("user_id", "window_start",
-                    F.col("distinct_devices").alias("distinct_devices_approx"))
+    return user_window_features(tx, config, "approx").select(
+        "user_id", "window_start", F.col("distinct_devices").alias("distinct_devices_approx"))

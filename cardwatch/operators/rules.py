@@ -133,10 +133,10 @@ def alerts_from_features(features: DataFrame, config: RiskConfig = DEFAULT_CONFI
     return scored.where(any_trigger(config)).select(*ALERT_COLUMNS)
 
 
-def risk_alerts(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG, devices: str = "exact",
-                hot_users: Sequence[str] | None = None) -> DataFrame:
+def risk_alerts(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG, devices: str = "exact"
+                ) -> DataFrame:
     """One scored, explained alert per alerting (user_id, window)."""
-    return alerts_from_features(user_window_features(tx, config, devices, hot_users), config)
+    return alerts_from_features(user_window_features(tx, config, devices), config)
 
 
 # Grid of thresholds scanned by the backtest.

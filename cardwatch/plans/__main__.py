@@ -5,7 +5,9 @@
 
 The session gets the settings of :func:`cardwatch.session.build_session`;
 ``--master`` and ``--shuffle-partitions`` override the cluster defaults.
-Stored tables and checkpoints go below ``spark.checkpoint.dir``.
+Stored tables and checkpoints go below ``spark.checkpoint.dir``. Alert
+thresholds come from the settings ``spark.cardwatch.amountThreshold``,
+``countThreshold`` and ``deviceThreshold``, or from the options of that name.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
+from cardwatch.config import RiskConfig
 from cardwatch.plans import jobs
 from cardwatch.session import build_session
 
@@ -44,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    thresholds = ("amountThreshold", "countThreshold", "deviceThreshold")
+    for name in thresholds:
+        parser.add_argument(f"--{name.removesuffix('Threshold')}-threshold", dest=name, type=float, default=None)
     args = parser.parse_args(argv)
     if args.list:
         for name in job_names():
@@ -55,7 +61,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(f"cardwatch-{args.job}", args.master, args.shuffle_partitions)
-    getattr(jobs, args.job)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    job = getattr(jobs, args.job)
+    for name in thresholds:
+        if getattr(args, name) is not None:
+            spark.conf.set(f"spark.cardwatch.{name}", f"{getattr(args, name):g}")
+    config = {"config": RiskConfig.from_session(spark)} if "config" in inspect.signature(job).parameters else {}
+    job(spark, args.tables, **config).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -38,28 +38,9 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_transactions(_transactions(spark, folder))
 
 
-_HOT_USERS: dict[tuple[str, str], list[str]] = {}
-
-
-def hot_users(spark: SparkSession, folder: str) -> list[str]:
-    """Accounts with an outsized share of the landed rows, from one scan of the account column.
-
-    The list only steers which window plan an account takes (results are the
-    same either way), so it is found once per session and folder and reused.
-    """
-    try:
-        key = (spark.sparkContext.applicationId, folder)
-    except Exception:  # a session without a SparkContext: no reuse
-        return feat.find_hot_users(_transactions(spark, folder).select("user_id"))
-    if key not in _HOT_USERS:
-        _HOT_USERS[key] = feat.find_hot_users(_transactions(spark, folder).select("user_id"))
-    return _HOT_USERS[key]
-
-
 def _features(spark: SparkSession, folder: str, config: RiskConfig,
               devices: str = "exact") -> DataFrame:
-    return feat.user_window_features(clean(spark, folder), config, devices,
-                                     hot_users(spark, folder))
+    return feat.user_window_features(clean(spark, folder), config, devices)
 
 
 # --- landing and preparation -------------------------------------------------
@@ -196,9 +177,12 @@ def _alerts(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:
     return rules.alerts_from_features(_features(spark, folder, config), config)
 
 
-def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Flagship: scored, explained alerts of every user's sliding windows."""
-    return _alerts(spark, folder, config)
+def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
+    """Flagship: scored, explained alerts of every user's sliding windows.
+
+    Thresholds come from ``config``, else from the session's settings.
+    """
+    return _alerts(spark, folder, config or RiskConfig.from_session(spark))
 
 
 def risk_alerts_approx_devices(spark: SparkSession, folder: str,
@@ -278,9 +262,7 @@ def backfill_risk_alerts(spark: SparkSession, folder: str,
     Written partitioned by window day as a new version of the backfill table,
     which replaces the earlier output for readers.
     """
-    keys = _frames(spark, folder).select(F.col("msg_key").cast("string").alias("user_id"))
-    alerts = rules.risk_alerts(topic_events(spark, folder), config,
-                               hot_users=feat.find_hot_users(keys))
+    alerts = rules.risk_alerts(topic_events(spark, folder), config)
     out = fresh_dir(spark, "backfill_risk_alerts")
     write_version(alerts.withColumn("window_date", utc_date(F.col("window_start"))), out,
                   ["user_id", "window_start"], "window_date")
@@ -291,8 +273,9 @@ def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean transactions encoded as framed Avro (schema 1), keyed by user, written to a topic folder."""
     registry = read_table(spark, folder, "schema_registry")
     messages = frames.encode_transactions(clean(spark, folder), registry, schema_id=1)
-    path = frames.write_messages(messages, fresh_dir(spark, "payments_topic"))
-    return spark.read.parquet(path).select("msg_key", "msg_value", "kafka_partition")
+    out = fresh_dir(spark, "payments_topic")
+    frames.write_messages(messages, out)
+    return read_latest(spark, out).select("msg_key", "msg_value", "kafka_partition")
 
 
 # --- alert messages and history ---------------------------------------------------

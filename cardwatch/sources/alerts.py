@@ -100,10 +100,11 @@ def _typed(field: Column, kind: str) -> tuple[Column, Column]:
 def parse_alert_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Typed alert fields of every message plus ``error`` (null when accepted)."""
     doc = F.try_parse_json(F.col(payload))
-    # Spark's JSON reader stops after the first value, so also parse the payload as the
-    # only element of an array: text after the object then fails, and a second value shows.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    # Spark's JSON reader stops after the first value, so also parse the payload as the first
+    # element of an array, before its own hash: only a single value leaves the hash in second place.
+    digest = F.md5(F.col(payload).cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"'), digest, F.lit('"]')))
+    single = F.try_variant_get(wrapped, "$[1]", "string") == digest
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & single, F.lit(False))
     typed = []
     missing = F.lit(False)

@@ -4,9 +4,8 @@ A message value is one magic byte (0), a 4-byte big-endian schema id and an
 Avro binary body written with that registered schema. Header checks are
 Spark expressions; only the body decode and encode run in Python, inside
 ``mapInArrow`` over Arrow batches, with every other column passed through
-untouched. The schema registry is small and bounded (it holds schemas, not
-data): it is read once, checked against a size limit, and its schemas are
-shipped to the tasks with the function closure.
+untouched. The schema registry holds schemas, not data, and does not grow with
+it: it is read once and shipped to the tasks with the function closure.
 """
 
 from __future__ import annotations
@@ -36,7 +35,6 @@ from cardwatch.sources.avro_records import (
 PAYMENT_SUBJECT = "card-payments-value"
 FRAME_KEY = ["topic", "kafka_partition", "kafka_offset"]
 ARRIVAL_ORDER = ["broker_ts", "kafka_partition", "kafka_offset"]
-MAX_REGISTRY_ROWS = 10_000
 REJECT_REASONS = ["null_value", "too_short", "bad_magic", "unknown_schema", "wrong_subject",
                   "bad_body"]
 
@@ -72,10 +70,8 @@ class WriterSchemas:
 
 
 def load_writer_schemas(registry: DataFrame, subject: str = PAYMENT_SUBJECT) -> WriterSchemas:
-    """Read the registry (refusing one over the size limit) and parse the subject's schemas."""
-    rows = registry.select("schema_id", "subject", "schema_json").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry holds more than {MAX_REGISTRY_ROWS} schemas")
+    """Read the registry and parse the subject's schemas."""
+    rows = registry.select("schema_id", "subject", "schema_json").collect()
     payment: dict[int, tuple[FieldSpec, ...] | None] = {}
     other: set[int] = set()
     for r in rows:
@@ -254,7 +250,8 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], fields: tuple[FieldSpec,
             values = pa.array([frame(schema_id, encode_record(fields, {n: cols[n][i] for n in names}))
                                for i in range(batch.num_rows)], pa.binary())
         keys = batch.column("user_id").cast(pa.binary())
-        yield pa.RecordBatch.from_arrays([keys, values], names=["msg_key", "msg_value"])
+        yield pa.RecordBatch.from_arrays([keys, values, batch.column("event_ms")],
+                                         names=["msg_key", "msg_value", "event_ms"])
 
 
 def encode_transactions(tx: DataFrame, registry: DataFrame, schema_id: int = 1,
@@ -265,11 +262,13 @@ def encode_transactions(tx: DataFrame, registry: DataFrame, schema_id: int = 1,
     if fields is None:
         raise ValueError(f"schema {schema_id} is not a usable payment schema")
     names = [f.name for f in fields]
-    src = tx.select(*[c if c in tx.columns else F.lit(None).alias(c) for c in names])
+    src = tx.select(*[c if c in tx.columns else F.lit(None).alias(c) for c in names],
+                    F.unix_millis("event_time").alias("event_ms"))
     if "user_id" not in names:
         raise ValueError("payment schema lacks user_id")
     out_schema = T.StructType([T.StructField("msg_key", T.BinaryType()),
-                               T.StructField("msg_value", T.BinaryType())])
+                               T.StructField("msg_value", T.BinaryType()),
+                               T.StructField("event_ms", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_batches(batches, fields, schema_id)
@@ -282,12 +281,12 @@ def encode_transactions(tx: DataFrame, registry: DataFrame, schema_id: int = 1,
 def write_messages(messages: DataFrame, root: str) -> str:
     """Write keyed messages as a new version of a topic folder, one sub-folder per partition.
 
-    Rows are clustered by partition, so each user's messages stay together in
-    their partition's files, in the order of the frame.
+    Rows are ordered by user and event time within a partition. A busy user's
+    messages are split over several files by time, all in the same partition.
     """
     from cardwatch.sources.tables import write_version
 
-    return write_version(messages, root, ["msg_key"], "kafka_partition")
+    return write_version(messages, root, ["msg_key", "event_ms", "msg_value"], "kafka_partition")
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:

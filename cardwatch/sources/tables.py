@@ -14,12 +14,14 @@ skip most of a file for one account.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -48,22 +50,34 @@ def committed(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame |
     """The commit records under ``folder``, or None when there are none."""
     try:
         return spark.read.schema(schema_ddl).option("recursiveFileLookup", "true").json(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _latest(spark: SparkSession, root: str) -> Row:
+    commits = committed(spark, f"{root.rstrip('/')}/_commits", "version string, schema string")
+    newest = commits.orderBy(F.desc("version")).first() if commits is not None else None
+    if newest is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return newest
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
     """Path of the newest committed version under a table root."""
-    commits = committed(spark, f"{root.rstrip('/')}/_commits", "version string")
-    top = commits.agg(F.max("version")).first()[0] if commits is not None else None
-    if top is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return f"{root.rstrip('/')}/{top}"
+    return f"{root.rstrip('/')}/{_latest(spark, root).version}"
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of a stored table."""
-    return spark.read.parquet(latest_version(spark, root))
+    """The newest committed version of a stored table.
+
+    The schema comes from the commit record, so a version without rows, and
+    hence without files, is an empty table.
+    """
+    newest = _latest(spark, root)
+    schema = StructType.fromJson(json.loads(newest.schema))
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{newest.version}")
 
 
 def write_version(df: DataFrame, root: str, sort_cols: Sequence[str],
@@ -81,7 +95,8 @@ def write_version(df: DataFrame, root: str, sort_cols: Sequence[str],
         writer = writer.partitionBy(partition_col)
     path = new_version(root)
     writer.parquet(path)
-    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1])
+    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1],
+           schema=df.schema.json())
     return path
 
 
@@ -89,5 +104,6 @@ def write_plain_version(df: DataFrame, root: str) -> str:
     """Write ``df`` unsorted as a new version (quarantines and reject lists)."""
     path = new_version(root)
     df.write.mode("errorifexists").parquet(path)
-    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1])
+    commit(df.sparkSession, f"{root.rstrip('/')}/_commits", version=path.rsplit("/", 1)[1],
+           schema=df.schema.json())
     return path

@@ -44,7 +44,9 @@ HISTORY_DDL = ("user_id string, window_start timestamp, window_end timestamp, to
 def _read_or_none(spark: SparkSession, table: str, schema_ddl: str) -> DataFrame | None:
     try:
         return read_batches(spark, table, schema_ddl)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -3,9 +3,9 @@
 Frames are decoded as in batch, event time is derived once and the watermark
 is set on it, then the same feature, rule and score expressions as the batch
 job run as a stateful sliding-window aggregation in append mode: a window is
-emitted once, when the watermark passes its end, and never revised. Exact
-device counts use a per-window set (streaming rejects ``count(DISTINCT)``);
-``devices="approx"`` bounds state per window with a HyperLogLog sketch.
+emitted once, when the watermark passes its end, and never revised. State holds
+one row per account, device and window; ``devices="approx"`` holds one sketch
+per account and window instead.
 
 Each micro-batch writes its alerts, with their keyed JSON payloads, under its
 own batch id, so a replayed batch replaces its output and a restart from the
@@ -14,9 +14,11 @@ checkpoint neither loses nor repeats alerts.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
 from cardwatch.operators.features import user_window_features
@@ -35,7 +37,7 @@ def topic_events(frames: DataFrame, schemas: WriterSchemas) -> DataFrame:
 
 
 def risk_alert_stream(frames: DataFrame, schemas: WriterSchemas,
-                      config: RiskConfig = DEFAULT_CONFIG, devices: str = "set",
+                      config: RiskConfig = DEFAULT_CONFIG, devices: str = "exact",
                       dedup_within_watermark: bool = False) -> DataFrame:
     """Alerts of the windows the watermark has closed, as an append-mode stream.
 
@@ -81,10 +83,32 @@ def read_alert_sink(spark: SparkSession, sink: str) -> DataFrame:
     return read_batches(spark, sink, ddl).select(*ALERT_COLUMNS)
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as late, summed over the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress["stateOperators"] or []:
-            total += int(op["numRowsDroppedByWatermark"] or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that streams drop as late, over every micro-batch.
+
+    Register it with ``spark.streams.addListener`` before the start. Spark
+    counts a row once for each window it misses.
+    """
+
+    def __init__(self) -> None:
+        self.rows = 0
+        self.running = 0
+
+    def onQueryStarted(self, event) -> None:
+        self.running += 1
+
+    def onQueryProgress(self, event) -> None:
+        self.rows += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.running -= 1
+
+    def total(self, seconds: float = 30) -> int:
+        """The count once all events of ended streams have arrived."""
+        end = time.monotonic() + seconds
+        while self.running and time.monotonic() < end:
+            time.sleep(0.05)
+        return self.rows

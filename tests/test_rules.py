@@ -107,26 +107,30 @@ def test_approximate_devices_close_to_exact(spark):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_window_plans_agree(spark, scale):
-    from frames import data_dir
+def test_windows_equal_those_of_sparks_window_function(spark, scale):
+    from pyspark.sql import functions as F
+
     from cardwatch.plans import jobs
+    from frames import data_dir
 
     clean = jobs.clean(spark, data_dir(scale))
-    base = sorted(features.user_window_features(clean, strategy="expand").collect())
-    assert sorted(features.user_window_features(clean, strategy="chunked").collect()) == base
-    hot = ["user_13", "user_1", "user_2", "no_such_user"]
-    assert sorted(features.user_window_features(clean, hot_users=hot).collect()) == base
-    assert sorted(features.user_window_features(clean, strategy="chunked",
-                                                chunk_minutes=10).collect()) == base
-
-
-def test_hot_users_found_by_share(spark):
-    rows = [{"transaction_id": f"h{i}", "user_id": "hot"} for i in range(30)]
-    rows += [{"transaction_id": f"c{i}", "user_id": f"u{i}"} for i in range(70)]
-    df = landed(spark, rows)
-    assert features.find_hot_users(df, share=0.2, min_rows=10) == ["hot"]
-    assert features.find_hot_users(df, share=0.2, min_rows=100) == []
-    assert features.find_hot_users(df) == []  # far below the default minimum
+    expected = (clean.groupBy("user_id", F.window("event_time", "10 minutes", "1 minute"))
+                .agg(F.count("*"), F.count_distinct("device_fingerprint"), F.max("amount"),
+                     F.max("latitude") - F.min("latitude"), F.max("longitude") - F.min("longitude"),
+                     F.unix_seconds(F.max("event_time")) - F.unix_seconds(F.min("event_time"))))
+    found = features.user_window_features(clean).drop("window_end", "total_amount")
+    assert sorted(map(tuple, found.collect())) == sorted((r[0], r[1].start, *r[2:]) for r in expected.collect())
+
+
+def test_one_accounts_burst_in_a_single_hour(spark):
+    # 3,000 payments of one account on 3 devices within 5 minutes, each of an amount near the largest real ones.
+    rows = [{"transaction_id": f"b{i}", "amount": 9.9e13, "device_fingerprint": f"d{i % 3}",
+             "time": BASE + dt.timedelta(seconds=i % 300)} for i in range(3000)]
+    clean = prepare.clean_transactions(landed(spark, rows))
+    found = {r.window_start: r for r in features.user_window_features(clean).collect()}
+    full = found[BASE.replace(tzinfo=None)]
+    assert (full.transaction_count, full.distinct_devices, full.total_amount) == (3000, 3, 3000 * 9.9e13)
+    assert len(found) == 14
 
 
 def test_approximate_devices_job_within_bounds(spark):

@@ -55,8 +55,9 @@ def test_stream_windows_and_watermark(spark, schemas, tmp_dir):
     registry, ws = schemas
     _late_case_files(spark, registry, f"{tmp_dir}/topic")
     events = risk.topic_events(landed_frames(spark, f"{tmp_dir}/topic"), ws)
-    feats = features.user_window_features(events.withWatermark("event_time", "10 minutes"),
-                                          devices="set")
+    feats = features.user_window_features(events.withWatermark("event_time", "10 minutes"))
+    late = risk.LateRows()
+    spark.streams.addListener(late)
     q = (feats.writeStream.outputMode("append").format("memory").queryName("late_case")
          .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -65,7 +66,8 @@ def test_stream_windows_and_watermark(spark, schemas, tmp_dir):
     expected = {**{s: 1 for s in range(91, 96)}, **{s: 2 for s in range(96, 101)}, 101: 1,
                 **{s: 2 for s in range(106, 116)}}
     assert got == expected
-    assert risk.rows_dropped_by_watermark(q) == 14
+    assert late.total() == 14
+    spark.streams.removeListener(late)
 
 
 def test_late_event_report(spark, schemas, tmp_dir):
@@ -164,10 +166,10 @@ def test_stream_with_approximate_devices(spark, schemas, tmp_dir):
     _alert_files(spark, registry, f"{tmp_dir}/topic", 0)
     _deliver(spark, registry, f"{tmp_dir}/topic", 99, [(9, 24 * 60, {})])  # moves the watermark on
     results = {}
-    for devices in ("set", "approx"):
+    for devices in ("exact", "approx"):
         alerts = risk.risk_alert_stream(landed_frames(spark, f"{tmp_dir}/topic"), ws,
                                         devices=devices)
         sink, ck = f"{tmp_dir}/sink-{devices}", f"{tmp_dir}/ck-{devices}"
         risk.start_risk_alerts(alerts, sink, ck).awaitTermination()
         results[devices] = sorted(risk.read_alert_sink(spark, sink).collect())
-    assert results["set"] and results["set"] == results["approx"]
+    assert results["exact"] and results["exact"] == results["approx"]
