@@ -244,9 +244,14 @@ def store_clean_frames(decoded: DataFrame, table_root: str, rejects_root: str) -
 
 
 def ingest_transaction_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Payment topic into the clean transactions table; rejects kept beside it."""
+    """Payment topic into the clean transactions table; rejects kept beside it.
+
+    Decoded frames are stored first: the table's range partitioning, the table
+    and the rejects each read them, and every frame is decoded once.
+    """
     out = fresh_dir(spark, "ingest_transaction_frames")
-    store_clean_frames(_decoded_frames(spark, folder), f"{out}/transactions", f"{out}/rejects")
+    write_plain_version(_decoded_frames(spark, folder), f"{out}/decoded")
+    store_clean_frames(read_latest(spark, f"{out}/decoded"), f"{out}/transactions", f"{out}/rejects")
     return read_latest(spark, f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
 
 

@@ -60,6 +60,8 @@ FRAME_SCHEMA = T.StructType([
     T.StructField("broker_ts", T.TimestampType()),
 ])
 _ARROW_KIND = {T.StringType(): "string", T.DoubleType(): "double", T.LongType(): "long"}
+# Writer types whose every value fits a decoded column.
+_FITS = {"string": {"string"}, "double": {"double", "float", "int"}, "long": {"long", "int"}}
 
 
 @dataclass(frozen=True)
@@ -89,11 +91,11 @@ def load_writer_schemas(registry: DataFrame, subject: str = PAYMENT_SUBJECT) ->
 
 
 def _fits_transactions(fields: tuple[FieldSpec, ...]) -> bool:
-    """The schema's known fields have the types of the decoded columns."""
+    """The schema's known fields have types that fit the decoded columns."""
     expected = {f.name: _ARROW_KIND[f.dataType] for f in DECODED_FIELDS}
     for f in fields:
         want = expected.get(f.name)
-        if want is not None and any(b not in ("null", want) for b in f.branches):
+        if want is not None and not set(f.branches) <= _FITS[want] | {"null"}:
             return False
     return True
 

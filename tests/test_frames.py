@@ -103,6 +103,20 @@ def test_every_reject_reason(spark, registry):
     assert ok.location == "Ñandúbay" and ok.amount == 12.5 and ok.timestamp_ms == 1000
 
 
+def test_narrower_writer_types_fit_the_columns(spark):
+    narrow = {"amount": "float", "latitude": "int", "timestamp_ms": "int"}
+    schema = dict(SCHEMA_V1, fields=[dict(f, type=narrow.get(f["name"], f["type"])) for f in SCHEMA_V1["fields"]])
+    fields = ar.record_fields(json.dumps(schema))
+    record = {"transaction_id": "t1", "user_id": "user_1", "amount": 12.5, "currency": "USD",
+              "merchant_id": "m_1", "location": "", "latitude": 3, "longitude": -2.25,
+              "device_fingerprint": "abcd", "timestamp_ms": 1000}
+    schemas = frames.load_writer_schemas(spark.createDataFrame(
+        [(11, frames.PAYMENT_SUBJECT, json.dumps(schema))], "schema_id int, subject string, schema_json string"))
+    value = ar.frame(11, ar.encode_record(fields, record))
+    row = frames.decode_frames(_frames(spark, [value]), schemas).first()
+    assert (row.reason, row.amount, row.latitude, row.timestamp_ms) == (None, 12.5, 3.0, 1000)
+
+
 def test_publish_then_ingest_round_trip(spark, registry):
     base = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
     clean = prepare.clean_transactions(landed(spark, [
