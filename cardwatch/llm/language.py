@@ -40,7 +40,9 @@ def vocabulary(path: str) -> dict[str, int]:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """The words of a text; none if it has no letter, as with fractions and Roman numeral signs alone."""
+    words = WORD.findall((text or "").lower())
+    return words if any(c.isalpha() for w in words for c in w) else []
 
 
 def _spans(words: list[str], pieces: dict[str, int]) -> np.ndarray:
