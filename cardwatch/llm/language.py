@@ -115,7 +115,8 @@ def learn(labelled: DataFrame, vocabulary_path: str) -> tuple[list[str], np.ndar
         return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "p": [p.tobytes()]})
 
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    model = rows.groupBy("lang").applyInPandas(fit, "lang string, p binary").orderBy("lang").collect()
+    # Sorted here: Spark would learn every language twice, once to find the ranges to sort by.
+    model = sorted(rows.groupBy("lang").applyInPandas(fit, "lang string, p binary").collect())
     return [r.lang for r in model], np.array([np.frombuffer(r.p) for r in model]).T
 
 

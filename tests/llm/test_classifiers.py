@@ -60,6 +60,7 @@ def test_languages_of_odd_texts(spark, make_docs, pieces_file, odd_texts):
     for r in rows:
         letters = any(c.isalpha() for c in odd_texts[r.doc_id] or "")
         assert (r.lang_pred == "und") != letters and 0 <= r.score <= 1
+    assert language.identify(make_docs([(1, "½ ²")]), model, pieces_file).first().lang_pred == "und"
     nothing = language.learn(learned.limit(0), pieces_file)
     assert {r.lang_pred for r in language.identify(make_docs([(1, "a b")]), nothing, pieces_file).collect()} == {"und"}
     assert language.identify(make_docs([]), model, pieces_file).count() == 0
