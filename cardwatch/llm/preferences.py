@@ -18,6 +18,14 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
 
 
+def _in_template(turns: Column) -> Column:
+    """The turns as ``role``, ``header`` and ``rendered``."""
+    header = lambda t: F.concat(F.lit(START), t["role"], F.lit("\n"))
+    return F.transform(turns, lambda t: F.struct(
+        t["role"].alias("role"), header(t).alias("header"),
+        F.concat(header(t), t["text"], F.lit(f"{END}\n")).alias("rendered")))
+
+
 def _rendered(turns: Column) -> Column:
     return F.array_join(F.transform(turns, lambda t: t["rendered"]), "")
 
@@ -46,13 +54,12 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     pair, side or turn number belong to no conversation. A side without turns
     or with none of its own has an empty completion. Other columns are ignored.
     """
-    role = F.coalesce("role", F.lit("user"))
-    header = F.concat(F.lit(START), _plain(role), F.lit("\n"))
-    turn = F.struct("turn", role.alias("role"), header.alias("header"),
-                    F.concat(header, _plain(F.col("text")), F.lit(f"{END}\n")).alias("rendered"))
+    # Only the plain turns are shuffled; the template is put around them afterwards.
+    turn = F.struct("turn", _plain(F.coalesce("role", F.lit("user"))).alias("role"), _plain(F.col("text")).alias("text"))
     side = lambda wanted: F.array_sort(F.collect_set(F.when(F.col("chosen") == wanted, turn)))
     pairs = (turns.where("pair_id is not null and chosen is not null and turn is not null")
-             .groupBy("pair_id").agg(side(True).alias("good"), side(False).alias("bad")))
+             .groupBy("pair_id").agg(side(True).alias("good"), side(False).alias("bad"))
+             .select("pair_id", _in_template(F.col("good")).alias("good"), _in_template(F.col("bad")).alias("bad")))
     same = F.zip_with("good", "bad", lambda a, b: F.coalesce(a["rendered"] == b["rendered"], F.lit(False)))
     first_other = F.array_position(same, False).cast("int")
     shared = F.when(first_other == 0, F.size("good")).otherwise(first_other - 1)
