@@ -9,9 +9,10 @@ folders, restricted to what the batch touches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
 from cardwatch.operators.prepare import CLEAN_COLUMNS, CLEAN_KEY, check_rows, keep_latest
@@ -32,7 +33,7 @@ from cardwatch.sources.frames import (
     rejected_frames,
 )
 from cardwatch.sources.tables import write_version
-from cardwatch.streaming.sinks import read_batches, write_batch
+from cardwatch.streaming.sinks import batch_path, read_batches, write_batch
 
 
 HISTORY_DDL = ("user_id string, window_start timestamp, window_end timestamp, total_amount double, "
@@ -41,13 +42,10 @@ HISTORY_DDL = ("user_id string, window_start timestamp, window_end timestamp, to
                "batch_id bigint")
 
 
-def _read_or_none(spark: SparkSession, table: str, schema_ddl: str) -> DataFrame | None:
-    try:
-        return read_batches(spark, table, schema_ddl)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+LANDED_DDL = ("transaction_id string, user_id string, amount double, currency string, merchant_id string, "
+              "location string, latitude double, longitude double, device_fingerprint string, "
+              "timestamp_ms bigint, event_time timestamp, event_date date, kafka_partition int, "
+              "kafka_offset bigint, broker_ts timestamp, batch_id bigint")
 
 
 # --- late events ------------------------------------------------------------------------
@@ -74,12 +72,12 @@ def late_event_handler(spark: SparkSession, report: str, config: RiskConfig = DE
             batch.unpersist()
 
     def _report_late(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_or_none(spark, maxima, "max_us bigint, batch_id bigint")
-        wm_us = 0
-        if earlier is not None:
-            top = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0]
-            if top is not None:
-                wm_us = max(0, int(top) - delay_us)
+        # Each batch keeps the largest event time so far, so the one before it says all.
+        top = None
+        if batch_id:
+            top = (spark.read.schema("max_us bigint").option("recursiveFileLookup", "true")
+                   .parquet(batch_path(maxima, batch_id - 1)).agg(F.max("max_us")).first()[0])
+        wm_us = 0 if top is None else max(0, int(top) - delay_us)
         us = F.unix_micros(F.col("event_time"))
         last_start = us - F.pmod(us, F.lit(slide_us))
         first_start = last_start - F.lit(size_us - slide_us)
@@ -93,7 +91,8 @@ def late_event_handler(spark: SparkSession, report: str, config: RiskConfig = DE
                      .withColumn("dropped_entirely",
                                  F.col("windows_dropped") == config.windows_per_event))
         write_batch(late, rows, batch_id)
-        write_batch(batch.agg(F.max(F.unix_micros("event_time")).alias("max_us")), maxima, batch_id)
+        so_far = F.greatest(F.max(F.unix_micros("event_time")), F.lit(top).cast("bigint"))
+        write_batch(batch.agg(so_far.alias("max_us")), maxima, batch_id)
 
     return handle
 
@@ -125,14 +124,15 @@ def read_partials(spark: SparkSession, partials: str) -> DataFrame:
 
 # --- payment topic into the clean table ------------------------------------------------------
 
-def frame_ingest_handler(schemas: WriterSchemas, landed: str, rejects: str):
+def frame_ingest_handler(schemas: Callable[[], WriterSchemas], landed: str, rejects: str):
     """Handler landing a batch of frames: decoded valid rows and every reject with its reason.
 
-    Rows keep their arrival coordinates, so compaction can let the last
-    arrival win across batches.
+    ``schemas`` reads the registry; it is asked for every batch, so frames of
+    a schema registered since the start decode too. Rows keep their arrival
+    coordinates, so compaction can let the last arrival win across batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_frames(batch, schemas).persist()  # decoded once, written twice
+        decoded = decode_frames(batch, schemas()).persist()  # decoded once, written twice
         try:
             kept, bad = check_rows(decoded_transactions(decoded))
             write_batch(kept.select(*CLEAN_COLUMNS, *ARRIVAL_ORDER[1:], "broker_ts"), landed,
@@ -148,7 +148,7 @@ def frame_ingest_handler(schemas: WriterSchemas, landed: str, rejects: str):
 
 def compact_clean_table(spark: SparkSession, landed: str, table_root: str) -> str:
     """Write a new clean-table version from all landed batches: the last arrival wins per key."""
-    rows = read_batches(spark, landed)
+    rows = read_batches(spark, landed, LANDED_DDL)
     keys = ["event_date", *CLEAN_KEY]
     latest = keep_latest(rows.repartitionByRange(*keys), keys, ARRIVAL_ORDER)
     return write_version(latest.select(*CLEAN_COLUMNS), table_root, CLEAN_KEY, "event_date",
@@ -173,14 +173,12 @@ def alert_history_handler(spark: SparkSession, history: str, rejects: str):
 
     def _append(parsed: DataFrame, batch_id: int) -> None:
         fresh = alert_history(parsed)
-        stored = _read_or_none(spark, history, HISTORY_DDL)
-        if stored is not None:
-            days = [r[0] for r in fresh.select("window_date").distinct().collect()]
-            if days:
-                seen = (stored.where((F.col("batch_id") < batch_id)
-                                     & F.col("window_date").isin(days))
-                              .select(*ALERT_KEY))
-                fresh = fresh.join(seen, ALERT_KEY, "left_anti")
+        days = [r[0] for r in fresh.select("window_date").distinct().collect()]
+        if days:
+            seen = (read_batches(spark, history, HISTORY_DDL)
+                    .where((F.col("batch_id") < batch_id) & F.col("window_date").isin(days))
+                    .select(*ALERT_KEY))
+            fresh = fresh.join(seen, ALERT_KEY, "left_anti")
         rows = fresh.select(*HISTORY_COLUMNS).sortWithinPartitions(
             "window_date", "user_id", "window_start", "calculated_at")
         write_batch(rows, history, batch_id, ["window_date"])

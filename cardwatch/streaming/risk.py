@@ -61,8 +61,7 @@ def _alert_handler(sink: str):
 def start_risk_alerts(alerts: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Run the alert stream into an idempotent Parquet sink of alerts and payloads."""
-    return start_batches(alerts, _alert_handler(sink), checkpoint, f"{sink.rstrip('/')}/_commits",
-                         available_now)
+    return start_batches(alerts, _alert_handler(sink), checkpoint, available_now=available_now)
 
 
 def start_risk_alerts_to_kafka(alerts: DataFrame, servers: str, topic: str, checkpoint: str

@@ -1,17 +1,17 @@
 """Idempotent micro-batch sinks on plain Parquet.
 
 ``foreachBatch`` runs a batch again only after a restart: the first batch of
-a restarted query may be one whose output was already written. Each batch
-writes its outputs below its own ``batch_id=<n>`` folders (replacing an
-unfinished earlier attempt in place), and after all of them records a
-commit row for the batch. On the first batch after a start the commit
-records are consulted, and a batch that was committed is skipped, so a
-replay never adds rows. Readers read the table root, where the batch id is
-an ordinary partition column.
+a restarted query may be one whose output was already written. Each attempt
+at a batch writes to a new folder below ``batch_id=<n>`` and then records
+itself in the table's commits; readers take one recorded attempt per batch,
+so a replay never adds rows and nothing is ever deleted. After all its
+outputs, the batch itself is recorded too, and on the first batch after a
+start a recorded one is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,13 @@ def batch_path(table: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None
                 ) -> None:
-    """Write batch ``batch_id`` of ``table``, replacing an unfinished earlier attempt."""
-    writer = df.write.mode("overwrite")
+    """Write batch ``batch_id`` of ``table``; earlier attempts at it no longer add rows."""
+    attempt = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(table, batch_id))
+    writer.parquet(f"{batch_path(table, batch_id)}/attempt={attempt}")
+    commit(df.sparkSession, f"{table.rstrip('/')}/_commits", batch=batch_id, attempt=attempt)
 
 
 def batch_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
@@ -59,12 +61,19 @@ def exactly_once(handler: Handler, commits: str) -> Handler:
     return run
 
 
-def read_batches(spark: SparkSession, table: str, schema_ddl: str | None = None) -> DataFrame:
-    """All batches of a table, with ``batch_id`` as a column."""
-    reader = spark.read.option("basePath", table)
-    if schema_ddl:
-        reader = reader.schema(schema_ddl)
-    return reader.parquet(table)
+def read_batches(spark: SparkSession, table: str, schema_ddl: str) -> DataFrame:
+    """All batches of a table, with ``batch_id`` as a column; none if nothing was written yet.
+
+    ``schema_ddl`` names the table's columns, ``batch_id`` among them.
+    """
+    attempts = committed(spark, f"{table.rstrip('/')}/_commits", "batch bigint, attempt string")
+    if attempts is None:
+        return spark.createDataFrame([], schema_ddl)
+    # One row per micro-batch: replays of a batch hold the same rows, so any one attempt will do.
+    chosen = attempts.groupBy(F.col("batch").alias("batch_id")).agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.option("basePath", table).schema(f"{schema_ddl}, attempt string").parquet(table)
+    return (rows.join(chosen, ["batch_id", "attempt"], "left_semi")
+            .select([c for c in rows.columns if c != "attempt"]))
 
 
 def start_batches(stream: DataFrame, handler: Handler, checkpoint: str,

@@ -84,15 +84,16 @@ def test_histogram_is_cumulative(spark, log):
         assert math.isinf(buckets[-1][0])
 
 
-def test_gauge_series_matches_brute_force(spark):
+@pytest.mark.parametrize("hours", [1, 50])
+def test_gauge_series_matches_brute_force(spark, hours):
     rng = random.Random(3)
-    events = [START + dt.timedelta(seconds=rng.randrange(-4000, 7200)) for _ in range(300)]
-    stamps = [START + dt.timedelta(seconds=rng.randrange(-7200, 7200)) for _ in range(80)]
+    events = [START + dt.timedelta(seconds=rng.randrange(-4000, 3600 * hours + 3600)) for _ in range(300)]
+    stamps = [START + dt.timedelta(seconds=rng.randrange(-7200, 3600 * hours + 3600)) for _ in range(80)]
     tx = spark.createDataFrame([(e,) for e in events], "event_time timestamp")
     hist = spark.createDataFrame([(c,) for c in stamps], "calculated_at timestamp")
-    end = START + dt.timedelta(hours=1)
+    end = START + dt.timedelta(hours=hours)
     got = metrics.throughput_gauge_series(spark, tx, hist, START, end).collect()
-    assert len(got) == 361
+    assert len(got) == 360 * hours + 1
     for r in got[::17]:
         t = r.tick.replace(tzinfo=UTC)
         assert r.transactions_total == sum(1 for e in events if e < t)

@@ -11,8 +11,8 @@ from builders import UTC, landed
 from cardwatch.operators import features, prepare
 from cardwatch.sources import frames
 from cardwatch.streaming import jobs as sj
-from cardwatch.streaming import risk
-from cardwatch.streaming.sinks import start_batches
+from cardwatch.streaming import risk, service
+from cardwatch.streaming.sinks import read_batches, start_batches, write_batch
 from cardwatch.streaming.sources import landed_alert_messages, landed_frames
 from test_frames import REGISTRY_ROWS
 
@@ -173,3 +173,29 @@ def test_stream_with_approximate_devices(spark, schemas, tmp_dir):
         risk.start_risk_alerts(alerts, sink, ck).awaitTermination()
         results[devices] = sorted(risk.read_alert_sink(spark, sink).collect())
     assert results["exact"] and results["exact"] == results["approx"]
+
+
+def test_only_one_attempt_at_a_batch_counts(spark, tmp_dir):
+    table, ddl = f"{tmp_dir}/table", "id long, batch_id bigint"
+    assert read_batches(spark, table, ddl).count() == 0
+    for batch in (0, 1, 1):  # the second batch ran again after a restart
+        write_batch(spark.range(3), table, batch)
+    assert sorted(map(tuple, read_batches(spark, table, ddl).collect())) == [(i, b) for i in range(3) for b in (0, 1)]
+
+
+def test_service_learns_new_schemas_between_passes(spark, schemas, tmp_dir):
+    registry, _ = schemas
+    topic, out, table = f"{tmp_dir}/topic", f"{tmp_dir}/out", f"{tmp_dir}/schema_registry.parquet"
+    registry.where("schema_id <> 1").write.parquet(table)
+    burst = [(i, 100, {"amount": 3000.0}) for i in range(3)]
+    _deliver(spark, registry, topic, 0, burst)
+    frames_in = lambda: landed_frames(spark, topic, None)
+    assert service.run_pass(spark, frames_in, tmp_dir, out) == 0
+    assert {r.reason for r in service.read_rejects(spark, out).collect()} == {"unknown_schema"}
+
+    registry.where("schema_id = 1").write.mode("append").parquet(table)
+    _deliver(spark, registry, topic, 1, burst)
+    _deliver(spark, registry, topic, 2, [(9, 200, {})])  # moves the watermark on
+    service.run_pass(spark, frames_in, tmp_dir, out)
+    assert service.read_rejects(spark, out).count() == 3
+    assert {r.transaction_count for r in risk.read_alert_sink(spark, f"{out}/alerts").collect()} == {3}
