@@ -4,23 +4,30 @@ Email addresses, IP addresses, card and phone numbers are found by pattern.
 Removing them is not enough where the words around them identify the same
 person, so corpus co-occurrence decides which of those go too (after Sánchez
 and Batet's C-sanitisation). An address or number found in a share p(e) of the
-documents carries -log p(e) of information; a term t near it reveals
-log p(e, t) / (p(e) p(t)) of that. A term that reveals at least the share
-``DISCLOSED`` is a disclosing term there. To count, the two must meet in at
-least ``LEAST_CONTEXTS`` different surroundings: copies of one text prove
-nothing.
+documents carries -log p(e) of information; a term t reveals
+log p(e, t) / (p(e) p(t)) of that, where p(e, t) is the share of documents that
+have both, however far apart. A term that reveals at least the share
+``DISCLOSED`` is a disclosing term, and each of its occurrences in any document
+is one to remove. To count, the two must meet in at least ``LEAST_CONTEXTS``
+different surroundings of the address or number: copies of one text prove
+nothing. A document gives one such surroundings to all its terms, and to a term
+within ``REACH`` of several mentions one for each.
 
 All steps are DataFrame expressions. Positions count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import stored
+
 DISCLOSED = 0.8
 LEAST_CONTEXTS = 3
-REACH = 80  # characters on either side
+REACH = 80  # characters on either side that tell one mention's surroundings from another's
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -37,8 +44,8 @@ TERM = r"[\p{L}\p{N}]{3,}+"
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as ``start``, ``end`` and ``value``, in order."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches of a pattern, or those with a ``wanted`` value, as ``start``, ``end`` and ``value``, in order."""
     # What lies between the matches gives their places.
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -48,7 +55,10 @@ def matches(text: Column, pattern: str) -> Column:
         start = s["at"] + part["gap"]
         end = start + F.length(part["value"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(s["spans"], span).alias("spans"))
+        spans = F.array_append(s["spans"], span)
+        if wanted:
+            spans = F.when(wanted(part["value"]), spans).otherwise(s["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
     return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), state, step, lambda s: s["spans"])
 
 
@@ -81,64 +91,105 @@ def _key(doc_id: str, text: Column) -> Column:
                          .cast("binary")))
 
 
-def _nearby(mentions: DataFrame) -> DataFrame:
-    """The terms around each mention, with their places in the text."""
-    at_left, at_right = F.greatest(F.col("start") - REACH, F.lit(0)), F.col("end")
-    side = lambda column, at: F.transform(matches(F.col(column), TERM), lambda s: F.struct(
-        (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), F.lower(s["value"]).alias("term")))
-    return (mentions.withColumn("near", F.explode(F.concat(side("left", at_left), side("right", at_right))))
-            .select("key", "entity", "context", "near.*"))
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text, in lower case."""
+    words = F.filter(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]++")), lambda w: F.length(w) >= 3)
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def _replaced(text: Column, spans: Column, labels: list[str]) -> Column:
+    """``text`` with the label of its kind in place of every span; of overlapping spans the first counts."""
+    labels = F.array(*map(F.lit, labels))
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(s: Column, span: Column) -> Column:
+        parts = F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, span["start"] - s["at"]),
+                                             F.get(labels, span["kind"])))
+        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= s["at"], parts).otherwise(s["parts"]).alias("parts"))
+    return F.aggregate(spans, state, step, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
 
 
-def disclosing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """``key`` and ``terms``, the spans of disclosing terms, for documents that have any.
+def mark(docs: DataFrame) -> DataFrame:
+    """Pattern spans of every document with their surroundings, and its terms outside them, for the other steps.
 
-    ``marked`` holds ``key`` and ``spans`` with the surroundings of each.
+    To be stored before use: ``row`` numbers the rows anew each time.
     """
-    mentions = (marked.where(F.size("spans") > 0).select("key", F.explode("spans").alias("s"))
-                .select("key", "s.start", "s.end", "s.left", "s.right",
-                        F.concat(F.col("s.kind").cast("string"), F.lit(":"), F.lower("s.value")).alias("entity"),
-                        F.xxhash64("s.left", "s.right").alias("context")))
-    entities = (mentions.groupBy("entity").agg(F.countDistinct("key").alias("n_entity"),
-                                               F.countDistinct("context").alias("contexts"))
-                .where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"))
-    near = _nearby(mentions.join(entities.select("entity"), "entity"))
-    pairs = (near.groupBy("entity", "term").agg(F.countDistinct("key").alias("n_both"),
-                                                F.countDistinct("context").alias("contexts"))
-             .where(F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]++"))
-    frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n"))  # one row
-    revealed = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    disclosing = (pairs.join(frequency, "term").join(F.broadcast(total))
-                  .where(revealed >= DISCLOSED * F.log(F.col("n") / F.col("n_entity")))
-                  .where("n > n_entity").select("entity", "term"))
-    return (near.join(disclosing, ["entity", "term"]).groupBy("key")
-            .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")))
-
-
-def _marked(docs: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    around = F.transform(personal_spans(text), lambda s: F.struct(
+    text = F.col("text")
+    around = F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
         F.substring(text, F.greatest(s["start"] - REACH, F.lit(0)) + 1,
                     F.least(s["start"], F.lit(REACH))).alias("left"),
         F.substring(text, s["end"] + 1, F.lit(REACH)).alias("right")))
-    return docs.select("doc_id", _key("doc_id", text).alias("key"), around.alias("spans"))
+    rest = F.when(F.size("spans") == 0, text).otherwise(_replaced(text, F.col("spans"), [" "] * len(KINDS)))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .select("doc_id", "text", personal_spans(text).alias("spans"))
+            .select("doc_id", "text", "spans", rest.alias("rest"))
+            .select(F.monotonically_increasing_id().alias("row"), _key("doc_id", text).alias("key"),
+                    around.alias("spans"), _terms(F.col("rest")).alias("terms")))
+
+
+def disclosing_terms(marked: DataFrame) -> DataFrame:
+    """Every ``term`` that gives some address or number away."""
+    found = marked.where(F.size("spans") > 0)
+    mentions = (found.select("row", F.explode("spans").alias("s"))
+                .select("row", "s.left", "s.right",
+                        F.concat(F.col("s.kind").cast("string"), F.lit(":"), F.lower("s.value")).alias("entity"),
+                        F.xxhash64("s.left", "s.right").alias("context")))
+    entities = (mentions.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"),
+                                               F.countDistinct("context").alias("contexts"))
+                .where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"))
+    mentions = mentions.join(entities.select("entity"), "entity")
+    together = (mentions.groupBy("row", "entity").agg(F.min("context").alias("context"))
+                .join(found.select("row", "terms"), "row")
+                .select("entity", "context", F.explode("terms").alias("term"), F.lit(1).alias("documents")))
+    near = mentions.select("entity", "context", F.explode(_terms(F.concat_ws(" ", "left", "right"))).alias("term"),
+                           F.lit(0).alias("documents"))
+    pairs = (together.union(near).groupBy("entity", "term", "context").agg(F.sum("documents").alias("documents"))
+             .groupBy("entity", "term").agg(F.sum("documents").alias("n_both"), F.count("*").alias("contexts"))
+             .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("n_both") > 0)).join(entities, "entity"))
+    frequency = marked.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = marked.agg(F.count("*").alias("n"))  # one row
+    revealed = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    return (pairs.join(frequency, "term").join(F.broadcast(total))
+            .where(revealed >= DISCLOSED * F.log(F.col("n") / F.col("n_entity")))
+            .where("n > n_entity").select("term").distinct())
+
+
+def _with_spans(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Every document as the struct ``d``, with the pattern spans (``base``) and all spans (``found``) of its text.
+
+    Both are null where nothing is found.
+    """
+    # Stored, so that its size is known: a short list goes to the documents, a long one is joined by term.
+    disclosing = stored(disclosing_terms(marked), "disclosing")
+    terms = (marked.select("key", F.explode("terms").alias("term")).join(disclosing, "term", "left_semi")
+             .groupBy("key").agg(F.collect_set("term").alias("terms")))
+    base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
+                                                   s["end"].alias("end")))
+    about = (marked.select("key", base.alias("base")).join(terms, "key", "left")
+             .where((F.size("base") > 0) | F.col("terms").isNotNull()).dropDuplicates(["key"]))
+    text = F.col("d.text")
+    places = F.transform(matches(text, TERM, lambda w: F.array_contains("f.terms", F.lower(w))), lambda s: F.struct(
+        s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end")))
+    same = _key("d.doc_id", F.coalesce(text, F.lit(""))) == F.col("f.key")
+    # The texts grow with the corpus: they are joined by key at every size.
+    return (docs.alias("d").join(about.alias("f").hint("merge"), same, "left")
+            .select(F.struct("d.*").alias("d"), "f.base", F.when(F.col("f.terms").isNotNull(), places).alias("places"))
+            .select("d", "base", _all_spans(F.col("base"), F.col("places")).alias("found")))
 
 
 def _all_spans(spans: Column, terms: Column) -> Column:
     """Pattern spans and the disclosing terms outside them, by start, then kind."""
-    base = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
-                                                 s["end"].alias("end")))
     free = F.filter(terms, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return F.when(terms.isNull(), base).otherwise(F.array_sort(F.concat(base, free)))
+    return F.when(terms.isNull(), spans).otherwise(F.array_sort(F.concat(spans, free)))
 
 
 def _written(spans: Column) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return F.coalesce(F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","), F.lit(""))
 
 
 def find_personal_data(docs: DataFrame, marked: DataFrame) -> DataFrame:
@@ -150,37 +201,20 @@ def find_personal_data(docs: DataFrame, marked: DataFrame) -> DataFrame:
     Null texts count as empty. Repeated rows get one row each; other columns
     are ignored. ``marked`` is ``mark(docs)``, stored.
     """
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
-    return (marked.join(disclosing_terms(docs, marked), "key", "left")
-            .select("doc_id", *(count(k).alias(f"n_{k}") for k in PATTERNS),
-                    _written(F.col("spans")).alias("base"),
-                    _written(_all_spans(F.col("spans"), F.col("terms"))).alias("spans")))
-
-
-def mark(docs: DataFrame) -> DataFrame:
-    """Pattern spans of every document with their surroundings, as the other steps take them."""
-    return _marked(docs)
+    count = lambda kind: F.when(F.col("base").isNull(), 0).otherwise(
+        F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind)))).cast("long")
+    return (_with_spans(docs.select("doc_id", "text"), marked)
+            .select("d.doc_id", *(count(k).alias(f"n_{k}") for k in PATTERNS),
+                    _written(F.col("base")).alias("base"), _written(F.col("found")).alias("spans")))
 
 
 def sanitise(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing terms generalised to their kind, as in ``[EMAIL]``.
 
-    All columns stay; null texts stay null.
+    All columns stay; null texts stay null. ``marked`` is ``mark(docs)``, stored.
     """
-    found = (marked.where(F.size("spans") > 0).join(disclosing_terms(docs, marked), "key", "left")
-             .select("key", _all_spans(F.col("spans"), F.col("terms")).alias("found")).dropDuplicates(["key"]))
-    labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     text = F.col("d.text")
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(s: Column, span: Column) -> Column:
-        parts = F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, span["start"] - s["at"]),
-                                             F.get(labels, span["kind"])))
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= s["at"], parts).otherwise(s["parts"]).alias("parts"))
-    clean = F.aggregate("f.found", state, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    same = _key("d.doc_id", F.coalesce(text, F.lit(""))) == F.col("f.key")
-    return (docs.alias("d").join(found.alias("f"), same, "left")
-            .select(*(F.when(F.col("f.key").isNull(), text).otherwise(clean).alias(c) if c == "text"
-                      else F.col(f"d.`{c}`") for c in docs.columns)))
+    clean = F.when(F.col("found").isNull(), text).otherwise(
+        _replaced(text, F.col("found"), [f"[{k.upper()}]" for k in KINDS]))
+    return (_with_spans(docs, marked)
+            .select(*(clean.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns)))

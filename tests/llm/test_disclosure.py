@@ -64,6 +64,18 @@ def test_terms_that_give_an_address_away(spark, make_docs):
         assert terms == (["skipper", "writes"] if r.doc_id < 6 else []), r
 
 
+def test_terms_are_found_at_any_distance_and_in_every_document(spark, make_docs):
+    # Made-up documents: a rare name far from an address, twice in a text, and once without the address.
+    filler = "common words about the every week here from item " * 12
+    rows = [(k, f"Skipper {filler} day{k} bo@sea.example {filler} skipper") for k in range(6)]
+    rows += [(50, "common words about the Skipper here")] + [(100 + k, filler) for k in range(200)]
+    docs = make_docs(rows)
+    texts = {r.doc_id: r.text for r in disclosure.sanitise(docs, stored(disclosure.mark(docs), "marked")).collect()}
+    assert texts == {k: re.sub("(?i)skipper", "[TERM]", t).replace("bo@sea.example", "[EMAIL]") for k, t in rows}
+    spans = {r.doc_id: r.spans for r in run(docs).collect()}
+    assert spans[50] == "term:23:30" and spans[0].count("term") == 2 and spans[100] == ""
+
+
 def test_sanitised_texts(spark, make_docs):
     rows = disclosed_corpus() + [(None, "call +49 30 1234567!"), (7000, None), (7001, "same"), (7001, "same")]
     docs = make_docs(rows)
