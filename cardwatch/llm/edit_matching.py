@@ -3,13 +3,16 @@
 Pigeonhole: a passage within k edits of an item leaves at least one of the
 item's k + 1 pieces untouched. One pass of an Aho-Corasick automaton finds all
 pieces; the text around each hit is then held against the whole item with
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance. A short item could stand inside longer words
+by chance, so its passage must begin and end where words do.
 
 Texts are compared in lower case with white space collapsed.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EDIT_SHARE = 0.06
-LEAST_CHARS = 40
+LEAST_CHARS = 40  # of an item that may begin or end within a word
 ITEM_BYTES = 4 << 20
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese put no space between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u31a0-\u9fff\uf900-\ufaff"
+                      "\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def normal(text: str | None) -> str:
@@ -48,6 +54,26 @@ def distance_within(item: str, text: str) -> int:
     return best
 
 
+def is_border(text: str, k: int) -> bool:
+    """Whether a word may begin or end before character ``k``."""
+    around = text[k - 1:k + 1] if k else ""
+    return (len(around) < 2 or UNSPACED.search(around) is not None
+            or not all(c.isalnum() or unicodedata.category(c)[0] == "M" for c in around))
+
+
+def distance_between_borders(item: str, text: str, start: int, end: int) -> int:
+    """The fewest edits that turn ``item`` into whole words of ``text`` between ``start`` and ``end``."""
+    never = len(item) + end - start + 1
+    borders = [is_border(text, k) for k in range(start, end + 1)]
+    row = [0 if b else never for b in borders]
+    for a in item:
+        new = [row[0] + 1]
+        for k, b in enumerate(text[start:end]):
+            new.append(min(row[k] + (a != b), row[k + 1] + 1, new[k] + 1))
+        row = new
+    return min((d for d, b in zip(row, borders) if b), default=never)
+
+
 class Matcher:
     """Items of one bounded slice of the benchmark, ready to search texts."""
 
@@ -77,16 +103,21 @@ class Matcher:
         for k, places in starts.items():
             item_id, item, budget = self.items[k]
             best, covered = budget + 1, -len(text) - len(item)
+            short = len(item) < LEAST_CHARS
             for start in sorted(places):
                 if best == 0:
                     break
-                if start >= 0 and text.startswith(item, start):
+                if start >= 0 and text.startswith(item, start) and (
+                        not short or is_border(text, start) and is_border(text, start + len(item))):
                     best = 0
-                elif start > covered:
+                elif budget and start > covered:
                     # Edits shift a passage by at most the budget either way; near starts share a window.
                     covered = start + budget
-                    window = text[max(0, start - budget):covered + len(item) + budget]
-                    best = min(best, distance_within(item, window))
+                    first, last = max(0, start - budget), min(len(text), covered + len(item) + budget)
+                    distance = distance_within(item, text[first:last])
+                    if short and distance < best:
+                        distance = distance_between_borders(item, text, first, last)
+                    best = min(best, distance)
             if best <= budget:
                 found[item_id] = min(best, found.get(item_id, best))
         return found
@@ -99,15 +130,15 @@ def _slices(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     count = -(-size // ITEM_BYTES)
     for k in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        yield sorted((r.item_id, t) for r in rows if len(t := normal(r.text)) >= LEAST_CHARS)
+        yield sorted((r.item_id, t) for r in rows if (t := normal(r.text)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` with the edit ``distance`` of the best passage.
 
     An item may differ from a passage by ``edit_share`` of its length. Items
-    of under 40 characters say nothing about a leak and are left out, as are
-    items without an id. Null and empty texts match nothing. Repeated
+    of under 40 characters are found as whole words only. Items without an id
+    are left out. Null and empty texts match nothing. Repeated
     documents are reported once per row. A benchmark too large for one task's
     memory is taken slice by slice, each against all documents.
     """

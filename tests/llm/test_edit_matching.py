@@ -59,6 +59,18 @@ def test_leaks_equal_a_search_of_every_pair(spark, make_docs, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _ in docs if d not in {e[0] for e in expected})
 
 
+def test_short_items_are_found_as_whole_words(spark, make_docs):
+    # Made-up items and documents.
+    items = [(1, "Who wrote Hamlet?"), (2, "art"), (3, "今天天气很好"), (4, "name the largest moon of saturn")]
+    docs = [(1, "Quiz: who  wrote hamlet? Nobody knows"), (2, "a party of artists"), (3, "modern art."),
+            (4, "我说今天天气很好吗"), (5, "now name the largest moons of saturn"), (6, "rename the largest moon of saturn"),
+            (7, "surname the largest moon of saturnalia"), (8, "who wrote hamlets")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(map(tuple, em.find_leaks(make_docs(docs), benchmark).collect()))
+    assert found == [(1, 1, 0), (3, 2, 0), (4, 3, 0), (5, 4, 1), (8, 1, 1)]
+    assert sorted(r.doc_id for r in em.drop_leaks(make_docs(docs), benchmark).collect()) == [2, 6, 7]
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = make_docs([(1, "text")])
