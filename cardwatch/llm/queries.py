@@ -8,12 +8,13 @@ named by the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (chunked_bpe, disclosure, edit_matching, language, minhash, quality, shards, token_files,
-                           toxicity)
+from cardwatch.llm import (chunked_bpe, disclosure, edit_matching, language, merkle, minhash, quality, shards,
+                           token_files, toxicity)
 from cardwatch.llm.tables import documents, stored
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
@@ -102,3 +103,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, small edits included."""
     return edit_matching.find_leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document proved against the manifest of all; in a fifth of them, capital letters were lost on the way."""
+    docs = documents(spark, folder)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(fold(5) == 0, lowered).otherwise(F.col("text"))
+    digest = lambda text: merkle.leaf_digest([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
+    return merkle.prove(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                                    digest(tampered).alias("claimed")))

@@ -30,8 +30,8 @@ def ids_of(plain, text):
 
 
 def test_words_and_chunks_give_the_ids_of_whole_texts(plain, tokenizer, odd_texts):
-    words, chunks = Encoder(tokenizer, max_words=50), chunked_bpe.ChunkEncoder(tokenizer)
-    for text in odd_texts + long_texts():
+    words, chunks = Encoder(tokenizer), chunked_bpe.ChunkEncoder(tokenizer)
+    for text in [*odd_texts, *long_texts(), " " * 1_200_000 + "x"]:
         expected = ids_of(plain, text)
         assert np.frombuffer(words.encode(text), words.dtype).tolist() == expected
         assert np.frombuffer(chunks.encode(text), chunks.dtype).tolist() == expected
