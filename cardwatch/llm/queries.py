@@ -13,8 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (chunked_bpe, disclosure, edit_matching, language, merkle, minhash, quality, shards,
-                           token_files, toxicity)
+from cardwatch.llm import (chunked_bpe, disclosure, edit_matching, language, merkle, minhash, packing, quality,
+                           shards, token_files, toxicity)
 from cardwatch.llm.tables import documents, stored
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
@@ -113,3 +113,8 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     digest = lambda text: merkle.leaf_digest([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
     return merkle.prove(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
                                     digest(tampered).alias("claimed")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few sequences of 1,024 tokens as can be found."""
+    return packing.pack_documents(documents(spark, folder), tokenizer_file())
