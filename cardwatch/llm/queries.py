@@ -13,8 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (chunked_bpe, disclosure, edit_matching, language, merkle, minhash, packing, quality,
-                           shards, token_files, toxicity)
+from cardwatch.llm import (alignment, chunked_bpe, disclosure, edit_matching, language, merkle, minhash, packing,
+                           quality, shards, token_files, toxicity)
 from cardwatch.llm.tables import documents, stored
 from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
@@ -118,3 +118,9 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in as few sequences of 1,024 tokens as can be found."""
     return packing.pack_documents(documents(spark, folder), tokenizer_file())
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    return alignment.align_documents(documents(spark, folder), tokenizer_file(),
+                                     tokenizer_file("piece_bpe_32k.model"))[0]
