@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.encoding import Encoder, for_this_process
 from cardwatch.llm.tables import stored
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 MANY_LINKS = 256  # of a group, above which its repeated ids are merged before they are paired
 
 FIELDS = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
