@@ -7,7 +7,8 @@ are stored as rows that name their parent.
 
 To prove a row, a recursive query climbs from it to the root, gathers the
 siblings at every level and folds the row's hash with them. The leaves of one run
-share all siblings above it, so they climb as one row. A node that many runs
+share all siblings above it, so they climb as one row with the distinct hashes
+that the run folds to, as bytes. A node that many runs
 pass through is stored once for every ``CLIMBERS`` of them, so that no key of the
 climb gathers more than a few rows however large the dataset is.
 """
@@ -27,16 +28,16 @@ ROOT_TREE = 0  # the tree over the subroots; the sources' own trees are numbered
 
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT run, folded, '' AS shared, subroot, parent, spot, copies FROM {{runs}}
+    SELECT run, hashes, X'' AS shared, subroot, parent, spot, copies FROM {{runs}}
     UNION ALL
-    SELECT run, transform(folded, h -> sha2(concat(before, h, behind), 256)), concat(shared, before, behind),
-           subroot, parent, spot, copies
-    FROM (SELECT c.run, c.folded, c.shared, coalesce(c.subroot, n.subroot) AS subroot, n.parent, n.spot, n.copies,
+    SELECT run, transform(hashes, h -> unhex(sha2(concat(before, lower(hex(h)), behind), 256))),
+           concat(shared, unhex(before), unhex(behind)), subroot, parent, spot, copies
+    FROM (SELECT c.run, c.hashes, c.shared, coalesce(c.subroot, n.subroot) AS subroot, n.parent, n.spot, n.copies,
                  array_join(slice(n.children, 1, c.spot), '') AS before,
                  array_join(slice(n.children, c.spot + 2, {FAN}), '') AS behind
           FROM climb c JOIN {{nodes}} n ON n.node = c.parent AND n.copy = pmod(c.run, c.copies))
 )
-SELECT run, folded, shared, subroot FROM (SELECT * FROM climb LIMIT ALL) WHERE parent IS NULL
+SELECT run, hashes AS roots, shared, subroot FROM (SELECT * FROM climb LIMIT ALL) WHERE parent IS NULL
 """
 
 
@@ -159,19 +160,21 @@ def prove(leaves: DataFrame) -> DataFrame:
 
     climbs = _climbed(bottom, levels)
     own = F.concat(*siblings(F.col("i")))
-    return (bottom.select("run", "members", "hashes").join(climbs, "run")
-            .select("folded", "shared", "subroot", "hashes", F.posexplode("members").alias("i", "m"))
+    which = F.array_position(F.array_distinct("folded"), F.get("folded", F.col("i"))) - 1
+    return (bottom.select("run", "members", "hashes", "folded").join(climbs, "run")
+            .select("folded", "roots", "shared", "subroot", "hashes", F.posexplode("members").alias("i", "m"))
             .select("m.doc_id", "m.leaf", "subroot", F.lit(root).alias("root"),
-                    F.sha2(F.concat(own, "shared"), 256).alias("proof_sha256"),
-                    F.get("folded", F.col("i")).alias("folded_root"))
+                    F.sha2(F.concat(own, F.lower(F.hex("shared"))), 256).alias("proof_sha256"),
+                    F.lower(F.hex(F.get("roots", which.cast("int")))).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
 
 
 def _climbed(bottom: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every run's folded hashes, the siblings above it and its subroot, once it has reached the root."""
-    runs = bottom.select("run", "folded", "subroot", "parent", "spot")
+    """The roots that every run's hashes lead to, the siblings above it and its subroot."""
+    hashes = F.transform(F.array_distinct("folded"), F.unhex)
+    runs = bottom.select("run", hashes.alias("hashes"), "subroot", "parent", "spot")
     if not levels:  # one run or one leaf is all there is
-        return runs.select("run", "folded", F.lit("").alias("shared"), "subroot")
+        return runs.select("run", F.col("hashes").alias("roots"), F.lit(b"").alias("shared"), "subroot")
     nodes = levels[0]
     for level in levels[1:]:
         nodes = nodes.union(level)
