@@ -42,3 +42,13 @@ def exact_total(units: Column | str, rest: Column | str) -> Column:
 def exact_sum(amount: Column | str) -> Column:
     """A single aggregate expression: exact sum of amounts rounded to 4 decimals."""
     return exact_total(F.sum(exact_units(amount)), F.sum(inexact_part(amount)))
+
+
+def money_parts(amount: Column | str) -> list[Column]:
+    """Aggregates ``_units`` and ``_rest`` of a group of amounts, to be added up by :func:`money_total`."""
+    return [F.sum(exact_units(amount)).alias("_units"), F.sum(inexact_part(amount)).alias("_rest")]
+
+
+def money_total() -> Column:
+    """The exact sum over groups that carry :func:`money_parts`."""
+    return exact_total(F.sum("_units"), F.sum("_rest"))

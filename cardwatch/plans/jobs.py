@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
 from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.operators import features as feat
-from cardwatch.operators import metrics, prepare, reports, rollups, rules, serving
+from cardwatch.operators import accounts, incidents, metrics, prepare, reports, rollups, rules, serving
+from cardwatch.plans.loads import LoadedTable
 from cardwatch.session import fresh_dir, use_utc
 from cardwatch.sources import alerts, archive, frames
-from cardwatch.sources.tables import read_latest, read_table, write_plain_version, write_version
+from cardwatch.sources.tables import read_latest, read_table, staged, write_plain_version, write_version
 
 # Report instant and series range of the job defaults: the end of the data
 # week and the week itself.
@@ -87,6 +88,14 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{out}/transactions").select(*prepare.CLEAN_COLUMNS)
 
 
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landing day into a stored table and its merchant totals; report what each load changed."""
+    landed = _transactions(spark, folder)
+    table = LoadedTable(spark, fresh_dir(spark, "daily_load"))
+    table.load_new(landed)
+    return table.report()
+
+
 # --- features and rules --------------------------------------------------------
 
 def user_window_features(spark: SparkSession, folder: str,
@@ -173,7 +182,9 @@ def alert_reason(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_
     return rules.alerts_from_features(f, config).select("user_id", "window_start", "reason")
 
 
-def _alerts(spark: SparkSession, folder: str, config: RiskConfig) -> DataFrame:
+def _alerts(spark: SparkSession, folder: str, config: RiskConfig | None) -> DataFrame:
+    """Alerts under ``config``, else under the session's thresholds."""
+    config = config or RiskConfig.from_session(spark)
     return rules.alerts_from_features(_features(spark, folder, config), config)
 
 
@@ -182,7 +193,7 @@ def risk_alerts(spark: SparkSession, folder: str, config: RiskConfig | None = No
 
     Thresholds come from ``config``, else from the session's settings.
     """
-    return _alerts(spark, folder, config or RiskConfig.from_session(spark))
+    return _alerts(spark, folder, config)
 
 
 def risk_alerts_approx_devices(spark: SparkSession, folder: str,
@@ -261,13 +272,13 @@ def topic_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_risk_alerts(spark: SparkSession, folder: str,
-                         config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+                         config: RiskConfig | None = None) -> DataFrame:
     """Risk alerts over the whole topic history as the stream counts events, no watermark.
 
     Written partitioned by window day as a new version of the backfill table,
     which replaces the earlier output for readers.
     """
-    alerts = rules.risk_alerts(topic_events(spark, folder), config)
+    alerts = rules.risk_alerts(topic_events(spark, folder), config or RiskConfig.from_session(spark))
     out = fresh_dir(spark, "backfill_risk_alerts")
     write_version(alerts.withColumn("window_date", utc_date(F.col("window_start"))), out,
                   ["user_id", "window_start"], "window_date")
@@ -318,7 +329,7 @@ def ingest_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{out}/history").select(*alerts.HISTORY_COLUMNS)
 
 
-def alert_payload(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def alert_payload(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
     """Outgoing keyed JSON message of every risk alert."""
     return alerts.alert_payload(_alerts(spark, folder, config))
 
@@ -339,20 +350,40 @@ def user_risk_history(spark: SparkSession, folder: str, limit: int = 20) -> Data
     return serving.user_risk_history(history(spark, folder), limit)
 
 
+def _incidents(spark: SparkSession, folder: str, config: RiskConfig | None) -> tuple[DataFrame, DataFrame]:
+    """The incidents of the risk alerts, and the clean payments, both stored for several uses."""
+    payments = staged(clean(spark, folder), "payments")
+    alerts_ = rules.risk_alerts(payments, config or RiskConfig.from_session(spark))
+    return staged(incidents.merge_alerts(alerts_), "incidents"), payments
+
+
+def alert_incidents(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
+    """Overlapping alerts merged into incidents; their payments are stored as an evidence table."""
+    found, payments = _incidents(spark, folder, config)
+    root = fresh_dir(spark, "incident_evidence")
+    write_version(incidents.payments_behind(found, payments), root, [*incidents.EVIDENCE_KEY, "event_time"])
+    return incidents.alert_incidents(found, read_latest(spark, root))
+
+
+def merchant_alert_exposure(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
+    """Share of each merchant's daily payments that fall into risk alerts."""
+    return incidents.merchant_alert_exposure(*_incidents(spark, folder, config))
+
+
 # --- alert reports -------------------------------------------------------------------
 
-def alert_reason_daily(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def alert_reason_daily(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
     """Daily mix of alerts by reason: alerts, accounts, mean and top score."""
     return reports.alert_reason_daily(_alerts(spark, folder, config))
 
 
-def user_risk_summary(spark: SparkSession, folder: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def user_risk_summary(spark: SparkSession, folder: str, config: RiskConfig | None = None) -> DataFrame:
     """Per-account alert profile: count, first and last window, top score and reason."""
     return reports.user_risk_summary(_alerts(spark, folder, config))
 
 
 def alert_reconciliation(spark: SparkSession, folder: str,
-                         config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+                         config: RiskConfig | None = None) -> DataFrame:
     """Alerts missing from, unexpected in or different in the stored history."""
     return reports.alert_reconciliation(_alerts(spark, folder, config), history(spark, folder))
 
@@ -372,6 +403,12 @@ def device_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.device_accounts(clean(spark, folder))
 
 
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts connected through shared devices, on cards and on terminals, as groups."""
+    terminal = prepare.clean_transactions(read_table(spark, folder, "terminal_transactions"))
+    return accounts.linked_accounts(clean(spark, folder).union(terminal))
+
+
 def clean_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data quality of the landing: rejected rows per event day and reason."""
     return reports.clean_reject_counts(_transactions(spark, folder))
@@ -450,6 +487,15 @@ def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     return archive.conform_archive(rows, ["export_file"])
 
 
+def archive_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    """All exports merged into one archive that holds each payment once."""
+    use_utc(spark)
+    root = fresh_dir(spark, "consolidated_archive")
+    exports = archive.conform_archive(read_table(spark, folder, "archive_rows"), ["export_file", "exported_at"])
+    archive.write_consolidated(exports, root)
+    return read_latest(spark, root)
+
+
 def user_audit(spark: SparkSession, folder: str, user_id: str = "user_13") -> DataFrame:
     """Every archived row of one account, newest first."""
     return archive.user_audit(archive_scan(spark, folder), user_id)

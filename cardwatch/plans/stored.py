@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import metrics, rollups, serving
+from cardwatch.operators import accounts, metrics, rollups, serving
 from cardwatch.plans.jobs import store_alert_history, store_clean_transactions
-from cardwatch.session import use_utc
+from cardwatch.session import fresh_dir, use_utc
 from cardwatch.sources.alerts import parse_alert_messages
 from cardwatch.sources.tables import read_latest, read_table, write_version
 
@@ -73,3 +73,15 @@ def merchant_stats(spark: SparkSession, root: str, limit: int = 24) -> DataFrame
 def throughput_gauge_series(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The three throughput gauges every 10 seconds over the range."""
     return metrics.throughput_gauge_series(spark, transactions(spark, root), alerts(spark, root), start, end)
+
+
+def account_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's payments and alerts in one row."""
+    return accounts.account_overview(transactions(spark, root), alerts(spark, root))
+
+
+def overview_of_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the landed payments and alerts of ``folder``, then answer the account overview from the stored tables."""
+    root = fresh_dir(spark, "account_overview")
+    refresh(spark, folder, root)
+    return account_overview(spark, root)

@@ -18,11 +18,13 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.functions.ids import check_id_param, check_range_param
+from cardwatch.operators.hot_keys import join_table
+from cardwatch.sources.tables import staged, write_version
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -91,6 +93,38 @@ def user_audit(archive: DataFrame, user_id: str) -> DataFrame:
                    .orderBy(F.col("event_time").desc()))
 
 
+def consolidate(archive: DataFrame) -> DataFrame:
+    """Each payment of overlapping exports once, with the number of ``exports`` that hold it.
+
+    Rows that agree in account, merchant, amount, position and time are copies (NaN
+    equals NaN, -0.0 equals 0.0). Of a payment's exports one wins, and all its
+    copies stay as they are, since an export lists equal payments as often as they were
+    made: the export with most copies, then fewest absent currencies, then the latest.
+
+    ``archive`` has the archive columns, ``export_file`` and ``exported_at``.
+    """
+    def number(name: str) -> Column:
+        return F.when(F.isnan(name), F.lit(float("nan"))).otherwise(F.col(name) + F.lit(0.0)).alias(name)
+
+    copy = F.struct("user_id", "merchant_id", "event_time", *map(number, ("amount", "latitude", "longitude")))
+    rows = staged(archive.select("*", copy.alias("_copy")), "archive-copies")
+    of_export = rows.groupBy("_copy", "exported_at", "export_file").agg(
+        F.count("*").alias("n"), F.count_if(F.col("currency").isNull()).alias("absent"))
+    best = F.max(F.struct("n", -F.col("absent"), "exported_at", "export_file"))
+    chosen = of_export.groupBy("_copy").agg(best.alias("_best"), F.count("*").alias("exports"))
+    return (join_table(rows, chosen, "_copy")
+            .where("exported_at <=> _best.exported_at AND export_file <=> _best.export_file")
+            .select(*ARCHIVE_COLUMNS, "exports"))
+
+
+def write_consolidated(archive: DataFrame, root: str) -> str:
+    """Consolidate ``archive`` into a new version below ``root``, sorted by account and time for audits.
+
+    Returns the version's folder, which reads like any folder of exports.
+    """
+    return write_version(consolidate(archive), root, ["user_id", "event_time"])
+
+
 @dataclass(frozen=True)
 class ExportResult:
     path: str

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from cardwatch.session import fresh_dir
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a named input table in a folder of tables."""
@@ -35,6 +37,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for a job that uses it several times.
+
+    What follows reads files that outlive any executor instead of computing ``df`` again.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version(root: str) -> str:
     """Path of a new, unused version folder under a table root."""
     return f"{root.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"

@@ -64,3 +64,25 @@ def test_export_names_ranges_and_writes_empty(spark, tmp_dir):
 def test_empty_archive_folder(spark, tmp_dir):
     out = archive.read_archive_folder(spark, tmp_dir)
     assert out.count() == 0 and out.columns == ["export_file", *archive.ARCHIVE_COLUMNS]
+
+
+def test_consolidation_keeps_one_exports_copies(spark, tmp_dir):
+    import datetime as dt
+    from cardwatch.sources.tables import latest_version
+
+    t = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    row = lambda file, day, amount=5.0, currency="USD", user="u", lat=0.0: (
+        file, t + dt.timedelta(days=day), user, "m", amount, currency, f"from {file} {day}", lat, 1.0, t)
+    nan = float("nan")
+    rows = [row("a", 1), row("a", 1), row("b", 2),                                   # most copies
+            row("a", 1, 7.0, None), row("b", 1, 7.0), row("c", 0, 7.0),              # fewest absent, then latest
+            row("a", 1, nan, lat=0.0), row("b", 2, nan, lat=-0.0),                   # copies of each other
+            row("a", 1, user=None), row("b", 1, user=None)]                          # a tie up to the file name
+    archived = spark.createDataFrame(rows, "export_file string, exported_at timestamp, user_id string, merchant_id "
+                                           "string, amount double, currency string, location string, latitude double, "
+                                           "longitude double, event_time timestamp")
+    for _ in range(2):  # a rerun replaces the archive
+        archive.write_consolidated(archived, tmp_dir)
+    found = archive.read_archive_folder(spark, latest_version(spark, tmp_dir)).collect()
+    assert sorted(r.location for r in found) == ["from a 1", "from a 1", "from b 1", "from b 1", "from b 2"]
+    assert sorted(r.exports for r in archive.consolidate(archived).collect()) == [2, 2, 2, 2, 3]

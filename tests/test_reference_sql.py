@@ -2,11 +2,12 @@
 
 import pytest
 
-from cardwatch.plans import jobs
+from cardwatch.plans import jobs, stored
 from cardwatch.plans.reference_sql import reference_sql, reference_sql_names
 from frames import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
-FRAGMENTS = {"scored_windows"}
+FRAGMENTS = {"scored_windows", "incidents"}
+STORED = {"account_overview": stored.overview_of_landed}
 NAMES = [n for n in reference_sql_names() if n not in FRAGMENTS]
 FLAGSHIP = ["clean_transactions", "risk_alerts", "rule_backtest", "ingest_alert_messages",
             "merge_hourly_partials", "throughput_gauge_series"]
@@ -15,7 +16,8 @@ FLAGSHIP = ["clean_transactions", "risk_alerts", "rule_backtest", "ingest_alert_
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_rows(spark, name):
     folder = data_dir("odd")
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)),
+    job = STORED.get(name) or getattr(jobs, name)
+    assert_same_rows(spark_rows(job(spark, folder)),
                      duckdb_rows(reference_sql(name), folder))
 
 
