@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwatch.functions.money import MONEY_SCALE, money_parts
-from cardwatch.functions.timecols import utc_date
+from cardwatch.functions.timecols import event_time_from_ms, utc_date
 from cardwatch.operators import prepare, rollups
 from cardwatch.sources.tables import commit, committed
 
@@ -100,8 +100,10 @@ class LoadedTable:
                             & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
         accepted, rejects = prepare.check_rows(rows)
         accepted = accepted.select(*prepare.CLEAN_COLUMNS, *prepare.LANDED_ORDER)
-        landed_rows = rows.count()
-        touched = {r.event_date.isoformat() for r in accepted.select("event_date").distinct().collect()}
+        event_day = F.when(prepare.reject_reason().isNull(), utc_date(event_time_from_ms("timestamp_ms")))
+        tally = {r.day: r["count"] for r in rows.groupBy(event_day.alias("day")).count().collect()}
+        rejected = tally.pop(None, 0)
+        touched = {d.isoformat() for d in tally}
         records = self._records()
         before = self._days(records)
         folder = f"{day.isoformat()}-{uuid.uuid4().hex}"
@@ -109,7 +111,8 @@ class LoadedTable:
         schema = accepted.schema
         stored = self._read("transactions", {d: k for d, k in before.items() if d in touched}, schema)
         _write(_merge(stored, accepted), f"{self.root}/transactions/load={folder}")
-        rejects.write.parquet(f"{self.root}/rejects/load={folder}")
+        if rejected:
+            rejects.write.parquet(f"{self.root}/rejects/load={folder}")
 
         written = self._read("transactions", {d: Day(folder, 0, 0, 0.0) for d in touched},
                              StructType(list(schema.fields)).add("change", "string"))
@@ -121,8 +124,7 @@ class LoadedTable:
         days = {r.event_date.isoformat(): [r.rows, int(r._units or 0), r._rest or 0.0] for r in sums}
         after = before | {d: Day(folder, *kept) for d, kept in days.items()}
         amount = sum(d.units for d in after.values()) / MONEY_SCALE + sum(d.rest for d in after.values())
-        rejected = self.spark.read.schema(rejects.schema).parquet(f"{self.root}/rejects/load={folder}").count()
-        report = [landed_rows, rejected, sum(r.new for r in sums), sum(r.replaced for r in sums), len(touched),
+        report = [sum(tally.values()) + rejected, rejected, sum(r.new for r in sums), sum(r.replaced for r in sums), len(touched),
                   sum(d.rows for d in after.values()), amount]
         commit(self.spark, f"{self.root}/_commits", number=len(records), load_date=day.isoformat(), load=folder,
                days=json.dumps(days), report=json.dumps(report), schema=schema.json())
