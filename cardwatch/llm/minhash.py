@@ -12,7 +12,7 @@ shingle's ranks under all shifts is one contiguous copy.
 3. The families' full shingle sets are compared exactly. Links found there,
    and only they, make the components.
 
-Where many classes meet in one bucket or family, each is dealt to a block, and
+Where many classes, or large ones, meet in one bucket or family, each is dealt to a block, and
 each pair of blocks is one piece of work, so that no task holds them all.
 Within a piece, the first class is compared with all others; of the rest, only
 those not yet in its component are. That finds every component without
@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.components import components
 from cardwatch.llm.tables import key_starts, runs, stored
 from cardwatch.llm.words import WordHashes
+from cardwatch.operators.components import components
+from cardwatch.operators.hot_keys import join_table
 
 WORDS = 5
 SIMILAR = 75  # per cent
@@ -40,6 +41,7 @@ PLACES = 1 << 20
 #: Signatures that agree on less than this share belong to sets less than 75 % alike, by over four deviations.
 LOOKS_ALIKE = 0.6
 BLOCK = 2_000
+BLOCK_BYTES = 8 << 20
 
 
 def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
@@ -88,24 +90,32 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 digests.append(None), looks.append(None), bands.append(None)
                 continue
             ranks = signature(found, scatter, shifted)
-            digests.append(blake2b(found.tobytes(), digest_size=16).digest())
+            digests.append(digest_of(found))
             looks.append(ranks.astype(np.uint8).tobytes())
             keys = (ranks.reshape(BANDS, ROWS).astype(np.uint64) * weights).sum(axis=1)
             keys ^= keys >> np.uint64(29)
             bands.append((keys * weights[:, 0]).view(np.int64))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
-                               "digest": pa.array(digests, pa.binary()), "looks": pa.array(looks, pa.binary()),
+                               "text_key": batch.column("text_key"), "digest": pa.array(digests, pa.binary()), "looks": pa.array(looks, pa.binary()),
                                "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
-def in_blocks(members: DataFrame, key: str) -> DataFrame:
+def digest_of(found: np.ndarray) -> bytes:
+    """Names a set of shingles."""
+    return blake2b(found.tobytes(), digest_size=16).digest()
+
+
+def in_blocks(members: DataFrame, key: str, payload: str | None = None) -> DataFrame:
     """``members`` with the pair of blocks (``i``, ``j``) of each piece of work they take part in.
 
-    ``members`` has ``key``, ``node`` and more. A key of up to ``BLOCK`` members
-    is one piece; of a larger one, each pair of blocks is.
+    ``members`` has ``key``, ``node`` and more. A key of up to ``BLOCK`` members, with
+    up to ``BLOCK_BYTES`` in the column ``payload``, is one piece; of a larger one,
+    each pair of blocks is.
     """
-    sizes = (members.groupBy(key).count().where("count > 1")
-             .select(key, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+    size = F.sum(F.octet_length(payload)) if payload else F.lit(0)
+    sizes = (members.groupBy(key).agg(F.count("*").alias("count"), size.alias("size")).where("count > 1")
+             .select(key, F.ceil(F.greatest(F.col("count") / BLOCK, F.col("size") / BLOCK_BYTES)).cast("int")
+                     .alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
                       .otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own"))))
@@ -179,12 +189,50 @@ def _share_shingles(rows: pa.Table) -> Callable:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each class; a text that only shares its ``doc_id`` with the class is left out."""
     hashes = WordHashes()
     for batch in batches:
         hashes.trim()
-        sets = [shingles(t.as_py(), hashes).tobytes() for t in batch.column("text")]
-        yield pa.record_batch({"family": batch.column("family"), "node": batch.column("node"),
-                               "shingles": pa.array(sets, pa.large_binary())})
+        for k in range(0, batch.num_rows, 500):
+            rows = batch.slice(k, 500)
+            sets = [shingles(t.as_py(), hashes) for t in rows.column("text")]
+            own = pa.array([digest_of(s) == d.as_py() for s, d in zip(sets, rows.column("digest"))], pa.bool_())
+            yield pa.record_batch({"family": rows.column("family"), "node": rows.column("node"),
+                                   "shingles": pa.array([s.tobytes() for s in sets], pa.large_binary())}).filter(own)
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicates` with ``text_key``, a hash of the row's text."""
+    prints = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        _fingerprints, "doc_id long, n_shingles long, text_key long, digest binary, looks binary, bands array<long>"),
+        "prints")
+    known = prints.where("digest is not null and doc_id is not null")
+    # A class has a number of its own, since rows with one doc_id may belong to several.
+    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+                     .withColumn("node", F.monotonically_increasing_id()), "classes")
+    alone = known.join(classes, ["digest", "doc_id"]).dropDuplicates(["node"])
+    buckets = alone.select("node", F.explode("bands").alias("band"))
+    meeting = in_blocks(buckets, "band").join(alone.select("node", "looks"), "node")
+    order = ["band", "i", "j"]
+    candidates = (meeting.repartition(*order).sortWithinPartitions(*order, "node")
+                  .select(*order, "node", "looks").mapInArrow(_links(_look_alike, "band"), "a long, b long"))
+    families = components(candidates).withColumnRenamed("component", "family").join(classes, "node")
+    # The families grow with the corpus: they are joined by key at every size, never broadcast.
+    texts = docs.select("doc_id", "text").join(families.hint("merge"), "doc_id")
+    sets = stored(texts.select("family", "node", "digest", "text").mapInArrow(
+        _full_sets, "family long, node long, shingles binary").dropDuplicates(["node"]), "sets")
+    order = ["family", "i", "j"]
+    verified = (in_blocks(sets, "family", "shingles").repartition(*order).sortWithinPartitions(*order, "node")
+                .select(*order, "node", "shingles").mapInArrow(_links(_share_shingles, "family"), "a long, b long"))
+    grouped = stored(classes.join(components(verified), "node", "left")
+                     .select("digest", "doc_id", F.coalesce("component", "node").alias("group")), "groups")
+    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    final = join_table(grouped, smallest, "group").select("digest", "component_id")
+    columns = ["doc_id", "n_shingles", "text_key"]
+    has_id = F.col("doc_id").isNotNull()
+    return (join_table(known, final, "digest").select(*columns, "component_id")
+            .union(prints.where("digest is null or doc_id is null").select(*columns, "doc_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), ~has_id)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -200,37 +248,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that share a ``doc_id`` but not a text are judged by their own texts. Other
     columns are ignored.
     """
-    prints = stored(docs.select("doc_id", "text").mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, digest binary, looks binary, bands array<long>"), "prints")
-    known = prints.where("digest is not null and doc_id is not null")
-    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
-    alone = (known.withColumnRenamed("doc_id", "node").join(classes, ["digest", "node"], "left_semi")
-             .dropDuplicates(["node", "digest"]))
-    buckets = alone.select("node", F.explode("bands").alias("band"))
-    meeting = in_blocks(buckets, "band").join(alone.select("node", "looks"), "node")
-    order = ["band", "i", "j"]
-    candidates = (meeting.repartition(*order).sortWithinPartitions(*order, "node")
-                  .select(*order, "node", "looks").mapInArrow(_links(_look_alike, "band"), "a long, b long"))
-    families = components(candidates).withColumnRenamed("component", "family")
-    # The families grow with the corpus: they are joined by key at every size, never broadcast.
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(families.hint("merge"), "node")
-    sets = stored(texts.select("family", "node", "text").mapInArrow(
-        _full_sets, "family long, node long, shingles binary").distinct(), "sets")
-    order = ["family", "i", "j"]
-    verified = (in_blocks(sets, "family").repartition(*order).sortWithinPartitions(*order, "node")
-                .select(*order, "node", "shingles").mapInArrow(_links(_share_shingles, "family"), "a long, b long"))
-    linked = components(verified)
-    final = (classes.join(linked, "node", "left")
-             .select("digest", F.coalesce("component", "node").alias("component")))
-    component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component"))
-    return (prints.select("doc_id", "n_shingles", "digest").join(final, "digest", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    return _components(docs).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, with all its columns; repeated rows of it count once."""
-    dropped = (near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
-               .agg(F.bool_or("kept").alias("kept")).where("not kept").select("doc_id"))
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti")
-    return named.dropDuplicates(["doc_id", "text"]).select(docs.columns).union(docs.where("doc_id is null"))
+    text_key = F.xxhash64("text")
+    dropped = (_components(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+               .distinct())
+    stays = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (text_key == F.col("_key")), "left_anti")
+    return (stays.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+            .union(stays.where("doc_id is null")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 100_000
 
 
 class WordHashes(dict):

@@ -3,7 +3,6 @@ import re
 from itertools import combinations
 
 from cardwatch.llm import minhash
-from cardwatch.llm.components import components
 
 
 def shingle_set(text):
@@ -86,10 +85,8 @@ def test_no_documents(spark, make_docs):
     assert minhash.drop_near_duplicates(make_docs([])).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
-    chain = [(k, k + 1) for k in range(100, 140)]
-    links = chain + [(7, k) for k in range(8, 30)] + [(3, 3), (29, 2)]
-    rows = components(spark.createDataFrame(links, "a long, b long")).collect()
-    expected = {k: 100 for k in range(100, 141)} | {k: 2 for k in [2, *range(7, 30)]}
-    assert {r.node: r.component for r in rows} == expected
-    assert len(rows) == len(expected)
+def test_texts_that_share_an_id_are_judged_by_themselves(spark, make_docs):
+    text = " ".join(f"w{k}" for k in range(40))
+    other = " ".join(f"v{k}" for k in range(40))
+    kept = minhash.drop_near_duplicates(make_docs([(1, text), (2, text + " more"), (2, other), (3, other + " more")]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (2, other)]
