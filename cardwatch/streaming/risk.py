@@ -106,8 +106,10 @@ class LateRows(StreamingQueryListener):
         self.running -= 1
 
     def total(self, seconds: float = 30) -> int:
-        """The count once all events of ended streams have arrived."""
+        """The count once all events of ended streams have arrived; an error if they don't in ``seconds``."""
         end = time.monotonic() + seconds
-        while self.running and time.monotonic() < end:
+        while self.running:
+            if time.monotonic() > end:
+                raise TimeoutError(f"{self.running} streams have not reported their end in {seconds} s")
             time.sleep(0.05)
         return self.rows
