@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Runs of letters; a longer run is taken as several words.
-WORD = re.compile(r"[^\W\d_]{1,24}")
-WIDEST = 10
-SAMPLE_DOCUMENTS = 6_000
+WORD = re.compile(r"[^\W\d_]+")
+SECTION = 32  # letters of a word taken at once
+SAMPLE_DOCUMENTS = 1_500  # of each language
 PASSES = 4
 SMOOTHING = 0.1
 NONE, UNKNOWN = 0, 1
@@ -36,7 +35,7 @@ def vocabulary(path: str) -> dict[str, int]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(k).replace("▁", " ").lower() for k in range(model.get_piece_size())
               if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k)))
-    return {p: k + 2 for k, p in enumerate(dict.fromkeys(p for p in pieces if len(p) <= WIDEST))}
+    return {p: k + 2 for k, p in enumerate(dict.fromkeys(pieces))}
 
 
 def words_of(text: str | None) -> list[str]:
@@ -45,29 +44,57 @@ def words_of(text: str | None) -> list[str]:
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
-def _spans(words: list[str], pieces: dict[str, int]) -> np.ndarray:
-    """Piece numbers of equally long words: ``[word, end, length - 1]``."""
-    size = len(words[0]) + 1
-    cuts = [(j, j - i - 1, slice(i, j)) for j in range(1, size + 1) for i in range(max(0, j - WIDEST), j)]
+def widest(pieces: dict[str, int]) -> int:
+    """The length of the longest piece."""
+    return max(map(len, pieces), default=1)
+
+
+def _spans(words: list[str], pieces: dict[str, int], width: int, start: int, end: int) -> np.ndarray:
+    """Numbers of the pieces that end after each of the letters ``start`` to ``end``: ``[word, letter, length - 1]``."""
+    cuts = [(j, j - i, slice(i, j + 1)) for j in range(start, end) for i in range(max(0, j + 1 - width), j + 1)]
     get, places = pieces.get, [s for _, _, s in cuts]
-    flat = np.array([get(w[s], NONE) for w in (" " + w for w in words) for s in places], dtype=np.int32)
-    spans = np.zeros((len(words), size + 1, WIDEST), dtype=np.int32)
-    spans[:, [j for j, _, _ in cuts], [n for _, n, _ in cuts]] = flat.reshape(len(words), -1)
-    single = spans[:, 1:, 0]
+    flat = np.array([get(w[s], NONE) for w in words for s in places], dtype=np.int32)
+    spans = np.zeros((len(words), end - start, width), dtype=np.int32)
+    spans[:, [j - start for j, _, _ in cuts], [n for _, n, _ in cuts]] = flat.reshape(len(words), -1)
+    single = spans[:, :, 0]
     single[single == NONE] = UNKNOWN
     return spans
 
 
-def forward(spans: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Probability of every start of the words, ``[word, end, language]``; ``p`` is ``[piece, language]``."""
-    ahead = np.zeros((*spans.shape[:2], p.shape[1]))
-    ahead[:, 0] = 1
-    for j in range(1, spans.shape[1]):
-        for n in range(min(j, WIDEST)):
-            ahead[:, j] += ahead[:, j - n - 1] * p[spans[:, j, n]]
+def forward(spans: np.ndarray, p: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """Probability of every start of the words, ``[word, end, language]``; ``p`` is ``[piece, language]``.
+
+    The first ends, as many as a piece is wide, are those ``before`` the spans; without them the words begin here.
+    """
+    width = spans.shape[2]
+    ahead = np.zeros((len(spans), width + spans.shape[1], p.shape[1]))
+    if before is None:
+        ahead[:, width - 1] = 1
+    else:
+        ahead[:, :width] = before
+    for j in range(spans.shape[1]):
+        for n in range(width if before is not None else min(j + 1, width)):
+            ahead[:, width + j] += ahead[:, width + j - n - 1] * p[spans[:, j, n]]
     return ahead
 
 
+def log_probabilities(words: list[str], pieces: dict[str, int], width: int, p: np.ndarray) -> np.ndarray:
+    """Log probabilities of equally long words, ``[word, language]``.
+
+    Each section of a long word goes on from the ends of the one before, so pieces may cross its border;
+    scaling them in between keeps the product of many small numbers from vanishing.
+    """
+    words = [" " + w for w in words]
+    total, before = np.zeros((len(words), p.shape[1])), None
+    for start in range(0, len(words[0]), SECTION):
+        spans = _spans(words, pieces, width, start, min(start + SECTION, len(words[0])))
+        before = forward(spans, p, before)[:, -width:]
+        top = before.max(axis=1)
+        total += np.log(top)
+        before = before / top[:, None]
+    return total + np.log(before[:, -1])
+
+
 def by_length(words: list[str]) -> Iterator[list[str]]:
     words = sorted(words, key=len)
     start = 0
@@ -78,23 +105,27 @@ def by_length(words: list[str]) -> Iterator[list[str]]:
 
 
 def learn_pieces(counts: Counter, pieces: dict[str, int]) -> np.ndarray:
-    """Piece probabilities of one language from its word counts."""
-    size = len(pieces) + 2
+    """Piece probabilities of one language from its word counts; of long words, each section is learned by itself."""
+    parts = Counter()
+    for word, times in counts.items():
+        for k in range(0, len(word) + 1, SECTION):
+            parts[f" {word}"[k:k + SECTION]] += times
+    size, width = len(pieces) + 2, widest(pieces)
     p = np.full(size, 1 / size)
     p[NONE] = 0
-    groups = [(_spans(w, pieces), np.array([counts[x] for x in w], dtype=float)) for w in by_length(list(counts))]
+    groups = [(_spans(w, pieces, width, 0, len(w[0])), np.array([parts[x] for x in w], dtype=float))
+              for w in by_length(list(parts))]
     for _ in range(PASSES):
         expected = np.zeros(size)
         for spans, times in groups:
             ahead = forward(spans, p[:, None])[:, :, 0]
-            last = spans.shape[1] - 1
             behind = np.zeros_like(ahead)
-            behind[:, last] = times / ahead[:, last]
-            for j in range(last, 0, -1):
-                for n in range(min(j, WIDEST)):
-                    used = p[spans[:, j, n]] * behind[:, j]
-                    behind[:, j - n - 1] += used
-                    expected += np.bincount(spans[:, j, n], used * ahead[:, j - n - 1], size)
+            behind[:, -1] = times / ahead[:, -1]
+            for j in range(spans.shape[1] - 1, -1, -1):
+                for n in range(min(j + 1, width)):
+                    used = p[spans[:, j, n]] * behind[:, width + j]
+                    behind[:, width + j - n - 1] += used
+                    expected += np.bincount(spans[:, j, n], used * ahead[:, width + j - n - 1], size)
         expected[NONE] = 0
         p = (expected + SMOOTHING) / (expected.sum() + SMOOTHING * (size - 1))
         p[NONE] = 0
@@ -124,7 +155,7 @@ class WordScores:
     """Log probabilities of words in every language, each word computed once."""
 
     def __init__(self, p: np.ndarray, pieces: dict[str, int]):
-        self.p, self.pieces = p, pieces
+        self.p, self.pieces, self.width = p, pieces, widest(pieces)
         self.numbers: dict[str, int] = {}
         self.scores = np.zeros((max(1, MAX_SCORES // p.shape[1]), p.shape[1]), dtype=np.float32)
 
@@ -137,7 +168,8 @@ class WordScores:
                 self.scores = np.zeros((len(new), self.p.shape[1]), dtype=np.float32)
         for group in by_length(list(new)):
             start = len(self.numbers)
-            self.scores[start:start + len(group)] = np.log(forward(_spans(group, self.pieces), self.p)[:, -1])
+            self.scores[start:start + len(group)] = log_probabilities(
+                group, self.pieces, self.width, self.p)
             self.numbers.update(zip(group, range(start, start + len(group))))
 
 

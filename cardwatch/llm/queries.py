@@ -40,6 +40,13 @@ def in_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < bound)
 
 
+def in_sample_of_each(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows with each ``key``, or all if there are fewer, chosen by ``doc_id``."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    return rows.join(counts, key).where(share * F.col("_rows") < limit).select(*rows.columns)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, equal texts together."""
     return (shards.shard_documents(documents(spark, folder), SHARDS)
@@ -71,8 +78,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a third of the documents is never learned from."""
     docs = documents(spark, folder)
     pieces = tokenizer_file("piece_bpe_32k.model")
-    known = docs.where("doc_id is not null and lang is not null").where(fold(3) != 1)
-    model = language.learn(in_sample(known, language.SAMPLE_DOCUMENTS), pieces)
+    known = docs.select("doc_id", "lang", "text").where("doc_id is not null and lang is not null").where(fold(3) != 1)
+    model = language.learn(in_sample_of_each(known, "lang", language.SAMPLE_DOCUMENTS), pieces)
     return (language.identify(docs, model, pieces)
             .select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score"))
 

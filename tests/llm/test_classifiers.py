@@ -19,7 +19,7 @@ def all_segmentations(word, pieces, p):
     if not word:
         return 1.0
     total = 0.0
-    for n in range(1, min(len(word), language.WIDEST) + 1):
+    for n in range(1, len(word) + 1):
         k = pieces.get(word[:n], language.UNKNOWN if n == 1 else None)
         if k is not None:
             total += p[k] * all_segmentations(word[n:], pieces, p)
@@ -31,7 +31,7 @@ def test_forward_sums_all_segmentations(pieces_file):
     p = np.random.default_rng(1).random((len(pieces) + 2, 2))
     p[language.NONE] = 0
     scores = language.WordScores(p, pieces)
-    words = ["the", "nation", "übergabe", "x漢字", "a", "élan"]
+    words = ["the", "nation", "übergabe", "x漢字", "a", "élan", "government", "transportation"]
     scores.add(set(words))
     for w in words:
         for lang in (0, 1):
@@ -39,15 +39,39 @@ def test_forward_sums_all_segmentations(pieces_file):
             assert abs(scores.scores[scores.numbers[w], lang] - expected) < 1e-4
 
 
+def test_long_words_are_summed_over_all_segmentations(pieces_file):
+    pieces = language.vocabulary(pieces_file)
+    p = np.random.default_rng(2).random((len(pieces) + 2, 1)) / 100
+    p[language.NONE] = 0
+    scores = language.WordScores(p, pieces)
+    word = "donaudampfschifffahrtsgesellschaft" * 20  # made up; its probability is below the least double
+    scores.add({word})
+    # The same sum with exact integers instead of doubles, scaled by 2^60 for each letter.
+    numbers = [int(x * 2**60) for x in p[:, 0]]
+    ends = [1]
+    for j in range(1, len(word) + 2):
+        run = f" {word}"[:j]
+        ends.append(sum(ends[j - n] * numbers[k] << 60 * (n - 1) for n in range(1, min(j, 20) + 1)
+                        if (k := pieces.get(run[-n:], language.UNKNOWN if n == 1 else None)) is not None))
+    assert abs(scores.scores[0, 0] - (log(ends[-1]) - 60 * (len(word) + 1) * log(2))) < 0.01
+
+
+def test_sample_keeps_rare_languages(spark):
+    rows = spark.createDataFrame([(k, "en" if k % 500 else "is", "text") for k in range(5000)],
+                                 "doc_id long, lang string, text string")
+    found = {r.lang: r["count"] for r in queries.in_sample_of_each(rows, "lang", 100).groupBy("lang").count().collect()}
+    assert found["is"] == 10 and 60 < found["en"] < 140
+
+
 def test_learning_raises_the_likelihood(pieces_file, monkeypatch):
     pieces = language.vocabulary(pieces_file)
-    counts = Counter({"station": 30, "nation": 20, "ration": 12, "at": 40, "on": 9})
+    counts = Counter({"station": 3000, "nation": 2000, "ration": 1200, "at": 4000, "on": 900})
 
     def likelihood(passes):
         monkeypatch.setattr(language, "PASSES", passes)
         scores = language.WordScores(language.learn_pieces(counts, pieces)[:, None], pieces)
         scores.add(set(counts))
-        return sum(n * scores.scores[scores.numbers[w], 0] for w, n in counts.items())
+        return sum(n * float(scores.scores[scores.numbers[w], 0]) for w, n in counts.items())
     assert likelihood(1) < likelihood(2) < likelihood(5)
 
 
