@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import stored
+
 EDIT_SHARE = 0.06
 LEAST_CHARS = 40  # of an item that may begin or end within a word
 ITEM_BYTES = 4 << 20
@@ -123,14 +125,14 @@ class Matcher:
         return found
 
 
-def _slices(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items in slices of at most about ``ITEM_BYTES``."""
+def _slices(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The distinct items in slices of at most about ``ITEM_BYTES``, each with whether it is the last."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // ITEM_BYTES)
     for k in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        yield sorted((r.item_id, t) for r in rows if (t := normal(r.text)))
+        yield sorted((r.item_id, t) for r in rows if (t := normal(r.text))), k == count - 1
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
@@ -140,7 +142,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     of under 40 characters are found as whole words only. Items without an id
     are left out. Null and empty texts match nothing. Repeated
     documents are reported once per row. A benchmark too large for one task's
-    memory is taken slice by slice, each against all documents.
+    memory is taken slice by slice, each against all documents; results are
+    stored in between, so neither the driver nor a task holds two slices.
     """
     def finder(items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,14 +159,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
 
     columns = "doc_id long, item_id long, distance int"
     found = docs.sparkSession.createDataFrame([], columns)
-    for items in _slices(benchmark):
+    for items, last in _slices(benchmark):
         if items:
-            found = found.union(docs.select("doc_id", "text").mapInArrow(finder(items), columns))
+            part = docs.select("doc_id", "text").mapInArrow(finder(items), columns)
+            found = found.union(part if last else stored(part, "leaks"))
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
+    """The documents in which no benchmark item is found, with all their columns.
+
+    Documents with a null or empty text stay.
+    """
     def filter_by(items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(items, edit_share)
@@ -172,7 +179,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
                                             pa.bool_()))
         return run
 
-    for items in _slices(benchmark):
+    for items, last in _slices(benchmark):
         if items:
             docs = docs.mapInArrow(filter_by(items), docs.schema)
+            docs = docs if last else stored(docs, "without-leaks")
     return docs
