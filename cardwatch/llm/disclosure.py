@@ -41,7 +41,51 @@ PATTERNS = {
 }
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"[\p{L}\p{N}]{3,}+"
-SPANS = "array<struct<start:int,end:int,value:string>>"
+SPAN = "struct<start:int,end:int,value:string>"
+MENTIONS = "array<struct<start:int,kind:int,end:int,value:string,left:string,right:string>>"
+BLOCK = 256  # values in a list before the next one begins
+CHUNK = 4096  # characters
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _in_turn(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The values that ``step`` makes of the items from left to right, without nulls.
+
+    ``step`` gets the position reached and an item; it returns the next position and a value of type
+    ``kind``. Appending copies a list, so values are gathered in blocks, which keeps long lists cheap.
+    """
+    nothing = F.array().cast(f"array<{kind}>")
+
+    def append(s: Column, item: Column) -> Column:
+        at, value = step(s["at"], item)
+        return F.struct(at.alias("at"), F.array_append(s["values"], value).alias("values"))
+
+    def gather(items: Column) -> Column:
+        def block(s: Column, k: Column) -> Column:
+            values = F.aggregate(F.slice(items, k * BLOCK + 1, F.lit(BLOCK)),
+                                 F.struct(s["at"].alias("at"), nothing.alias("values")), append)
+            return _with(values, lambda v: F.struct(
+                v["at"].alias("at"), F.array_append(s["blocks"], v["values"]).alias("blocks")))
+        state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+        last = F.floor(F.size(items) / BLOCK).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last), state, block, lambda s: F.flatten(s["blocks"]))
+    return F.filter(_with(items, gather), lambda v: v.isNotNull())
+
+
+def _chunks(text: Column) -> Column:
+    """A text in chunks, so that a part deep inside is reached without walking there from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+
+def _cut(chunks: Column, start: Column, length: Column) -> Column:
+    """``length`` characters of a text in chunks."""
+    first = F.floor(start / CHUNK).cast("int")
+    last = F.floor((start + length) / CHUNK).cast("int")
+    return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start - first * CHUNK + 1, length)
 
 
 def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
@@ -49,17 +93,13 @@ def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | Non
     # What lies between the matches gives their places.
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(s: Column, part: Column) -> Column:
-        start = s["at"] + part["gap"]
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + part["gap"]
         end = start + F.length(part["value"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        spans = F.array_append(s["spans"], span)
-        if wanted:
-            spans = F.when(wanted(part["value"]), spans).otherwise(s["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-    return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), state, step, lambda s: s["spans"])
+        return end, F.when(wanted(part["value"]), span) if wanted else span
+    return _in_turn(F.filter(parts, lambda p: p["value"].isNotNull()), SPAN, step)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -97,18 +137,28 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, F.lower))
 
 
-def _replaced(text: Column, spans: Column, labels: list[str]) -> Column:
-    """``text`` with the label of its kind in place of every span; of overlapping spans the first counts."""
-    labels = F.array(*map(F.lit, labels))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def _replaced(text: Column, spans: Column, labels: list[str] | None = None) -> Column:
+    """``text`` with the label of its kind in place of every span; of overlapping spans the first counts.
 
-    def step(s: Column, span: Column) -> Column:
-        parts = F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, span["start"] - s["at"]),
-                                             F.get(labels, span["kind"])))
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= s["at"], parts).otherwise(s["parts"]).alias("parts"))
-    return F.aggregate(spans, state, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    Without labels, blanks take the place of every character in a span.
+    """
+    end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("kind"), F.length(text).alias("end"))
+    places = F.concat(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))), F.array(end))
+
+    def join(chunks: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            free = span["start"] >= at
+            before = _cut(chunks, at, span["start"] - at)
+            if labels:
+                label = F.coalesce(F.get(F.array(*map(F.lit, labels)), span["kind"]), F.lit(""))
+                part = F.when(free, F.concat(before, label))
+            else:
+                blanks = F.repeat(F.lit(" "), span["end"] - F.greatest(at, span["start"]))
+                part = F.when(free, F.concat(before, blanks)).otherwise(blanks)
+            return F.greatest(at, span["end"]), part
+        return F.array_join(_in_turn(places, "string", step), "")
+    return _with(_chunks(text), join)
 
 
 def mark(docs: DataFrame) -> DataFrame:
@@ -117,11 +167,11 @@ def mark(docs: DataFrame) -> DataFrame:
     To be stored before use: ``row`` numbers the rows anew each time.
     """
     text = F.col("text")
-    around = F.transform("spans", lambda s: F.struct(
+    around = _with(_chunks(text), lambda chunks: F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-        F.substring(text, F.greatest(s["start"] - REACH, F.lit(0)) + 1,
-                    F.least(s["start"], F.lit(REACH))).alias("left"),
-        F.substring(text, s["end"] + 1, F.lit(REACH)).alias("right")))
+        _cut(chunks, F.greatest(s["start"] - REACH, F.lit(0)), F.least(s["start"], F.lit(REACH))).alias("left"),
+        _cut(chunks, s["end"], F.lit(REACH)).alias("right"))))
+    around = F.when(F.size("spans") == 0, F.array().cast(MENTIONS)).otherwise(around)
     rest = F.when(F.size("spans") == 0, text).otherwise(_replaced(text, F.col("spans"), [" "] * len(KINDS)))
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .select("doc_id", "text", personal_spans(text).alias("spans"))
@@ -171,7 +221,9 @@ def _with_spans(docs: DataFrame, marked: DataFrame) -> DataFrame:
     about = (marked.select("key", base.alias("base")).join(terms, "key", "left")
              .where((F.size("base") > 0) | F.col("terms").isNotNull()).dropDuplicates(["key"]))
     text = F.col("d.text")
-    places = F.transform(matches(text, TERM, lambda w: F.array_contains("f.terms", F.lower(w))), lambda s: F.struct(
+    # Terms are looked for outside the pattern spans only, as they were counted.
+    outside = F.when(F.size("f.base") > 0, _replaced(text, F.col("f.base"))).otherwise(text)
+    places = F.transform(matches(outside, TERM, lambda w: F.array_contains("f.terms", F.lower(w))), lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end")))
     same = _key("d.doc_id", F.coalesce(text, F.lit(""))) == F.col("f.key")
     # The texts grow with the corpus: they are joined by key at every size.
@@ -181,9 +233,8 @@ def _with_spans(docs: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def _all_spans(spans: Column, terms: Column) -> Column:
-    """Pattern spans and the disclosing terms outside them, by start, then kind."""
-    free = F.filter(terms, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return F.when(terms.isNull(), spans).otherwise(F.array_sort(F.concat(spans, free)))
+    """Pattern spans and disclosing terms by start, then kind."""
+    return F.when(terms.isNull(), spans).otherwise(F.array_sort(F.concat(spans, terms)))
 
 
 def _written(spans: Column) -> Column:

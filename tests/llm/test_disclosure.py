@@ -1,3 +1,5 @@
+import math
+import random
 import re
 
 from cardwatch.llm import disclosure
@@ -97,3 +99,43 @@ def test_main_path_has_no_python(spark, make_docs):
     plan = run(make_docs([(1, "a@b.c")]))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
     assert "CartesianProduct" not in plan
+
+
+def test_disclosing_terms_equal_a_plain_count(spark, make_docs):
+    # Made-up documents, short enough that all of a text surrounds its address; some names keep to one address.
+    rng = random.Random(3)
+    words = [f"word{k}" for k in range(25)]
+    rows = []
+    for k in range(300):
+        person = rng.randrange(12)
+        text = rng.sample(words, 4)
+        if person < 6:
+            text += [f"p{person}@sea.example"] + ([f"name{person}"] if rng.random() < 0.9 else [])
+        elif rng.random() < 0.2:
+            text += [f"name{person - 6 if rng.random() < 0.3 else 2}"]
+        rng.shuffle(text)
+        rows.append((k, " ".join(text)))
+    texts = [t for _, t in rows]
+    expected = set()
+    for entity in {w for t in texts for w in t.split() if "@" in w}:
+        having = [t for t in texts if entity in t.split()]
+        for term in {w for t in having for w in t.split() if "@" not in w}:
+            both = [t for t in having if term in t.split()]
+            revealed = math.log(len(texts) * len(both) / (len(having) * sum(term in t.split() for t in texts)))
+            if (len(set(both)) >= disclosure.LEAST_CONTEXTS
+                    and revealed >= disclosure.DISCLOSED * math.log(len(texts) / len(having))):
+                expected.add(term)
+    marked = stored(disclosure.mark(make_docs(rows)), "marked")
+    assert {r.term for r in disclosure.disclosing_terms(marked).collect()} == expected
+    assert 2 <= len(expected) < 6
+
+
+def test_long_texts_and_columns_with_known_names(spark):
+    # A made-up log with 20,000 addresses; its other columns have names that the steps use themselves.
+    log = "".join(f"{'é ' * (k % 50)} u{k}@x.example 10.0.0.{k % 200}\n" for k in range(20_000))
+    docs = spark.createDataFrame([(1, log, "a", 2, "b"), (2, None, "c", 3, None)],
+                                 "doc_id long, text string, spans string, key int, terms string")
+    assert {r.doc_id: r.base for r in run(docs).collect()} == {1: expected(log), 2: ""}
+    clean = {r.doc_id: r for r in disclosure.sanitise(docs, stored(disclosure.mark(docs), "marked")).collect()}
+    found = re.sub(r"10\.0\.0\.[0-9]+", "[IP]", re.sub(r"u[0-9]+@x\.example", "[EMAIL]", log))
+    assert clean[1].text == found and (clean[1].spans, clean[1].key, clean[1].terms) == ("a", 2, "b")
