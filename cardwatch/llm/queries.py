@@ -41,10 +41,14 @@ def in_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def in_sample_of_each(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` of the rows with each ``key``, or all if there are fewer, chosen by ``doc_id``."""
+    """About ``limit`` of the rows with each ``key``, or all if there are fewer, chosen by ``doc_id``.
+
+    For keys with few values, such as languages: their counts go to every task, so no text is shuffled before
+    the choice.
+    """
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
-    return rows.join(counts, key).where(share * F.col("_rows") < limit).select(*rows.columns)
+    return rows.join(F.broadcast(counts), key).where(share * F.col("_rows") < limit).select(*rows.columns)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
