@@ -1,10 +1,10 @@
 """Parquet archive exports and their audit reads.
 
 An export holds eight columns of the transactions of a time range, newest
-first, and is named by that range, so exports of different ranges never
-overwrite each other and rerunning a range replaces its own file. Exports
-overlap and carry no transaction id, so reads union all files by column name
-and keep every copy.
+first, and is named by that range. Every run writes to a new folder and records
+itself when done; of several runs for one range, readers take the last, so a rerun
+replaces an export without deleting it. Exports of different ranges overlap and
+carry no transaction id, so reads union all files by column name and keep every copy.
 
 Files in one archive folder may disagree on types (a decimal amount beside a
 double one) or lack a column. Reading the folder with one forced schema
@@ -15,7 +15,7 @@ is read with it and cast by value, and the groups are unioned by name.
 from __future__ import annotations
 
 import datetime as dt
-import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cardwatch.functions.ids import check_id_param, check_range_param
 from cardwatch.operators.hot_keys import join_table
-from cardwatch.sources.tables import staged, write_version
+from cardwatch.sources.tables import commit, committed, new_version, staged, write_version
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -38,6 +38,11 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE_SCHEMA.fields]
 
+#: Where finished export runs are recorded, and how the files of a run are found.
+RUNS = "_exports"
+RUN_PATH = re.compile(r"/(?P<run>v\d+-[0-9a-f]+)/(?P<name>[^/]+\.parquet)/[^/]+$")
+WRITE_ID = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+
 
 def conform_archive(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Select the archive columns by name, casting by value; absent columns become null."""
@@ -50,24 +55,44 @@ def conform_archive(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*cols)
 
 
+def _replaced(spark: SparkSession, folder: str, files: list[str]) -> list[str]:
+    """``files`` without those of exports that a later run replaced or that no run completed."""
+    done = committed(spark, f"{folder.rstrip('/')}/{RUNS}", "name string, run string")
+    last = {r.name: r.run for r in done.groupBy("name").agg(F.max("run").alias("run")).collect()} if done else {}
+    run_of = {f: RUN_PATH.search(f) for f in files}
+    return [f for f, found in run_of.items() if not found or last.get(found["name"]) == found["run"]]
+
+
+def schema_groups(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """``files`` grouped by schema.
+
+    Spark puts the id of a write into the names of its files, which all have one schema, so
+    one footer is read for each write, however many files it left.
+    """
+    writes: dict[str, list[str]] = {}
+    for path in files:
+        found = WRITE_ID.search(path)
+        writes.setdefault(found[1] if found else path, []).append(path)
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for paths in writes.values():
+        schema = spark.read.parquet(paths[0]).schema
+        groups.setdefault(schema.json(), (schema, []))[1].extend(paths)
+    return list(groups.values())
+
+
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every Parquet export in ``folder``, with its file name.
 
-    Listing and footer reads happen on the driver (metadata only); rows are
-    read by the executors, one scan per distinct file schema.
+    The driver lists names and reads one footer for each export; rows are read by
+    the executors, one scan for each distinct schema.
     """
     listing = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet")
                .load(folder).select("path"))
-    files = sorted(r.path for r in listing.collect())
-    groups: dict[str, list[str]] = {}
-    for path in files:
-        schema = spark.read.parquet(path).schema
-        groups.setdefault(schema.json(), []).append(path)
+    files = _replaced(spark, folder, sorted(r.path for r in listing.collect()))
     parts = []
-    for schema_json, paths in groups.items():
-        schema = T.StructType.fromJson(json.loads(schema_json))
+    for schema, paths in schema_groups(spark, files):
         df = spark.read.schema(schema).parquet(*paths)
         parts.append(conform_archive(df.withColumn("_file", F.col("_metadata.file_path")),
                                      ["_file"]))
@@ -151,17 +176,20 @@ def recent_for_export(tx: DataFrame, now: dt.datetime, minutes: int) -> DataFram
 def export_recent(tx: DataFrame, folder: str, now: dt.datetime, minutes: int = 60) -> ExportResult:
     """Write the last ``minutes`` of transactions, newest first, as one export named by its range.
 
-    An empty range still writes a file with the eight columns. The row count
+    An empty range still writes a file with the eight columns. An earlier export
+    of the same range stays, but is no longer read with the folder. The row count
     is gathered while writing, through an observation, not by a second scan.
     """
     from pyspark.sql import Observation
 
     rows = recent_for_export(tx, now, minutes)
-    path = f"{folder.rstrip('/')}/{export_name(now - dt.timedelta(minutes=minutes), now)}"
+    name = export_name(now - dt.timedelta(minutes=minutes), now)
+    path = f"{new_version(folder)}/{name}"
     obs = Observation("export")
     # Observed above the sort, so the sort's sampling pass does not count rows too.
     (rows.orderBy(F.col("event_time").desc())
          .observe(obs, F.count(F.lit(1)).alias("records"))
-         .write.mode("overwrite").parquet(path))
+         .write.parquet(path))
+    commit(tx.sparkSession, f"{folder.rstrip('/')}/{RUNS}", name=name, run=path.split("/")[-2])
     records = obs.get.get("records", 0) if obs.get else 0
     return ExportResult(path, int(records), minutes)

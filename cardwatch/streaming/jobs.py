@@ -32,20 +32,19 @@ from cardwatch.sources.frames import (
     decoded_transactions,
     rejected_frames,
 )
-from cardwatch.sources.tables import write_version
+from cardwatch.streaming.segments import SegmentedTable
 from cardwatch.streaming.sinks import batch_path, read_batches, write_batch
 
 
 HISTORY_DDL = ("user_id string, window_start timestamp, window_end timestamp, total_amount double, "
                "transaction_count bigint, distinct_devices bigint, geo_spread_km double, "
-               "risk_score double, reason string, calculated_at timestamp, window_date date, "
-               "batch_id bigint")
+               "risk_score double, reason string, calculated_at timestamp, window_date date")
 
 
 LANDED_DDL = ("transaction_id string, user_id string, amount double, currency string, merchant_id string, "
               "location string, latitude double, longitude double, device_fingerprint string, "
               "timestamp_ms bigint, event_time timestamp, event_date date, kafka_partition int, "
-              "kafka_offset bigint, broker_ts timestamp, batch_id bigint")
+              "kafka_offset bigint, broker_ts timestamp")
 
 
 # --- late events ------------------------------------------------------------------------
@@ -124,68 +123,69 @@ def read_partials(spark: SparkSession, partials: str) -> DataFrame:
 
 # --- payment topic into the clean table ------------------------------------------------------
 
+def landed_payments(spark: SparkSession, landed: str) -> SegmentedTable:
+    """The clean payments of the topic: of a payment's copies, the last to arrive counts."""
+    key = ["event_date", *CLEAN_KEY]
+    return SegmentedTable(spark, landed, LANDED_DDL, "event_date", CLEAN_KEY,
+                          lambda rows: keep_latest(rows, key, ARRIVAL_ORDER))
+
+
 def frame_ingest_handler(schemas: Callable[[], WriterSchemas], landed: str, rejects: str):
     """Handler landing a batch of frames: decoded valid rows and every reject with its reason.
 
     ``schemas`` reads the registry; it is asked for every batch, so frames of
     a schema registered since the start decode too. Rows keep their arrival
-    coordinates, so compaction can let the last arrival win across batches.
+    coordinates, so the last arrival wins across batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_frames(batch, schemas()).persist()  # decoded once, written twice
         try:
             kept, bad = check_rows(decoded_transactions(decoded))
-            write_batch(kept.select(*CLEAN_COLUMNS, *ARRIVAL_ORDER[1:], "broker_ts"), landed,
-                        batch_id, ["event_date"])
             frame_bad = rejected_frames(decoded).select(*FRAME_KEY, "schema_id",
                                                         F.col("reason").alias("reject_reason"))
             row_bad = bad.select(*FRAME_KEY, "schema_id", "reject_reason")
             write_batch(frame_bad.unionByName(row_bad), rejects, batch_id)
+            landed_payments(batch.sparkSession, landed).append(
+                kept.select(*CLEAN_COLUMNS, *ARRIVAL_ORDER), batch_id)
         finally:
             decoded.unpersist()
     return handle
 
 
-def compact_clean_table(spark: SparkSession, landed: str, table_root: str) -> str:
-    """Write a new clean-table version from all landed batches: the last arrival wins per key."""
-    rows = read_batches(spark, landed, LANDED_DDL)
-    keys = ["event_date", *CLEAN_KEY]
-    latest = keep_latest(rows.repartitionByRange(*keys), keys, ARRIVAL_ORDER)
-    return write_version(latest.select(*CLEAN_COLUMNS), table_root, CLEAN_KEY, "event_date",
-                         presorted=True)
+def read_clean_payments(spark: SparkSession, landed: str) -> DataFrame:
+    """The clean transactions table as the stream has built it so far."""
+    return landed_payments(spark, landed).read().select(*CLEAN_COLUMNS)
 
 
 # --- alert topic into the history ----------------------------------------------------------
 
+def alert_segments(spark: SparkSession, history: str) -> SegmentedTable:
+    """The stored alert history."""
+    return SegmentedTable(spark, history, HISTORY_DDL, "window_date", [*ALERT_KEY, "calculated_at"])
+
+
 def alert_history_handler(spark: SparkSession, history: str, rejects: str):
     """Handler appending a batch's new alerts to the history; stored keys are never replaced.
 
     Within the batch the earliest copy per key wins; keys already stored by
-    an earlier batch are dropped with an anti-join against the history,
-    pruned to the window days the batch touches.
+    an earlier batch are dropped with an anti-join against the window days
+    that the batch touches.
     """
+    table = alert_segments(spark, history)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_alert_messages(batch).persist()  # parsed once, read three times
         try:
-            _append(parsed, batch_id)
+            fresh = alert_history(parsed)
+            days = [day.isoformat() for (day,) in fresh.select("window_date").distinct().collect()]
+            seen = table.before(batch_id, days).select(*ALERT_KEY)
+            write_batch(rejected_messages(parsed), rejects, batch_id)
+            table.append(fresh.join(seen, ALERT_KEY, "left_anti").select(*HISTORY_COLUMNS), batch_id)
         finally:
             parsed.unpersist()
-
-    def _append(parsed: DataFrame, batch_id: int) -> None:
-        fresh = alert_history(parsed)
-        days = [r[0] for r in fresh.select("window_date").distinct().collect()]
-        if days:
-            seen = (read_batches(spark, history, HISTORY_DDL)
-                    .where((F.col("batch_id") < batch_id) & F.col("window_date").isin(days))
-                    .select(*ALERT_KEY))
-            fresh = fresh.join(seen, ALERT_KEY, "left_anti")
-        rows = fresh.select(*HISTORY_COLUMNS).sortWithinPartitions(
-            "window_date", "user_id", "window_start", "calculated_at")
-        write_batch(rows, history, batch_id, ["window_date"])
-        write_batch(rejected_messages(parsed), rejects, batch_id)
     return handle
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The alert history written by the stream."""
-    return read_batches(spark, history, HISTORY_DDL).select(*HISTORY_COLUMNS)
+    return alert_segments(spark, history).read().select(*HISTORY_COLUMNS)

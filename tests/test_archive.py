@@ -52,7 +52,9 @@ def test_export_names_ranges_and_writes_empty(spark, tmp_dir):
     written = spark.read.parquet(res.path)
     assert written.columns == archive.ARCHIVE_COLUMNS and written.count() == 2
     again = archive.export_recent(tx, tmp_dir, NOW, 60)
-    assert again.path == res.path and spark.read.parquet(res.path).count() == 2
+    assert again.path.rsplit("/", 1)[1] == res.path.rsplit("/", 1)[1]
+    assert spark.read.parquet(res.path).count() == 2  # the earlier export stays as it was
+    assert archive.read_archive_folder(spark, tmp_dir).count() == 2  # but only the later one counts
     empty = archive.export_recent(tx, tmp_dir, NOW + dt.timedelta(days=30), 1)
     assert empty.records == 0
     assert spark.read.parquet(empty.path).columns == archive.ARCHIVE_COLUMNS
@@ -61,6 +63,18 @@ def test_export_names_ranges_and_writes_empty(spark, tmp_dir):
             archive.export_recent(tx, tmp_dir, NOW, bad)
 
 
+def test_one_footer_is_read_for_each_write(spark, tmp_dir):
+    forms = ["1 AS amount", "1.5D AS amount, 'u' AS user_id", "2.5D AS amount", "CAST(3 AS DECIMAL(9,2)) AS amount"]
+    for k, form in enumerate(forms * 2):
+        spark.sql(f"SELECT {form}").write.parquet(f"{tmp_dir}/{k}.parquet")
+    spark.range(8, numPartitions=8).selectExpr("4D AS amount").write.parquet(f"{tmp_dir}/many.parquet")
+    found = archive.read_archive_folder(spark, tmp_dir)
+    assert sorted(r.amount for r in found.collect()) == [1.0, 1.0, 1.5, 1.5, 2.5, 2.5, 3.0, 3.0, *[4.0] * 8]
+    assert found.where("user_id = 'u'").count() == 2
+    groups = archive.schema_groups(spark, found.inputFiles())
+    assert sorted(len(files) for _, files in groups) == [2, 2, 2, 10]
+
+
 def test_empty_archive_folder(spark, tmp_dir):
     out = archive.read_archive_folder(spark, tmp_dir)
     assert out.count() == 0 and out.columns == ["export_file", *archive.ARCHIVE_COLUMNS]
