@@ -253,9 +253,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, with all its columns; repeated rows of it count once."""
-    text_key = F.xxhash64("text")
     dropped = (_components(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
                .distinct())
-    stays = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (text_key == F.col("_key")), "left_anti")
+    stays = docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_key"]), "left_anti")
     return (stays.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
             .union(stays.where("doc_id is null")))

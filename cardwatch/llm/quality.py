@@ -118,7 +118,10 @@ def quality_counts(docs: DataFrame, rules: CompressionRules = CompressionRules()
 
 
 def keep_good(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns.
+
+    Null and empty texts have too few words and go.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([row[-1] for row in _measured(batch.column("text"), rules)], pa.bool_()))
