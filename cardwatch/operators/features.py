@@ -7,7 +7,9 @@ combined per (account, device, step), map-side and then across tasks; an
 account's busiest minute becomes one row per device.
 
 * Batch frames send these rows once to (account, hour), those near an hour
-  boundary to two hours, and form the windows inside each task.
+  boundary to two hours. Each task sorts them by time and forms the windows
+  while reading on, so its memory holds events and never their windows, of
+  which a sparse account has ten for each event.
 * Streams combine per (account, device, window) and then per (account,
   window), both under the watermark, so no state row holds a set of devices.
 
@@ -17,7 +19,7 @@ HyperLogLog++ sketch of bounded size per window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_CONFIG, RiskConfig
@@ -45,16 +47,15 @@ def _event_aggregates() -> list[Column]:
     ]
 
 
-def _merged_aggregates(devices: Column) -> list[Column]:
-    """The same for a window, from the groups in it."""
-    return [
-        F.sum("_units").alias("_units"), F.sum("_rest").alias("_rest"),
-        F.sum("_events").alias("transaction_count"), devices.alias("distinct_devices"),
-        F.max("max_amount").alias("max_amount"),
-        F.min("_lat_min").alias("_lat_min"), F.max("_lat_max").alias("_lat_max"),
-        F.min("_lon_min").alias("_lon_min"), F.max("_lon_max").alias("_lon_max"),
-        F.min("_t_min").alias("_t_min"), F.max("_t_max").alias("_t_max"),
-    ]
+def _merged_aggregates() -> dict[str, Column]:
+    """The same for a window, from the groups in it; devices are counted apart."""
+    return {
+        "_units": F.sum("_units"), "_rest": F.sum("_rest"), "transaction_count": F.sum("_events"),
+        "max_amount": F.max("max_amount"),
+        "_lat_min": F.min("_lat_min"), "_lat_max": F.max("_lat_max"),
+        "_lon_min": F.min("_lon_min"), "_lon_max": F.max("_lon_max"),
+        "_t_min": F.min("_t_min"), "_t_max": F.max("_t_max"),
+    }
 
 
 def _finish(agg: DataFrame) -> DataFrame:
@@ -82,16 +83,21 @@ def _stream_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFra
                        .withColumnRenamed("_events", "transaction_count"))
     by_device = tx.groupBy("user_id", "device_fingerprint", window).agg(*_event_aggregates())
     return _finish(by_device.groupBy("user_id", "window")
-                   .agg(*_merged_aggregates(F.count("device_fingerprint"))))
+                   .agg(F.count("device_fingerprint").alias("distinct_devices"),
+                        *[value.alias(name) for name, value in _merged_aggregates().items()]))
 
 
 def _batch_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFrame:
     """Combine events per (account, device, step), then build windows per (account, hour).
 
     A window belongs to the hour holding its start. A step whose windows
-    start in two hours is sent to both, so every hour has all it needs. Window
-    starts are then generated and aggregated without another shuffle, because
-    the (account, hour) partitioning already clusters every window's group.
+    start in two hours is sent to both, so every hour has all it needs and no
+    other shuffle follows.
+
+    As the window start moves on, a window's content changes only where a step
+    enters it or has left it. Each step is put at these two points of time and,
+    with its values, at its own. A point's features come from the steps within
+    one window from it, and hold for every start up to the next point.
     """
     if CHUNK_MINUTES % config.slide_minutes or CHUNK_MINUTES < config.window_minutes:
         raise ValueError("an hour must be a multiple of the slide and at least one window long")
@@ -107,12 +113,39 @@ def _batch_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFram
     prev = first - F.pmod(first, F.lit(chunk))
     chunks = F.when(prev == home, F.array(home)).otherwise(F.array(prev, home))
     rows = steps.withColumn("_chunk", F.explode(chunks)).repartition("user_id", "_chunk")
-    lo = F.greatest(first, F.col("_chunk"))
-    hi = F.least(last, F.col("_chunk") + F.lit(chunk - slide))
-    starts = rows.withColumn("_start", F.explode(F.sequence(lo, hi, F.lit(slide))))
-    count = (F.count_distinct("device_fingerprint") if devices == "exact"
-             else F.approx_count_distinct("device_fingerprint", config.approx_device_rsd))
-    agg = starts.groupBy("user_id", "_chunk", "_start").agg(*_merged_aggregates(count))
+    by_time = Window.partitionBy("user_id", "_chunk").orderBy("_at")
+    in_window = by_time.rangeBetween(0, size - slide)
+    if devices == "exact":
+        # A device is in every window from where it comes to where it goes: one more, then one less.
+        visits = Window.partitionBy("user_id", "_chunk", "device_fingerprint").orderBy("_last")
+        known = F.col("device_fingerprint").isNotNull()
+        stayed = F.coalesce(last - F.lag("_last").over(visits) <= F.lit(size), F.lit(False))
+        stays = F.coalesce(F.lead("_last").over(visits) - last <= F.lit(size), F.lit(False))
+        rows = (rows.withColumn("_comes", (known & ~stayed).cast("long"))
+                    .withColumn("_goes", -(known & ~stays).cast("long")))
+        count = F.sum("_change").over(by_time)
+    else:
+        rows = rows.withColumn("_comes", F.lit(0)).withColumn("_goes", F.lit(0))
+        count = F.approx_count_distinct("device_fingerprint", config.approx_device_rsd).over(in_window)
+
+    def point(at: Column, change: Column, own: bool) -> Column:
+        return F.struct(at.alias("at"), change.alias("change"), F.lit(own).alias("own"))
+
+    points = F.explode(F.array(point(F.greatest(first, F.col("_chunk")), F.col("_comes"), False),
+                               point(last, F.lit(0).cast("long"), True),
+                               point(last + F.lit(slide), F.col("_goes"), False)))
+    values = [c for c in steps.columns if c not in ("user_id", "_last")]
+    placed = rows.withColumn("_point", points).select(
+        "user_id", "_chunk", F.col("_point.at").alias("_at"), F.col("_point.change").alias("_change"),
+        *[F.when(F.col("_point.own"), F.col(c)).alias(c) for c in values])
+    end = F.col("_chunk") + F.lit(chunk)
+    agg = placed.select(
+        "user_id", "_at", F.least(F.lead("_at").over(by_time), end).alias("_next"),
+        count.alias("distinct_devices"),
+        *[value.over(in_window).alias(name) for name, value in _merged_aggregates().items()])
+    starts = F.sequence(F.col("_at"), F.col("_next") - F.lit(slide), F.lit(slide))
+    agg = (agg.where((F.col("transaction_count") > 0) & (F.col("_at") < F.col("_next")))
+              .withColumn("_start", F.explode(starts)))
     window = F.struct(F.timestamp_micros(F.col("_start")).alias("start"),
                       F.timestamp_micros(F.col("_start") + F.lit(size)).alias("end"))
     return _finish(agg.withColumn("window", window))

@@ -149,3 +149,32 @@ def test_approximate_devices_job_within_bounds(spark):
               F.count_if(F.abs(a - d) > F.greatest(F.lit(1), 0.15 * d)),
               F.count_if((a < 0.5 * d) | (a > 1.5 * d))).first()
     assert r[1] == 0 and r[2] <= 0.01 * r[0] and r[3] == 0
+
+
+def test_devices_that_return_count_once_for_each_window(spark):
+    from pyspark.sql import functions as F
+
+    # Minutes around a full hour; gaps of 5, 6, 7 and more minutes between payments from one device.
+    minutes = {"d0": [-12, -7, -1, 0, 6, 13, 25], "d1": [-6, 0, 7, 8], "d2": [1, 1, 30], "d3": [-1]}
+    rows = [{"transaction_id": f"{d}-{i}", "device_fingerprint": d, "amount": 1.25 * i, "latitude": float(m),
+             "time": BASE + dt.timedelta(minutes=m, seconds=7 * i)}
+            for d, found in minutes.items() for i, m in enumerate(found)]
+    clean = prepare.clean_transactions(landed(spark, rows))
+    expected = (clean.groupBy("user_id", F.window("event_time", "6 minutes", "2 minutes"))
+                .agg(F.sum("amount"), F.count("*"), F.count_distinct("device_fingerprint"), F.max("amount"),
+                     F.max("latitude") - F.min("latitude")))
+    config = RiskConfig(window_minutes=6, slide_minutes=2)
+    for devices in features.DEVICE_COUNTS:
+        found = features.user_window_features(clean, config, devices).drop("window_end", "lon_spread", "time_span_s")
+        assert (sorted(map(tuple, found.collect()))
+                == sorted((r[0], r[1].start, *r[2:]) for r in expected.collect()))
+
+
+@pytest.mark.parametrize("devices", features.DEVICE_COUNTS)
+def test_windows_are_never_held_in_memory(spark, capsys, devices):
+    clean = prepare.clean_transactions(landed(spark, [{"transaction_id": "x"}]))
+    features.user_window_features(clean, RiskConfig(), devices).explain()
+    plan = capsys.readouterr().out
+    # Steps above the one that lists window starts work on whole windows: they may only pass rows on.
+    after_starts = plan[:plan.index("Generate explode(sequence(")]
+    assert not any(step in after_starts for step in ("Aggregate", "Sort", "Window", "Exchange"))
