@@ -55,6 +55,7 @@ def fillings(counts: np.ndarray, room: int) -> list[tuple[int, tuple[int, ...]]]
     """The ``FILLINGS`` best ways found to fill ``room``: tokens wasted, and the lengths, longest first.
 
     Where a single piece fills what is left, several that do the same are not tried.
+    When the search ends within a filling, the longest lengths that fit complete it.
     """
     sizes = np.arange(room + 1)
     # For every length the longest one available up to it.
@@ -74,6 +75,11 @@ def fillings(counts: np.ndarray, room: int) -> list[tuple[int, tuple[int, ...]]]
                     return
             size = below[size - 1]
         if not fits:
+            size = below[min(left, top)] if steps >= STEPS else 0
+            while size:
+                more = min(left // size, int(counts[size]) - chosen.count(size))
+                left, chosen = left - more * size, chosen + (size,) * more
+                size = below[min(left, size - 1)]
             found.append((left, chosen))
             found.sort(key=lambda f: (f[0], len(f[1])))
     grow(room, room, ())
