@@ -134,10 +134,13 @@ def _batch_features(tx: DataFrame, config: RiskConfig, devices: str) -> DataFram
     points = F.explode(F.array(point(F.greatest(first, F.col("_chunk")), F.col("_comes"), False),
                                point(last, F.lit(0).cast("long"), True),
                                point(last + F.lit(slide), F.col("_goes"), False)))
-    values = [c for c in steps.columns if c not in ("user_id", "_last")]
+    unused = ["user_id", "_last"] + (["device_fingerprint"] if devices == "exact" else [])
+    values = F.struct(*[c for c in steps.columns if c not in unused])
+    # Sorted before the values are unpacked: two of three points have none and stay small.
     placed = rows.withColumn("_point", points).select(
         "user_id", "_chunk", F.col("_point.at").alias("_at"), F.col("_point.change").alias("_change"),
-        *[F.when(F.col("_point.own"), F.col(c)).alias(c) for c in values])
+        F.when(F.col("_point.own"), values).alias("_values"),
+    ).sortWithinPartitions("user_id", "_chunk", "_at").select("*", "_values.*").drop("_values")
     end = F.col("_chunk") + F.lit(chunk)
     agg = placed.select(
         "user_id", "_at", F.least(F.lead("_at").over(by_time), end).alias("_next"),

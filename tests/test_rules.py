@@ -178,3 +178,11 @@ def test_windows_are_never_held_in_memory(spark, capsys, devices):
     # Steps above the one that lists window starts work on whole windows: they may only pass rows on.
     after_starts = plan[:plan.index("Generate explode(sequence(")]
     assert not any(step in after_starts for step in ("Aggregate", "Sort", "Window", "Exchange"))
+
+
+def test_window_points_are_sorted_before_their_values_are_unpacked(spark, capsys):
+    clean = prepare.clean_transactions(landed(spark, [{"transaction_id": "x"}]))
+    features.user_window_features(clean, RiskConfig()).explain()
+    lines = capsys.readouterr().out.splitlines()
+    by_time = next(i for i, line in enumerate(lines) if "Sort [" in line and "_at#" in line)
+    assert "._units AS _units#" in lines[by_time - 1]
